@@ -1,0 +1,71 @@
+"""Equi-joins that stay balanced when one key holds a large share of rows.
+
+A shared kiosk account or the NULL rider can hold a third of all trips.  In a
+plain shuffle join every row of such a key lands in one task.  Here the rows of
+the most frequent keys (and of the NULL key, which never matches) are spread
+over many salt buckets, and only the matching right-side rows of those few keys
+are replicated once per bucket.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+# At most this many keys are treated as hot; further keys stay on the plain
+# path, which is still exact, and adaptive skew-join splitting covers them.
+MAX_HOT_KEYS = 64
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def frequent_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS,
+                  min_share: float | None = None) -> list:
+    """Non-null key values that each hold more than ``min_share`` of the rows.
+
+    Defaults to the share of one shuffle partition.  Only the top ``max_keys``
+    counts reach the driver, so the result is bounded whatever the data size.
+    """
+    share = min_share if min_share is not None else 1.0 / max(shuffle_partitions(df), 1)
+    keyed = df.select(key)
+    total = keyed.count()
+    if total == 0:
+        return []
+    top = (
+        keyed.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .orderBy(F.desc("count"))
+        .limit(max_keys)
+        .collect()
+    )
+    return [row[key] for row in top if row["count"] > share * total]
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                hot: list | None = None, buckets: int | None = None) -> DataFrame:
+    """Join ``left`` to ``right`` on ``key`` with hot keys spread over salt buckets.
+
+    ``right`` must hold at most one row per key (a registry or a per-user
+    aggregate), so replicating its hot rows cannot multiply output rows.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("salted_join supports left and inner joins")
+    hot = frequent_keys(left, key) if hot is None else list(hot)
+    buckets = buckets or shuffle_partitions(left)
+    k = F.col(key)
+    spread = k.isNull()
+    if hot:
+        spread = spread | k.isin(hot)
+    left_salted = left.withColumn(
+        SALT, F.when(spread, F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0))
+    )
+    if hot:
+        replicas = F.when(k.isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        right_salted = right.withColumn(SALT, F.explode(replicas))
+    else:
+        right_salted = right.withColumn(SALT, F.lit(0))
+    return left_salted.join(right_salted, [key, SALT], how).drop(SALT)

@@ -1,0 +1 @@
+"""Reference SQL (DuckDB dialect) over views named like the stored tables."""
