@@ -1,0 +1,59 @@
+"""Every table-folder query against its reference SQL at the sf0.01 scale."""
+
+import pytest
+
+from tests.compare import assert_same_rows
+from velostat.plans import duration, ingest, registry, reports, retention, schedule
+
+CASES = [
+    (ingest.daily_trips_scan, ingest.TRIPS_OF_ONE_RAW_DAY_SQL),
+    (registry.scan_user_registry, registry.REGISTRY_ROWS_SQL),
+    (retention.retention_stage_scan, retention.STORED_STAGE_FOR_DAY_7_RUN_SQL),
+    (ingest.missing_partition_scan, ingest.TRIPS_OF_DAY_RANGE_SQL),
+    (duration.duration_sink_roundtrip, duration.DAILY_MEAN_DURATION_SQL),
+    (duration.seed_sink_roundtrip, duration.DAILY_SEED_ROWS_SQL),
+    (retention.retention_stage_sink, retention.STATE_AFTER_FIRST_RUN_SQL),
+    (registry.registry_replacement, registry.REGISTRY_AFTER_FIRST_RUN_SQL),
+    (ingest.trip_line_verdicts, ingest.TRIP_LINE_VERDICTS_SQL),
+    (ingest.column_set, ingest.TRIP_COLUMN_SET_SQL),
+    (registry.registry_update_for_run, registry.REGISTRY_AFTER_FIRST_RUN_SQL),
+    (registry.registry_rebuild, registry.REGISTRY_FROM_ALL_TRIPS_SQL),
+    (duration.daily_duration_run, duration.DAILY_MEAN_DURATION_SQL),
+    (retention.retention_day_1_run, retention.DAY_1_RUN_SQL),
+    (retention.retention_day_3_run, retention.DAY_3_RUN_SQL),
+    (retention.retention_day_7_run, retention.DAY_7_RUN_SQL),
+    (retention.retention_chain_run, retention.RECOMPUTED_RETENTION_SQL),
+    (retention.retention_chain_scheduled, retention.SCHEDULED_RETENTION_SQL),
+    (ingest.trip_lines_ingest, ingest.PARSED_TRIP_LINES_SQL),
+    (duration.avg_duration_by_keys, duration.MEAN_DURATION_BY_KEYS_SQL),
+    (registry.first_seen_in_trips, registry.EARLIEST_TRIP_PER_USER_SQL),
+    (retention.distinct_returning_users, retention.DISTINCT_USERS_AGED_THREE_DAYS_SQL),
+    (ingest.deduplicated_trips, ingest.DISTINCT_TRIPS_SQL),
+    (registry.union_activity, registry.REGISTRY_AND_ACTIVITY_SQL),
+    (retention.day_1_flags, retention.DAY_1_ONLY_RETENTION_SQL),
+    (registry.project_user_activity, registry.USER_ACTIVITY_SQL),
+    (duration.seed_rows, duration.DAILY_SEED_ROWS_SQL),
+    (retention.trips_with_first_seen, retention.TRIPS_WITH_REGISTERED_FIRST_SEEN_SQL),
+    (retention.trip_user_ages, retention.TRIP_AGES_SQL),
+    (retention.trips_at_user_age, retention.TRIPS_AGED_THREE_DAYS_SQL),
+    (retention.trip_cohort_dates, retention.TRIP_COHORT_DATES_SQL),
+    (retention.returning_users_joined, retention.SEED_WITH_RETURNING_AGE_SQL),
+    (schedule.retention_pending_runs, schedule.PENDING_RUNS_SQL),
+    (schedule.retention_resume, schedule.RESUMED_LATEST_STAGES_SQL),
+    (duration.avg_duration_overall, duration.MEAN_DURATION_OVERALL_SQL),
+    (duration.avg_duration_by_route, duration.MEAN_DURATION_BY_ROUTE_SQL),
+    (duration.avg_duration_by_subscriber_type, duration.MEAN_DURATION_BY_DAY_AND_SUBSCRIBER_TYPE_SQL),
+    (retention.returning_users_by_lag, retention.RETURNING_USERS_BY_LAG_SQL),
+    (reports.new_users_per_day, reports.NEW_USERS_PER_FIRST_DAY_SQL),
+    (reports.retention_rate_by_cohort, reports.COHORT_RETENTION_RATES_SQL),
+    (reports.approx_retention_rate_by_cohort, reports.COHORT_RETENTION_RATES_SQL),
+    (reports.registry_late_corrections, reports.REGISTRY_CORRECTIONS_SQL),
+    (ingest.late_filed_trips, ingest.LATE_FILED_TRIPS_SQL),
+    (retention.retention_restated, retention.RESTATED_FLAGS_SQL),
+    (reports.registry_growth_by_run, reports.REGISTRY_GROWTH_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql(spark, tables, query, sql):
+    assert_same_rows(query(spark, tables), tables, sql)

@@ -111,3 +111,37 @@ def seed_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed = seed_retention_flags(daily_duration(trips_of(spark, tables_dir)))
     retention.write_stages(seed.withColumn("stage", F.lit(SEED_STAGE)))
     return retention.read_all().where(F.col("stage") == SEED_STAGE).drop("stage")
+
+
+# Reference SQL (DuckDB) over views named like the stored tables ------------
+
+MEAN_DURATION_BY_KEYS_SQL = """
+SELECT user_id, subscriber_type, start_station_id, zip_code, end_station_id,
+       avg(duration_sec) AS avg_duration_sec
+FROM trips
+GROUP BY user_id, subscriber_type, start_station_id, zip_code, end_station_id
+"""
+
+MEAN_DURATION_OVERALL_SQL = "SELECT avg(duration_sec) AS avg_duration_sec FROM trips"
+
+MEAN_DURATION_BY_ROUTE_SQL = """
+SELECT start_station_id, end_station_id, avg(duration_sec) AS avg_duration_sec
+FROM trips GROUP BY start_station_id, end_station_id
+"""
+
+MEAN_DURATION_BY_DAY_AND_SUBSCRIBER_TYPE_SQL = """
+SELECT start_date, subscriber_type, avg(duration_sec) AS avg_duration_sec
+FROM trips GROUP BY start_date, subscriber_type
+"""
+
+DAILY_MEAN_DURATION_SQL = """
+SELECT start_date, user_id, subscriber_type, start_station_id, zip_code, end_station_id,
+       avg(duration_sec) AS avg_duration_sec
+FROM trips
+GROUP BY start_date, user_id, subscriber_type, start_station_id, zip_code, end_station_id
+"""
+
+DAILY_SEED_ROWS_SQL = f"""
+SELECT *, -1 AS day_1_retention, -1 AS day_3_retention, -1 AS day_7_retention
+FROM ({DAILY_MEAN_DURATION_SQL})
+"""

@@ -85,3 +85,71 @@ def late_filed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.select("trip_id", "start_date", "start_timestamp", late.alias("days_late")).where(
         F.col("days_late") != 0
     )
+
+
+# Reference SQL (DuckDB) over views named like the stored tables ------------
+
+_TS_FORM = r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}(:?\d{2})?)?"
+_NUMBER_FORM = r"-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+# Lines as JSON objects, NULL where the line is not one.
+_OBJECTS = """
+objects AS (
+  SELECT *, CASE WHEN json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT' THEN line END AS j
+  FROM trip_lines
+)"""
+
+PARSED_TRIP_LINES_SQL = f"""
+WITH {_OBJECTS}
+SELECT start_date,
+  j->>'$.user_id' AS user_id,
+  j->>'$.subscriber_type' AS subscriber_type,
+  CASE WHEN regexp_full_match(j->>'$.duration_sec', '{_NUMBER_FORM}')
+       THEN TRY_CAST(j->>'$.duration_sec' AS DOUBLE) END AS duration_sec,
+  j->>'$.start_station_id' AS start_station_id,
+  j->>'$.zip_code' AS zip_code,
+  j->>'$.end_station_id' AS end_station_id,
+  CASE WHEN regexp_full_match(j->>'$.start_timestamp', '{_TS_FORM}')
+       THEN TRY_CAST(regexp_extract(j->>'$.start_timestamp', '{_TS_FORM}', 1) || ' ' ||
+                     regexp_extract(j->>'$.start_timestamp', '{_TS_FORM}', 2) AS TIMESTAMP) END
+       AS start_timestamp
+FROM objects
+WHERE NOT regexp_full_match(line, '\\s*')
+"""
+
+TRIPS_OF_ONE_RAW_DAY_SQL = f"""
+SELECT user_id, subscriber_type, duration_sec, start_station_id, zip_code, end_station_id, start_timestamp
+FROM ({PARSED_TRIP_LINES_SQL}) WHERE start_date = DATE '2026-06-03'
+"""
+
+TRIP_LINE_VERDICTS_SQL = f"""
+WITH {_OBJECTS}
+SELECT source_file, line_no,
+  CASE WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+       WHEN j IS NULL THEN 'not_object'
+       WHEN j->>'$.start_timestamp' IS NOT NULL
+            AND NOT regexp_full_match(j->>'$.start_timestamp', '{_TS_FORM}') THEN 'bad_timestamp'
+       WHEN j->>'$.duration_sec' IS NOT NULL
+            AND NOT regexp_full_match(j->>'$.duration_sec', '{_NUMBER_FORM}') THEN 'bad_duration'
+       ELSE 'ok' END AS status
+FROM objects
+"""
+
+TRIPS_OF_DAY_RANGE_SQL = """
+SELECT start_date, user_id, subscriber_type, duration_sec, start_station_id, zip_code, end_station_id,
+       start_timestamp
+FROM trips WHERE start_date BETWEEN DATE '2026-05-08' AND DATE '2026-05-12'
+"""
+
+TRIP_COLUMN_SET_SQL = """
+SELECT user_id, subscriber_type, duration_sec, start_station_id, zip_code, end_station_id, start_timestamp
+FROM trips
+"""
+
+DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM trips"
+
+LATE_FILED_TRIPS_SQL = """
+SELECT trip_id, start_date, start_timestamp, CAST(start_date - CAST(start_timestamp AS DATE) AS INTEGER) AS days_late
+FROM trips
+WHERE start_timestamp IS NOT NULL AND CAST(start_timestamp AS DATE) <> start_date
+"""

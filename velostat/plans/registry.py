@@ -86,3 +86,35 @@ def registry_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_replacement(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Replace the registry with its update for ``run_date`` and read it back."""
     return registry_update_for_run(spark, tables_dir, run_date)
+
+
+# Reference SQL (DuckDB) over views named like the stored tables ------------
+
+REGISTRY_ROWS_SQL = "SELECT user_id, first_timestamp FROM registry"
+
+USER_ACTIVITY_SQL = "SELECT user_id, start_timestamp AS first_timestamp FROM trips"
+
+REGISTRY_AND_ACTIVITY_SQL = """
+SELECT user_id, first_timestamp FROM registry
+UNION ALL
+SELECT user_id, start_timestamp FROM trips
+"""
+
+EARLIEST_TRIP_PER_USER_SQL = """
+SELECT user_id, min(start_timestamp) AS first_timestamp FROM trips GROUP BY user_id
+"""
+
+REGISTRY_AFTER_FIRST_RUN_SQL = """
+SELECT user_id, min(first_timestamp) AS first_timestamp
+FROM (SELECT user_id, first_timestamp FROM registry
+      UNION ALL
+      SELECT user_id, start_timestamp FROM trips
+      WHERE start_date = (SELECT min(start_date) FROM trips))
+GROUP BY user_id
+"""
+
+REGISTRY_FROM_ALL_TRIPS_SQL = f"""
+SELECT user_id, min(first_timestamp) AS first_timestamp
+FROM ({REGISTRY_AND_ACTIVITY_SQL})
+GROUP BY user_id
+"""

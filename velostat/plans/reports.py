@@ -199,3 +199,76 @@ def registry_late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame
 def registry_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry size, new riders and riders moved earlier after each daily run."""
     return registry_growth(read_registry_table(spark, tables_dir), trips_of(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over views named like the stored tables ------------
+
+_SEEN_DAYS = """
+seen AS (
+  SELECT user_id, CAST(min(ts) AS DATE) AS first_day
+  FROM (SELECT user_id, first_timestamp AS ts FROM registry
+        UNION ALL SELECT user_id, start_timestamp FROM trips)
+  WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(ts) IS NOT NULL
+)"""
+
+NEW_USERS_PER_FIRST_DAY_SQL = f"""
+WITH {_SEEN_DAYS}
+SELECT first_day AS first_date, count(*) AS new_users FROM seen GROUP BY first_day
+"""
+
+COHORT_RETENTION_RATES_SQL = f"""
+WITH {_SEEN_DAYS},
+bounds AS (SELECT min(start_date) AS lo, max(start_date) AS hi FROM trips),
+cohort AS (SELECT user_id, first_day FROM seen, bounds WHERE first_day BETWEEN lo AND hi),
+per_user AS (
+  SELECT c.user_id, c.first_day,
+    max(CASE WHEN t.start_date - c.first_day = 1 THEN 1 ELSE 0 END) AS h1,
+    max(CASE WHEN t.start_date - c.first_day = 3 THEN 1 ELSE 0 END) AS h3,
+    max(CASE WHEN t.start_date - c.first_day = 7 THEN 1 ELSE 0 END) AS h7
+  FROM cohort c LEFT JOIN trips t
+    ON t.user_id = c.user_id AND CAST(t.start_timestamp AS DATE) = t.start_date
+  GROUP BY c.user_id, c.first_day
+),
+counts AS (
+  SELECT first_day AS cohort_date, count(*) AS new_users,
+    CASE WHEN first_day + 1 <= (SELECT hi FROM bounds) THEN sum(h1) END AS day_1_users,
+    CASE WHEN first_day + 3 <= (SELECT hi FROM bounds) THEN sum(h3) END AS day_3_users,
+    CASE WHEN first_day + 7 <= (SELECT hi FROM bounds) THEN sum(h7) END AS day_7_users
+  FROM per_user GROUP BY first_day
+)
+SELECT cohort_date, new_users, day_1_users, day_3_users, day_7_users,
+       day_1_users / new_users AS day_1_rate, day_3_users / new_users AS day_3_rate,
+       day_7_users / new_users AS day_7_rate
+FROM counts
+"""
+
+REGISTRY_CORRECTIONS_SQL = """
+WITH reg AS (SELECT user_id, min(first_timestamp) AS registry_first_timestamp
+             FROM registry WHERE user_id IS NOT NULL GROUP BY user_id),
+cor AS (SELECT user_id, min(start_timestamp) AS corrected_first_timestamp
+        FROM trips WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT reg.user_id, registry_first_timestamp, corrected_first_timestamp
+FROM reg JOIN cor ON reg.user_id = cor.user_id
+WHERE corrected_first_timestamp IS NOT NULL
+  AND (registry_first_timestamp IS NULL OR corrected_first_timestamp < registry_first_timestamp)
+"""
+
+REGISTRY_GROWTH_SQL = """
+WITH runs AS (SELECT DISTINCT start_date AS run_date FROM trips),
+ordered AS (SELECT run_date, lag(run_date, 1, DATE '0001-01-01') OVER (ORDER BY run_date) AS prev FROM runs),
+activity AS (SELECT user_id, first_timestamp AS ts, DATE '0001-01-01' AS filed FROM registry
+             UNION ALL SELECT user_id, start_timestamp, start_date FROM trips),
+state AS (
+  SELECT r.run_date, a.user_id, min(a.ts) AS f
+  FROM (SELECT run_date FROM runs UNION ALL SELECT DATE '0001-01-01') r
+  JOIN activity a ON a.filed <= r.run_date
+  GROUP BY r.run_date, a.user_id
+)
+SELECT o.run_date, count(*) AS users,
+  count(*) FILTER (WHERE b.run_date IS NULL) AS new_users,
+  count(*) FILTER (WHERE b.run_date IS NOT NULL
+                   AND ((b.f IS NULL AND a.f IS NOT NULL) OR a.f < b.f)) AS moved_earlier
+FROM ordered o JOIN state a ON a.run_date = o.run_date
+LEFT JOIN state b ON b.run_date = o.prev AND b.user_id IS NOT DISTINCT FROM a.user_id
+GROUP BY o.run_date
+"""

@@ -292,3 +292,189 @@ def trips_with_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_first_seen(trips, read_registry_table(spark, tables_dir)).select(
         "start_date", *TRIP_COLUMNS, "first_timestamp"
     )
+
+
+# Reference SQL (DuckDB) over views named like the stored tables ------------
+
+# First-seen per known rider from the registry and every trip.
+_FIRST_SEEN = """
+seen AS (
+  SELECT user_id, min(ts) AS first_timestamp
+  FROM (SELECT user_id, first_timestamp AS ts FROM registry
+        UNION ALL SELECT user_id, start_timestamp FROM trips)
+  WHERE user_id IS NOT NULL GROUP BY user_id
+)"""
+
+# Every trip's rider age against first-seen.
+_AGED = f"""
+WITH {_FIRST_SEEN},
+aged AS (
+  SELECT t.trip_id, t.start_date, t.user_id,
+         CAST(CAST(t.start_timestamp AS DATE) - CAST(s.first_timestamp AS DATE) AS INTEGER) AS age
+  FROM trips t LEFT JOIN seen s ON t.user_id = s.user_id
+)"""
+
+TRIP_AGES_SQL = f"{_AGED} SELECT trip_id, start_date, user_id, age AS user_age_days FROM aged"
+
+TRIPS_AGED_THREE_DAYS_SQL = f"{_AGED} SELECT start_date, user_id, age AS user_age_days FROM aged WHERE age = 3"
+
+TRIP_COHORT_DATES_SQL = f"""{_AGED}
+SELECT trip_id, user_id, start_date, age AS user_age_days, start_date - age AS cohort_date
+FROM aged WHERE user_id IS NOT NULL AND age IN (1, 3, 7)
+"""
+
+DISTINCT_USERS_AGED_THREE_DAYS_SQL = f"""{_AGED}
+SELECT DISTINCT start_date, user_id, 3 AS user_age_days FROM aged WHERE user_id IS NOT NULL AND age = 3
+"""
+
+RETURNING_USERS_BY_LAG_SQL = f"""{_AGED}
+SELECT DISTINCT start_date - age AS cohort_date, user_id, age AS lag
+FROM aged WHERE user_id IS NOT NULL AND age IN (1, 3, 7)
+"""
+
+TRIPS_WITH_REGISTERED_FIRST_SEEN_SQL = """
+SELECT t.start_date, t.user_id, t.subscriber_type, t.duration_sec, t.start_station_id, t.zip_code,
+       t.end_station_id, t.start_timestamp, r.first_timestamp
+FROM trips t
+LEFT JOIN (SELECT user_id, min(first_timestamp) AS first_timestamp FROM registry
+           WHERE user_id IS NOT NULL GROUP BY user_id) r ON t.user_id = r.user_id
+"""
+
+_BASE = """
+base AS (
+  SELECT start_date, user_id, subscriber_type, start_station_id, zip_code, end_station_id,
+         avg(duration_sec) AS avg_duration_sec
+  FROM trips GROUP BY ALL
+)"""
+
+# Returns against first-seen from all data.
+_RECOMPUTED_RETURNS = """
+returns AS (
+  SELECT DISTINCT t.user_id,
+         t.start_date - CAST(CAST(t.start_timestamp AS DATE) - CAST(s.first_timestamp AS DATE) AS INTEGER) AS cohort_date,
+         CAST(CAST(t.start_timestamp AS DATE) - CAST(s.first_timestamp AS DATE) AS INTEGER) AS lag
+  FROM trips t JOIN seen s ON t.user_id = s.user_id
+  WHERE CAST(t.start_timestamp AS DATE) - CAST(s.first_timestamp AS DATE) IN (1, 3, 7)
+)"""
+
+# Returns against first-seen as the run on each filing day saw it.
+_SCHEDULED_RETURNS = """
+returns AS (
+  SELECT DISTINCT t.user_id,
+         t.start_date - CAST(CAST(t.start_timestamp AS DATE) - CAST(f.first_timestamp AS DATE) AS INTEGER) AS cohort_date,
+         CAST(CAST(t.start_timestamp AS DATE) - CAST(f.first_timestamp AS DATE) AS INTEGER) AS lag
+  FROM trips t
+  JOIN (SELECT d.user_id, d.start_date,
+               (SELECT min(x) FROM (SELECT r.first_timestamp AS x FROM registry r WHERE r.user_id = d.user_id
+                                     UNION ALL
+                                     SELECT t2.start_timestamp FROM trips t2
+                                     WHERE t2.user_id = d.user_id AND t2.start_date <= d.start_date)) AS first_timestamp
+        FROM (SELECT DISTINCT user_id, start_date FROM trips WHERE user_id IS NOT NULL) d) f
+    ON t.user_id = f.user_id AND t.start_date = f.start_date
+  WHERE CAST(t.start_timestamp AS DATE) - CAST(f.first_timestamp AS DATE) IN (1, 3, 7)
+)"""
+
+
+def _flag(lag: int, as_of: str | None) -> str:
+    hit = (f"EXISTS (SELECT 1 FROM returns r WHERE r.user_id = b.user_id "
+           f"AND r.cohort_date = b.start_date AND r.lag = {lag})")
+    pending = f"WHEN b.start_date + {lag} > DATE '{as_of}' THEN -1 " if as_of else ""
+    return f"CASE {pending}WHEN {hit} THEN 1 ELSE 0 END AS day_{lag}_retention"
+
+
+_FLAGS_AS_OF = ", ".join(_flag(n, "2026-05-31") for n in (1, 3, 7))
+
+RECOMPUTED_RETENTION_SQL = f"""
+WITH {_FIRST_SEEN}, {_BASE}, {_RECOMPUTED_RETURNS}
+SELECT b.*, {_FLAGS_AS_OF} FROM base b
+"""
+
+SCHEDULED_RETENTION_SQL = f"""
+WITH {_BASE}, {_SCHEDULED_RETURNS}
+SELECT b.*, {_FLAGS_AS_OF} FROM base b
+"""
+
+DAY_1_ONLY_RETENTION_SQL = f"""
+WITH {_FIRST_SEEN}, {_BASE}, {_RECOMPUTED_RETURNS}
+SELECT b.*, {_flag(1, None)}, -1 AS day_3_retention, -1 AS day_7_retention FROM base b
+"""
+
+RESTATED_FLAGS_SQL = f"""
+WITH d AS ({SCHEDULED_RETENTION_SQL}), c AS ({RECOMPUTED_RETENTION_SQL}),
+pairs AS (
+  SELECT d.start_date, d.user_id, d.subscriber_type, d.start_station_id, d.zip_code, d.end_station_id,
+         d.day_1_retention AS d1, d.day_3_retention AS d3, d.day_7_retention AS d7,
+         c.day_1_retention AS c1, c.day_3_retention AS c3, c.day_7_retention AS c7
+  FROM d JOIN c ON d.start_date = c.start_date
+   AND d.user_id IS NOT DISTINCT FROM c.user_id AND d.subscriber_type IS NOT DISTINCT FROM c.subscriber_type
+   AND d.start_station_id IS NOT DISTINCT FROM c.start_station_id AND d.zip_code IS NOT DISTINCT FROM c.zip_code
+   AND d.end_station_id IS NOT DISTINCT FROM c.end_station_id
+)
+SELECT start_date, user_id, subscriber_type, start_station_id, zip_code, end_station_id, 1 AS lag,
+       d1 AS daily_flag, c1 AS recomputed_flag FROM pairs WHERE d1 <> c1
+UNION ALL
+SELECT start_date, user_id, subscriber_type, start_station_id, zip_code, end_station_id, 3, d3, c3
+FROM pairs WHERE d3 <> c3
+UNION ALL
+SELECT start_date, user_id, subscriber_type, start_station_id, zip_code, end_station_id, 7, d7, c7
+FROM pairs WHERE d7 <> c7
+"""
+
+_STATE_COLUMNS = ("start_date, user_id, subscriber_type, start_station_id, zip_code, end_station_id, "
+                  "avg_duration_sec, day_1_retention, day_3_retention, day_7_retention")
+
+
+def _single_run_sql(lag: int, prior_stage: int) -> str:
+    """A run on the first loaded day filling ``day_<lag>_retention`` of day - lag."""
+    cols = _STATE_COLUMNS.replace(f"day_{lag}_retention",
+                                  f"CASE WHEN r.user_id IS NOT NULL THEN 1 ELSE 0 END AS day_{lag}_retention")
+    cols = ", ".join(c if c.startswith("CASE") else f"p.{c}" for c in cols.split(", "))
+    return f"""
+WITH run AS (SELECT min(start_date) AS d FROM trips),
+prior AS (SELECT DISTINCT {_STATE_COLUMNS} FROM retention_state
+          WHERE stage = {prior_stage} AND start_date = (SELECT d FROM run) - {lag}),
+seen AS (SELECT user_id, min(ts) AS f
+         FROM (SELECT user_id, first_timestamp AS ts FROM registry
+               UNION ALL SELECT user_id, start_timestamp FROM trips WHERE start_date <= (SELECT d FROM run))
+         WHERE user_id IS NOT NULL GROUP BY user_id),
+returners AS (SELECT DISTINCT t.user_id FROM trips t JOIN seen s ON t.user_id = s.user_id
+              WHERE t.start_date = (SELECT d FROM run)
+                AND CAST(t.start_timestamp AS DATE) - CAST(s.f AS DATE) = {lag})
+SELECT {cols} FROM prior p LEFT JOIN returners r ON p.user_id = r.user_id
+"""
+
+
+DAY_1_RUN_SQL = _single_run_sql(1, 0)
+DAY_3_RUN_SQL = _single_run_sql(3, 1)
+DAY_7_RUN_SQL = _single_run_sql(7, 3)
+
+SEED_WITH_RETURNING_AGE_SQL = DAY_1_RUN_SQL.replace(
+    "CASE WHEN r.user_id IS NOT NULL THEN 1 ELSE 0 END AS day_1_retention",
+    "p.day_1_retention",
+).replace(
+    "p.day_7_retention FROM prior p",
+    "p.day_7_retention, CASE WHEN r.user_id IS NOT NULL THEN 1 END AS user_age_days FROM prior p",
+)
+
+STORED_STAGE_FOR_DAY_7_RUN_SQL = f"""
+SELECT DISTINCT {_STATE_COLUMNS} FROM retention_state
+WHERE stage = 3 AND start_date = (SELECT min(start_date) FROM trips) - 7
+"""
+
+STATE_AFTER_FIRST_RUN_SQL = f"""
+WITH run AS (SELECT min(start_date) AS d FROM trips),
+new_parts AS (
+  SELECT start_date, 1 AS stage, * EXCLUDE (start_date) FROM ({DAY_1_RUN_SQL})
+  UNION ALL SELECT start_date, 3, * EXCLUDE (start_date) FROM ({DAY_3_RUN_SQL})
+  UNION ALL SELECT start_date, 7, * EXCLUDE (start_date) FROM ({DAY_7_RUN_SQL})
+)
+SELECT start_date, stage, user_id, subscriber_type, start_station_id, zip_code, end_station_id,
+       avg_duration_sec, day_1_retention, day_3_retention, day_7_retention
+FROM retention_state s
+WHERE NOT ((s.stage = 1 AND s.start_date = (SELECT d FROM run) - 1)
+        OR (s.stage = 3 AND s.start_date = (SELECT d FROM run) - 3)
+        OR (s.stage = 7 AND s.start_date = (SELECT d FROM run) - 7))
+UNION ALL
+SELECT DISTINCT start_date, stage, user_id, subscriber_type, start_station_id, zip_code, end_station_id,
+       avg_duration_sec, day_1_retention, day_3_retention, day_7_retention FROM new_parts
+"""

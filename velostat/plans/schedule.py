@@ -194,3 +194,67 @@ def retention_resume(spark: SparkSession, tables_dir: str, until=None, state_as_
     store = RetentionStore(spark, f"{new_work_dir(spark, 'resume')}/retention")
     store.import_state(state)
     return resume(store, trips, read_registry_table(spark, tables_dir), as_of, end)
+
+
+# Reference SQL (DuckDB) over views named like the stored tables ------------
+
+PENDING_RUNS_SQL = """
+WITH as_of AS (SELECT max(start_date) AS d FROM retention_state WHERE stage = 0),
+cohorts AS (SELECT DISTINCT start_date FROM retention_state WHERE stage = 0),
+lags AS (SELECT unnest([1, 3, 7]) AS lag)
+SELECT c.start_date AS cohort_date, l.lag, c.start_date + l.lag AS run_date
+FROM cohorts c, lags l
+WHERE c.start_date + l.lag <= (SELECT d FROM as_of)
+  AND NOT EXISTS (SELECT 1 FROM retention_state s WHERE s.stage = l.lag AND s.start_date = c.start_date)
+"""
+
+RESUMED_LATEST_STAGES_SQL = """
+WITH as_of AS (SELECT max(start_date) AS d FROM retention_state WHERE stage = 0),
+until AS (SELECT max(start_date) AS d FROM trips),
+info AS (
+  SELECT start_date, max(stage) AS top FROM retention_state GROUP BY start_date
+  HAVING max(CASE WHEN stage = 0 THEN 1 ELSE 0 END) = 1
+),
+chains AS (
+  SELECT start_date, top,
+    (top < 1 AND start_date + 1 <= (SELECT d FROM as_of)) OR (top < 3 AND start_date + 3 <= (SELECT d FROM as_of))
+    OR (top < 7 AND start_date + 7 <= (SELECT d FROM as_of)) AS broken
+  FROM info
+),
+latest AS (
+  SELECT DISTINCT s.start_date, s.user_id, s.subscriber_type, s.start_station_id, s.zip_code, s.end_station_id,
+         s.avg_duration_sec, s.day_1_retention, s.day_3_retention, s.day_7_retention, c.top, c.broken
+  FROM retention_state s JOIN chains c ON s.start_date = c.start_date AND s.stage = c.top
+),
+returns AS (
+  SELECT DISTINCT t.user_id,
+         t.start_date - CAST(CAST(t.start_timestamp AS DATE) - CAST(f.first_timestamp AS DATE) AS INTEGER) AS cohort_date,
+         CAST(CAST(t.start_timestamp AS DATE) - CAST(f.first_timestamp AS DATE) AS INTEGER) AS lag
+  FROM trips t
+  JOIN (SELECT d.user_id, d.start_date,
+               (SELECT min(x) FROM (SELECT r.first_timestamp AS x FROM registry r WHERE r.user_id = d.user_id
+                                     UNION ALL
+                                     SELECT t2.start_timestamp FROM trips t2
+                                     WHERE t2.user_id = d.user_id AND t2.start_date <= d.start_date)) AS first_timestamp
+        FROM (SELECT DISTINCT user_id, start_date FROM trips WHERE user_id IS NOT NULL) d) f
+    ON t.user_id = f.user_id AND t.start_date = f.start_date
+  WHERE CAST(t.start_timestamp AS DATE) - CAST(f.first_timestamp AS DATE) IN (1, 3, 7)
+),
+due AS (
+  SELECT l.*,
+    NOT broken AND top < 1 AND start_date + 1 <= (SELECT d FROM until) AS due1,
+    NOT broken AND top < 3 AND start_date + 3 <= (SELECT d FROM until) AS due3,
+    NOT broken AND top < 7 AND start_date + 7 <= (SELECT d FROM until) AS due7
+  FROM latest l
+)
+SELECT start_date,
+  CASE WHEN due7 THEN 7 WHEN due3 THEN 3 WHEN due1 THEN 1 ELSE top END AS stage,
+  user_id, subscriber_type, start_station_id, zip_code, end_station_id, avg_duration_sec,
+  CASE WHEN due1 THEN (CASE WHEN EXISTS (SELECT 1 FROM returns r WHERE r.user_id = d.user_id
+       AND r.cohort_date = d.start_date AND r.lag = 1) THEN 1 ELSE 0 END) ELSE day_1_retention END AS day_1_retention,
+  CASE WHEN due3 THEN (CASE WHEN EXISTS (SELECT 1 FROM returns r WHERE r.user_id = d.user_id
+       AND r.cohort_date = d.start_date AND r.lag = 3) THEN 1 ELSE 0 END) ELSE day_3_retention END AS day_3_retention,
+  CASE WHEN due7 THEN (CASE WHEN EXISTS (SELECT 1 FROM returns r WHERE r.user_id = d.user_id
+       AND r.cohort_date = d.start_date AND r.lag = 7) THEN 1 ELSE 0 END) ELSE day_7_retention END AS day_7_retention
+FROM due d
+"""
