@@ -57,3 +57,19 @@ CASES = [
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_reference_sql(spark, tables, query, sql):
     assert_same_rows(query(spark, tables), tables, sql)
+
+
+STREAM_CASES = [
+    ("velostat.streaming.registry", "streaming_registry_update", registry.REGISTRY_FROM_ALL_TRIPS_SQL),
+    ("velostat.streaming.duration", "streaming_daily_duration", duration.DAILY_MEAN_DURATION_SQL),
+    ("velostat.streaming.ingest", "streaming_trip_lines_ingest", ingest.PARSED_TRIP_LINES_SQL),
+    ("velostat.streaming.retention", "streaming_retention_flags", retention.RECOMPUTED_RETENTION_SQL),
+]
+
+
+@pytest.mark.parametrize("module, name, sql", STREAM_CASES, ids=[c[1] for c in STREAM_CASES])
+def test_stream_ends_at_reference_sql(spark, tables, module, name, sql):
+    import importlib
+
+    query = getattr(importlib.import_module(module), name)
+    assert_same_rows(query(spark, tables), tables, sql)
