@@ -76,9 +76,15 @@ def overwrite_partition(df: DataFrame, root: str, spec: dict) -> str:
 
 
 def overwrite_partitions(df: DataFrame, root: str, partition_columns: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks (adaptive execution splits oversized ones and merges
+    small ones) instead of every task writing a small file into every folder.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
         .parquet(root)
