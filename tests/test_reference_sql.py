@@ -73,3 +73,20 @@ def test_stream_ends_at_reference_sql(spark, tables, module, name, sql):
 
     query = getattr(importlib.import_module(module), name)
     assert_same_rows(query(spark, tables), tables, sql)
+
+
+ODD_CASES = [
+    (retention.retention_stage_sink, retention.STATE_AFTER_FIRST_RUN_SQL),
+    (schedule.retention_resume, schedule.RESUMED_LATEST_STAGES_SQL),
+    (ingest.deduplicated_trips, ingest.DISTINCT_TRIPS_SQL),
+    (ingest.trip_lines_ingest, ingest.PARSED_TRIP_LINES_SQL),
+    (registry.registry_rebuild, registry.REGISTRY_FROM_ALL_TRIPS_SQL),
+    (retention.retention_chain_scheduled, retention.SCHEDULED_RETENTION_SQL),
+    (reports.registry_growth_by_run, reports.REGISTRY_GROWTH_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
+    odd = f"{data_root}/odd"
+    assert_same_rows(query(spark, odd), odd, sql)

@@ -162,11 +162,11 @@ class RetentionStore:
         data = rows.select(*column_names(RETENTION)).distinct()
         storage.overwrite_partition(data, self.root, {"stage": stage, "start_date": day.isoformat()})
 
-    def write_stages(self, rows: DataFrame) -> None:
+    def write_stages(self, rows: DataFrame, dedupe: bool = True) -> None:
         """Replace exactly the (stage, start_date) partitions present in ``rows``."""
-        data = rows.select(*column_names(RETENTION_STATE)).distinct()
-        storage.overwrite_partitions(data, self.root, ["stage", "start_date"])
+        data = rows.select(*column_names(RETENTION_STATE))
+        storage.overwrite_partitions(data.distinct() if dedupe else data, self.root, ["stage", "start_date"])
 
     def import_state(self, state: DataFrame) -> None:
-        """Load stored stages given as one table with a ``stage`` column."""
-        self.write_stages(state)
+        """Load stored stages given as one table with a ``stage`` column, rows as stored."""
+        self.write_stages(state, dedupe=False)
