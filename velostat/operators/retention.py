@@ -23,10 +23,12 @@ from velostat.schemas import DURATION_KEYS, RETENTION_LAGS, flag_column
 def rider_days(trips: DataFrame) -> DataFrame:
     """Distinct (user_id, start_date, trip_day) with the day's earliest start.
 
-    Pre-aggregates trips of known riders before any shuffle join.
+    Pre-aggregates trips of known riders before any shuffle join.  The filing
+    day is never NULL; stating it keeps every use of this plan identical, so
+    Spark reuses one shuffle for all of them.
     """
     return (
-        trips.where(F.col("user_id").isNotNull())
+        trips.where(F.col("user_id").isNotNull() & F.col("start_date").isNotNull())
         .groupBy("user_id", "start_date", calendar_day("start_timestamp").alias("trip_day"))
         .agg(F.min("start_timestamp").alias("first_timestamp"))
     )
