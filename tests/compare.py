@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB, as multisets."""
+"""Compare a Spark result with the rows of a SQL statement run by DuckDB, as multisets."""
 
 from __future__ import annotations
 

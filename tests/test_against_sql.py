@@ -1,4 +1,4 @@
-"""Every table-folder query against its reference SQL at the sf0.01 scale."""
+"""Every table-folder query against its SQL statement at the sf0.01 scale."""
 
 import pytest
 
@@ -55,7 +55,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, tables, query, sql):
+def test_query_matches_its_sql(spark, tables, query, sql):
     assert_same_rows(query(spark, tables), tables, sql)
 
 
@@ -68,7 +68,7 @@ STREAM_CASES = [
 
 
 @pytest.mark.parametrize("module, name, sql", STREAM_CASES, ids=[c[1] for c in STREAM_CASES])
-def test_stream_ends_at_reference_sql(spark, tables, module, name, sql):
+def test_stream_ends_at_its_sql(spark, tables, module, name, sql):
     import importlib
 
     query = getattr(importlib.import_module(module), name)
@@ -87,6 +87,6 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("query, sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
-def test_query_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
+def test_query_matches_its_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(query(spark, odd), odd, sql)

@@ -113,7 +113,7 @@ def seed_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.read_all().where(F.col("stage") == SEED_STAGE).drop("stage")
 
 
-# Reference SQL (DuckDB) over views named like the stored tables ------------
+# The same results stated as SQL (DuckDB), over views named like the stored tables ------------
 
 MEAN_DURATION_BY_KEYS_SQL = """
 SELECT user_id, subscriber_type, start_station_id, zip_code, end_station_id,

@@ -87,7 +87,7 @@ def late_filed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the stored tables ------------
+# The same results stated as SQL (DuckDB), over views named like the stored tables ------------
 
 _TS_FORM = r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}(:?\d{2})?)?"
 _NUMBER_FORM = r"-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"

@@ -88,7 +88,7 @@ def registry_replacement(spark: SparkSession, tables_dir: str, run_date: dt.date
     return registry_update_for_run(spark, tables_dir, run_date)
 
 
-# Reference SQL (DuckDB) over views named like the stored tables ------------
+# The same results stated as SQL (DuckDB), over views named like the stored tables ------------
 
 REGISTRY_ROWS_SQL = "SELECT user_id, first_timestamp FROM registry"
 

@@ -201,7 +201,7 @@ def registry_growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_growth(read_registry_table(spark, tables_dir), trips_of(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over views named like the stored tables ------------
+# The same results stated as SQL (DuckDB), over views named like the stored tables ------------
 
 _SEEN_DAYS = """
 seen AS (

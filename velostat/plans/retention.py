@@ -294,7 +294,7 @@ def trips_with_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the stored tables ------------
+# The same results stated as SQL (DuckDB), over views named like the stored tables ------------
 
 # First-seen per known rider from the registry and every trip.
 _FIRST_SEEN = """

@@ -196,7 +196,7 @@ def retention_resume(spark: SparkSession, tables_dir: str, until=None, state_as_
     return resume(store, trips, read_registry_table(spark, tables_dir), as_of, end)
 
 
-# Reference SQL (DuckDB) over views named like the stored tables ------------
+# The same results stated as SQL (DuckDB), over views named like the stored tables ------------
 
 PENDING_RUNS_SQL = """
 WITH as_of AS (SELECT max(start_date) AS d FROM retention_state WHERE stage = 0),
