@@ -48,3 +48,16 @@ def test_duration_stream_over_several_batches_equals_batch_means(spark, small_ta
     assert want.keys() == got.keys()
     for key, value in want.items():
         assert (value is None and got[key] is None) or abs(value - got[key]) < 1e-9
+
+
+def test_retention_stream_over_out_of_order_batches_equals_recomputation(spark, small_tables, tmp_path):
+    from velostat.plans.registry import read_registry_table
+    from velostat.plans.retention import retention_chain
+    from velostat.streaming.retention import StreamingRetention
+
+    trips, stream = _landing(spark, small_tables, tmp_path)
+    registry = read_registry_table(spark, small_tables)
+    as_of = dt.date(2026, 5, 31)
+    job = StreamingRetention(spark, str(tmp_path / "retention"), registry, as_of)
+    job.run(stream, str(tmp_path / "ckpt"))
+    assert _rows(job.read()) == _rows(retention_chain(trips, registry, as_of))
