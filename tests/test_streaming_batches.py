@@ -61,3 +61,25 @@ def test_retention_stream_over_out_of_order_batches_equals_recomputation(spark,
     job = StreamingRetention(spark, str(tmp_path / "retention"), registry, as_of)
     job.run(stream, str(tmp_path / "ckpt"))
     assert _rows(job.read()) == _rows(retention_chain(trips, registry, as_of))
+
+
+def test_ingest_stream_writes_each_line_once_across_a_restart(spark, small_tables, tmp_path):
+    from velostat.sources.trip_lines import parse_trip_lines
+    from velostat.streaming.ingest import StreamingIngest
+
+    lines = spark.read.schema(TABLE_SCHEMAS["trip_lines"]).parquet(f"{small_tables}/trip_lines.parquet")
+    landing = tmp_path / "landing"
+    halves = [lines.where("start_date <= '2026-06-07'"), lines.where("start_date > '2026-06-07'")]
+    job = StreamingIngest(spark, str(tmp_path / "ingest"))
+    checkpoint = str(tmp_path / "ckpt")
+
+    def stream():
+        return spark.readStream.schema(TABLE_SCHEMAS["trip_lines"]).option("recursiveFileLookup", "true") \
+            .parquet(str(landing))
+
+    halves[0].coalesce(1).write.parquet(str(landing / "first"))
+    job.run(stream(), checkpoint)
+    halves[1].coalesce(1).write.parquet(str(landing / "second"))
+    job.run(stream(), checkpoint)
+    job.run(stream(), checkpoint)
+    assert _rows(job.read()) == _rows(parse_trip_lines(lines))
