@@ -31,6 +31,8 @@ TRAINING_DOCUMENTS = 20_000
 # An n-gram counts as a sign when it is this many standard deviations more frequent than by chance.
 SIGNIFICANT = 5.0
 REJECT_BELOW = 0.5
+# A prior never counts as more documents than this.
+MOST_PRIOR = 1e6
 
 
 @dataclass
@@ -136,20 +138,18 @@ def text_odds(docs: DataFrame, model: QualityModel, id_col: str, text_col: str,
     return rows.mapInArrow(run, "doc_id long, host string, path string, log_odds double")
 
 
-def _shrunk(groups: DataFrame, name: str, prior) -> DataFrame:
-    """Add ``name``, each group's share of good documents shrunk toward ``prior``.
+def _shrunk(groups: DataFrame, prior):
+    """Each group's share of good documents, shrunk toward ``prior``.
 
     ``groups`` has n and good.  The prior counts as so many documents as match
     the variance between groups beyond what chance gives (method of moments).
     """
     share, chance = F.col("good") / F.col("n"), prior * (1 - prior)
-    between = groups.where("n > 1").agg(
-        F.avg((share - prior) ** 2 - chance / F.col("n")).alias("spread"), F.avg(chance).alias("chance"))
-    strength = between.select(F.coalesce(F.least(F.greatest(
-        F.col("chance") / F.greatest("spread", F.lit(1e-6)) - 1, F.lit(1.0)), F.lit(1e6)), F.lit(1e6)).alias("strength"))
-    return (groups.join(F.broadcast(strength))  # one row
-            .withColumn(name, (F.col("good") + F.col("strength") * prior) / (F.col("n") + F.col("strength")))
-            .drop("strength"))
+    found = groups.where("n > 1").agg(F.avg((share - prior) ** 2 - chance / F.col("n")).alias("between"),
+                                      F.avg(chance).alias("chance")).first()
+    strength = MOST_PRIOR if found["between"] is None else min(
+        MOST_PRIOR, max(1.0, found["chance"] / max(found["between"], 1e-9) - 1))
+    return (F.col("good") + strength * prior) / (F.col("n") + strength)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",
@@ -164,19 +164,17 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     scored = staged(text_odds(docs, model, id_col, text_col, host_col, path_col), "text-odds")
     chance = lambda odds: 1 / (1 + F.exp(-odds))
     odds = lambda share: F.log(share / (1 - share))
-    within = lambda share: F.least(F.greatest(share, F.lit(1e-6)), F.lit(1 - 1e-6))
-    paths = (scored.where("log_odds IS NOT NULL").groupBy("host", "path")
-             .agg(F.count("*").alias("n"), F.sum(chance(F.col("log_odds"))).alias("good")))
-    overall = paths.agg(within(F.coalesce(F.sum("good") / F.sum("n"), F.lit(0.5))).alias("overall"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).join(F.broadcast(overall))
-    hosts = _shrunk(hosts, "host_quality", F.col("overall")).select(F.col("host").alias("_host"), "host_quality")
-    paths = _shrunk(paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))), "path_quality", F.col("host_quality"))
-    sites = staged(paths.select(F.col("host").alias("_host"), F.col("path").alias("_path"), "host_quality", "path_quality"),
-                   "site-quality")
-    site = F.coalesce("path_quality", "overall")
-    log_odds = F.coalesce("log_odds", odds(F.col("overall"))) + odds(within(site)) - odds(F.col("overall"))
-    return (scored.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")), "left")
-            .join(F.broadcast(overall))
+    paths = staged(scored.where("log_odds IS NOT NULL").groupBy("host", "path")
+                   .agg(F.count("*").alias("n"), F.sum(chance(F.col("log_odds"))).alias("good")), "path-counts")
+    overall = F.lit(paths.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5)
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    hosts = staged(hosts.select(F.col("host").alias("_host"), _shrunk(hosts, overall).alias("host_quality")), "host-quality")
+    paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host")))
+    paths = paths.select("_host", F.col("path").alias("_path"), "host_quality",
+                         _shrunk(paths, F.col("host_quality")).alias("path_quality"))
+    site = odds(F.coalesce("path_quality", overall))
+    log_odds = F.coalesce(F.col("log_odds") + site - odds(overall), site)
+    return (scored.join(paths, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")), "left")
             .select("doc_id", chance(F.col("log_odds")).alias("text_quality"), "host_quality", "path_quality",
                     chance(log_odds).alias("quality"))
             .withColumn("kept", F.col("quality") >= REJECT_BELOW))
