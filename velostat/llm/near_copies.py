@@ -7,11 +7,10 @@ that may be wrong, leaving that one out, and documents that share such a key
 are candidates: no pair below that signature distance is missed.  Candidates
 are confirmed on their full shingle sets.
 
-Documents with equal shingle sets are first reduced to one.  Within a key's
-documents, a few hubs are compared with all others; once components are known,
-only documents that are not yet in one component are compared further, with
-more hubs each time.  A large group of copies thus needs few comparisons for
-each document, and every pair that could still join two groups is compared.
+Documents with equal shingle sets are first reduced to one.  The pairs of keys
+with few documents are listed, so that a pair which shares many keys is
+confirmed once.  The documents of a key with many are compared in blocks, which
+return one link per document instead of all pairs.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostat.llm.blocks import each_block, in_blocks, roots, to_compare
 from velostat.llm.components import connected_components
 from velostat.llm.ngrams import LOWERED, blocks, mixed, window_hashes, word_hashes
 from velostat.llm.staging import staged
@@ -31,7 +31,8 @@ from velostat.llm.workers import ship_package
 from velostat.sources.tables import table_path
 
 CHUNKS, CHUNK_SYMBOLS = 9, 5
-FIRST_HUBS, MORE_HUBS = 8, 4
+# Keys with more documents than this are compared in blocks of BLOCK documents.
+LISTED_PAIRS_UP_TO, BLOCK = 48, 512
 _DRAW = np.random.default_rng(20)
 _XOR = _DRAW.integers(0, 2 ** 32, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint32)
 _TIMES = _DRAW.integers(0, 2 ** 31, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint32) * 2 + 1
@@ -99,6 +100,51 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
 
 
+def _similar_in_block(block: pa.Table, percent: int) -> pa.RecordBatch:
+    """One link for each document of a block that has any: its id a and the id b that it hangs under."""
+    ids, part = (block.column(c).to_numpy() for c in ("doc_id", "part"))
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
+    sizes = np.array([len(s) for s in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of two documents or more can be shared.
+    common = times > 1
+    number, row = (np.cumsum(common) - 1)[shingle], np.repeat(np.arange(len(ids)), sizes)
+    number, row = number[common[shingle]], row[common[shingle]]
+    order = np.argsort(number, kind="stable")
+    number, row, shared, width = number[order], row[order], np.zeros((len(ids), len(ids))), 4096
+    for start in range(0, int(common.sum()), width):
+        low, high = np.searchsorted(number, [start, start + width])
+        holds = np.zeros((len(ids), width), np.float32)
+        holds[row[low:high], number[low:high] - start] = 1
+        shared += holds @ holds.T
+    linked = to_compare(100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared), part)
+    under = roots(linked)
+    linked = under < np.arange(len(ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[under[linked]])], ["a", "b"])
+
+
+def _links(docs: DataFrame, signed: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Links a, b that connect all documents with similar shingle sets."""
+    linkable = signed.where("doc_id IS NOT NULL AND set_digest IS NOT NULL")
+    # Equal sets have equal keys and sizes.
+    distinct = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
+    indexed = (linkable.join(distinct, ["set_digest", "doc_id"], "left_semi")
+               .select("doc_id", "n_shingles", F.explode("keys").alias("key")).dropDuplicates(["doc_id", "key"]))
+    sizes = indexed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = staged(indexed.join(sizes, "key"), "shared-keys")
+    sets = staged(_with_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), n_words), "shingle-sets")
+
+    few = members.where(F.col("size") <= LISTED_PAIRS_UP_TO).select("key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"))
+    alike_in_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    pairs = (few.join(few.select("key", F.col("a").alias("b"), F.col("n").alias("m")), "key")
+             .where((F.col("a") < F.col("b")) & alike_in_size).select("a", "b").distinct())
+    many = in_blocks(members.where(F.col("size") > LISTED_PAIRS_UP_TO), ["key"], "doc_id", BLOCK).join(sets, "doc_id")
+    in_many = (many.select("block", "doc_id", "part", "shingles").repartition("block").sortWithinPartitions("block")
+               .mapInArrow(lambda batches: (_similar_in_block(b, percent) for b in each_block(batches)), "a long, b long"))
+    same_set = linkable.join(distinct.withColumnRenamed("doc_id", "b"), "set_digest").select(F.col("doc_id").alias("a"), "b")
+    return same_set.unionByName(_similar(pairs, sets, percent)).unionByName(in_many)
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 5,
                       percent: int = 80) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
@@ -113,40 +159,7 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = staged(_signed(docs, n_words), "shingle-signatures")
-    linkable = signed.where("doc_id IS NOT NULL AND set_digest IS NOT NULL")
-    # Equal sets have equal keys and sizes.
-    distinct = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
-    indexed = (linkable.join(distinct, ["set_digest", "doc_id"], "left_semi")
-               .select("doc_id", "n_shingles", F.explode("keys").alias("key")).dropDuplicates(["doc_id", "key"]))
-    in_key = Window.partitionBy("key").orderBy(F.xxhash64("doc_id"), "doc_id")
-    members = staged(
-        indexed.select("key", "doc_id", "n_shingles", F.row_number().over(in_key).alias("nth"),
-                       F.lead("doc_id").over(in_key).alias("next"))
-        .where("nth > 1 OR next IS NOT NULL").drop("next"), "shared-keys")
-    sets = staged(_with_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), n_words), "shingle-sets")
-
-    same_set = linkable.join(distinct.withColumnRenamed("doc_id", "b"), "set_digest").select(F.col("doc_id").alias("a"), "b")
-    links, components, done, hubs = same_set, None, 0, FIRST_HUBS
-    open_members = members.withColumn("component", F.col("doc_id"))
-    while True:
-        hub = open_members.where(F.col("nth") <= done + hubs).select(
-            "key", F.col("doc_id").alias("a"), F.col("nth").alias("a_nth"), F.col("n_shingles").alias("a_size"),
-            F.col("component").alias("a_component"))
-        smaller, larger = F.least("a_size", "n_shingles"), F.greatest("a_size", "n_shingles")
-        pairs = (open_members.join(hub, "key")
-                 .where((F.col("nth") > F.col("a_nth")) & (F.col("component") != F.col("a_component"))
-                        & (100 * smaller >= percent * larger))
-                 .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
-        links = staged(links.unionByName(_similar(pairs, sets, percent)), "near-copy-links")
-        components = staged(connected_components(links), "near-copy-groups")
-        done, hubs = done + hubs, hubs * MORE_HUBS
-        rest = (members.where(F.col("nth") > done)
-                .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
-        undecided = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_members = staged(rest.join(undecided.select("key"), "key", "left_semi"), "open-keys")
-        if open_members.isEmpty():
-            break
+    components = connected_components(_links(docs, signed, n_words, percent))
     component = F.coalesce("component", "doc_id")
     return (signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),

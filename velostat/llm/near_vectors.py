@@ -19,9 +19,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostat.llm.blocks import each_block, in_blocks, roots, to_compare
 from velostat.llm.components import connected_components
 from velostat.llm.staging import staged
 from velostat.llm.workers import ship_package
@@ -54,34 +55,21 @@ def _listed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         run, "vec_id long, label string, pivots array<int>, embedding array<double>")
 
 
-def _block_links(ids: np.ndarray, part: np.ndarray, copies: np.ndarray, near: np.ndarray, x: np.ndarray, cell: np.ndarray,
-                 least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_links(block: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, their number of links and the id that each hangs under, for the vectors of one block that have links."""
-    norms = np.linalg.norm(x, axis=1)
+    ids, part, copies = (block.column(c).to_numpy() for c in ("vec_id", "part", "copies"))
+    near, x, cell = (_matrix(block.column(c).combine_chunks()) for c in ("pivots", "embedding", "cell"))
+    norms, cell = np.linalg.norm(x, axis=1), cell[0]
     linked = x @ x.T / np.outer(norms, norms) >= least
     # A pair that shares an earlier pivot besides the list's own is counted in another list.
     earlier = np.where((near < cell[-1]) & ~np.isin(near, cell), near, -1)
     marks = np.zeros((len(ids), cell[-1] + 2), np.float32)
     np.put_along_axis(marks, earlier, 1, axis=1)
     marks[:, -1] = 0
-    linked &= marks @ marks.T == 0
-    if part.min() != part.max():
-        linked &= part[:, None] != part[None, :]
-    np.fill_diagonal(linked, False)
+    linked = to_compare(linked & (marks @ marks.T == 0), part)
     rows = np.flatnonzero(linked.any(axis=1))
-    linked, low = linked[np.ix_(rows, rows)], np.arange(len(rows))
-    while len(rows):
-        lower = np.minimum(low, np.where(linked, low, len(rows)).min(axis=1))
-        if (lower == low).all():
-            break
-        low = lower
-    return ids[rows], linked @ copies[rows], ids[rows][low]
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    """The batches, then None."""
-    yield from batches
-    yield None
+    linked = linked[np.ix_(rows, rows)]
+    return ids[rows], linked @ copies[rows], ids[rows][roots(linked)]
 
 
 def group_near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -116,45 +104,17 @@ def group_near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "v
     cells = F.array(*[F.array(*[F.col("pivots")[i] for i in name]) for name in names]) if len(pivots) else F.array()
     listed = staged(_listed(distinct, pivots).join(distinct.select("vec_id", "label", "copies"), ["vec_id", "label"]),
                     "pivot-lists")
-    nth = F.row_number().over(Window.partitionBy("label", "cell").orderBy("vec_id"))
-    sizes = (listed.select("label", F.explode(cells).alias("cell")).groupBy("label", "cell").count().where("count > 1"))
-    places = (listed.select("vec_id", "label", F.explode(cells).alias("cell"))
-              .join(sizes, ["label", "cell"])
-              .withColumn("part", F.floor((nth - 1) / BLOCK))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / BLOCK)))))
-    blocks = (places.join(listed, ["vec_id", "label"])
-              .select("label", "cell", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
-                      "vec_id", "part", "copies", "pivots", "embedding"))
+    lists = listed.select("vec_id", "label", F.explode(cells).alias("cell"))
+    blocks = in_blocks(lists, ["label", "cell"], "vec_id", BLOCK).join(listed, ["vec_id", "label"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _with_end(batches):
-            if batch is not None:
-                table = pa.Table.from_batches([batch])
-                held = table if held is None else pa.concat_tables([held, table])
-            if held is None or not held.num_rows:
-                continue
-            held = held.combine_chunks()
-            block = held.column("block").to_numpy()
-            edges = np.flatnonzero(np.diff(block)) + 1
-            # The last block may go on in the next batch.
-            whole = held.num_rows if batch is None else (edges[-1] if len(edges) else 0)
-            found = []
-            ready = held.slice(0, whole).combine_chunks()
-            if whole:
-                ids, part, copies = (ready.column(c).to_numpy() for c in ("vec_id", "part", "copies"))
-                near, x, cell = (_matrix(ready.column(c).combine_chunks()) for c in ("pivots", "embedding", "cell"))
-                for low, high in zip([0, *edges[edges < whole]], [*edges[edges < whole], whole]):
-                    s = slice(low, high)
-                    found.append(_block_links(ids[s], part[s], copies[s], near[s], x[s], cell[low], least))
-            held = held.slice(whole)
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)],
-                                                 ["a", "n_links", "b"])
-
-    key = ("label", "cell", "one", "two")
-    found = staged(blocks.withColumn("block", F.xxhash64(*key)).repartition("block").sortWithinPartitions("block", "vec_id")
-                   .select("block", "vec_id", "part", "copies", "pivots", "embedding", "cell")
+        for block in each_block(batches):
+            found = _block_links(block, least)
+            if len(found[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in found], ["a", "n_links", "b"])
+
+    found = staged(blocks.select("block", "vec_id", "part", "copies", "pivots", "embedding", "cell")
+                   .repartition("block").sortWithinPartitions("block")
                    .mapInArrow(compare, "a long, n_links long, b long"), "vector-links")
     copies = usable.join(distinct.withColumnRenamed("vec_id", "b"), ["label", "embedding"]).select(F.col("vec_id").alias("a"), "b", "copies")
     copies = staged(copies, "equal-vectors")
