@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostat.llm.workers import ship_package
+from velostat.llm.workers import ship_package, sliced
 from velostat.sources.tables import table_path
 
 # How texts are split before merging, as the vocabulary was made for.
@@ -115,7 +115,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, lengths = encoding_of(ranks.value)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [np.array(encode(text or "", encoder, lengths), np.int32) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
@@ -129,7 +129,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, _ = encoding_of(ranks.value)
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [decode(ids.values.to_numpy().tolist() if ids.is_valid else [], encoder) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["doc_id", "ids", "decoded"])

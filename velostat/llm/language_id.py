@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.llm.ngrams import LETTERS, blocks, gram_codes, summed
-from velostat.llm.workers import ship_package
+from velostat.llm.workers import ship_package, sliced
 from velostat.sources.tables import table_path
 
 GRAM, GRAM_BITS = 3, 15
@@ -78,7 +78,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), 2 ** GRAM_BITS), np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             langs = np.array([languages.index(x) for x in batch.column(1).to_pylist()])
             at = 0
             for block in blocks(batch.column(0).to_pylist()):
@@ -112,7 +112,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNDETERMINED], object)
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column(1).to_pylist()
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             spoken = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if len(names) > 1 else []

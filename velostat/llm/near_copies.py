@@ -27,7 +27,7 @@ from velostat.llm.blocks import each_block, in_blocks, roots, to_compare
 from velostat.llm.components import connected_components
 from velostat.llm.ngrams import LOWERED, blocks, mixed, window_hashes, word_hashes
 from velostat.llm.staging import staged
-from velostat.llm.workers import ship_package
+from velostat.llm.workers import ship_package, sliced, small_batches
 from velostat.sources.tables import table_path
 
 CHUNKS, CHUNK_SYMBOLS = 9, 5
@@ -64,7 +64,7 @@ def index_keys(shingles: np.ndarray) -> np.ndarray:
 def _signed(docs: DataFrame, n_words: int) -> DataFrame:
     """Rows of doc_id, n_shingles, set_digest and index keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [(len(s), hashlib.blake2b(s, digest_size=16).digest(), index_keys(s)) if len(s) else (0, None, None)
                     for s in shingle_sets(batch.column(1).to_pylist(), n_words)]
             sizes, digests, keys = zip(*rows) if rows else ((), (), ())
@@ -77,7 +77,7 @@ def _signed(docs: DataFrame, n_words: int) -> DataFrame:
 
 def _with_sets(docs: DataFrame, n_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist(), n_words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
@@ -87,7 +87,7 @@ def _with_sets(docs: DataFrame, n_words: int) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs a, b whose full sets share at least ``percent`` of their union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             alike = []
             for one, other in zip(batch.column(2), batch.column(3)):
                 one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
@@ -158,8 +158,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = staged(_signed(docs, n_words), "shingle-signatures")
-    components = connected_components(_links(docs, signed, n_words, percent))
+    with small_batches(docs.sparkSession):
+        signed = staged(_signed(docs, n_words), "shingle-signatures")
+        components = connected_components(_links(docs, signed, n_words, percent))
     component = F.coalesce("component", "doc_id")
     return (signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),

@@ -97,11 +97,12 @@ def group_near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "v
 
     n_pivots = max(LEAST_PIVOTS, math.isqrt(distinct.count()))
     pivots = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(n_pivots).collect()
-    pivots = np.array([r["embedding"] for r in pivots], np.float64).reshape(len(pivots), -1)
+    pivots = np.array([r["embedding"] for r in pivots], np.float64).reshape(len(pivots), width or 0)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-    # Fewer pivots than a list is named after leave one list for each label.
-    names = list(combinations(range(min(NEAREST, len(pivots))), min(SHARED, len(pivots))))
-    cells = F.array(*[F.array(*[F.col("pivots")[i] for i in name]) for name in names]) if len(pivots) else F.array()
+    # With very few vectors, lists are named after fewer pivots.
+    n_near = max(1, min(NEAREST, len(pivots)))
+    names = combinations(range(n_near), min(SHARED, n_near))
+    cells = F.array(*[F.array(*[F.col("pivots")[i] for i in name]) for name in names])
     listed = staged(_listed(distinct, pivots).join(distinct.select("vec_id", "label", "copies"), ["vec_id", "label"]),
                     "pivot-lists")
     lists = listed.select("vec_id", "label", F.explode(cells).alias("cell"))

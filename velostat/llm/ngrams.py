@@ -11,11 +11,11 @@ LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[65:91] += 32
 # The same, with every ASCII character that is no letter as a space.
 LETTERS = np.where((np.arange(256) >= 128) | ((LOWERED >= 97) & (LOWERED <= 122)), LOWERED, 32).astype(np.uint8)
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 
 def blocks(texts: list[str | None]) -> Iterator[list[bytes]]:
-    """Texts in UTF-8, some megabytes at a time (a longer text alone); null is empty."""
+    """Texts in UTF-8, about BLOCK_BYTES at a time (a longer text alone); null is empty."""
     block, size = [], 0
     for text in texts:
         data = (text or "").encode()
@@ -46,8 +46,14 @@ def gram_codes(texts: list[bytes], n: int, bits: int, seen_as: np.ndarray) -> tu
 
 
 def summed(weights: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per text, the sum of its n-grams' rows of ``weights``."""
-    return np.add.reduceat(weights[codes], starts, axis=0, dtype=np.float64)
+    """Per text, the sum of its n-grams' rows of ``weights``, looked up a block at a time."""
+    total = np.zeros((len(starts), weights.shape[1]))
+    for low in range(0, len(codes), BLOCK_BYTES):
+        high = min(low + BLOCK_BYTES, len(codes))
+        first, last = np.searchsorted(starts, [low, high - 1], side="right") - 1
+        inside = np.maximum(starts[first:last + 1] - low, 0)
+        total[first:last + 1] += np.add.reduceat(weights[codes[low:high]], inside, axis=0, dtype=np.float64)
+    return total
 
 
 def word_hashes(texts: list[bytes], seen_as: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

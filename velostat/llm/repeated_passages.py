@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from velostat.llm.ngrams import blocks, window_hashes, word_hashes
 from velostat.llm.staging import staged
-from velostat.llm.workers import ship_package
+from velostat.llm.workers import ship_package, sliced
 from velostat.sources.tables import table_path
 
 MIN_WORDS = 50
@@ -54,7 +54,7 @@ def _suffixes(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     reach = min_words - anchor_words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             ids, at = batch.column(0), 0
             for block in blocks(batch.column(1).to_pylist()):
                 words, counts = word_hashes(block, AS_WRITTEN)

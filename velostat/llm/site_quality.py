@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from velostat.llm.ngrams import LOWERED, blocks, gram_codes, summed
 from velostat.llm.staging import staged
-from velostat.llm.workers import ship_package
+from velostat.llm.workers import ship_package, sliced
 from velostat.sources.tables import table_path
 
 GRAM, GRAM_BITS = 5, 18
@@ -82,7 +82,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((3, 2 ** GRAM_BITS), np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             low, toxic = batch.column(1).to_numpy(), batch.column(2).to_numpy()
             at = 0
             for block in blocks(batch.column(0).to_pylist()):
@@ -101,14 +101,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
              .agg(F.sum("n").alias("n"), F.sum("low").alias("low"), F.sum("toxic").alias("toxic")).toPandas())
     total = rows.agg(F.count("*").alias("n"), F.avg("low").alias("low"), F.avg("toxic").alias("toxic")).first()
     signs = np.zeros((2 ** GRAM_BITS, 2), np.float32)
-    for column, name in enumerate(("low", "toxic")) if total["n"] else ():
+    for column, name in enumerate(("low", "toxic")):
+        if not total[name]:
+            continue
         by_chance = found["n"] * total[name]
         sure = (found[name] - by_chance) / np.sqrt(by_chance * (1 - total[name]) + 1) > SIGNIFICANT
         odds = np.log((found[name] + 0.5) / (found["n"] - found[name] + 0.5)) - np.log(total[name] / (1 - total[name] + 1e-9))
         signs[found["gram"][sure], column] = np.maximum(odds[sure], 0)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             x = [text_features(block, signs) for block in blocks(batch.column(0).to_pylist())]
             good = (batch.column(1).to_numpy() == 0) & (batch.column(2).to_numpy() == 0)
             if x:
@@ -125,7 +127,7 @@ def text_odds(docs: DataFrame, model: QualityModel, id_col: str, text_col: str,
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**GRAM_BITS pairs of numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column(3).to_pylist()
             odds = [text_features(block, shared.value.signs) @ shared.value.weights for block in blocks(texts)]
             odds = np.clip(np.concatenate(odds), -12, 12) if odds else np.zeros(0)
@@ -145,8 +147,9 @@ def _shrunk(groups: DataFrame, prior):
     the variance between groups beyond what chance gives (method of moments).
     """
     share, chance = F.col("good") / F.col("n"), prior * (1 - prior)
-    found = groups.where("n > 1").agg(F.avg((share - prior) ** 2 - chance / F.col("n")).alias("between"),
-                                      F.avg(chance).alias("chance")).first()
+    weighted = lambda value: F.sum(F.col("n") * value) / F.sum("n")
+    found = groups.where("n > 1").agg(weighted((share - prior) ** 2 - chance / F.col("n")).alias("between"),
+                                      weighted(chance).alias("chance")).first()
     strength = MOST_PRIOR if found["between"] is None else min(
         MOST_PRIOR, max(1.0, found["chance"] / max(found["between"], 1e-9) - 1))
     return (F.col("good") + strength * prior) / (F.col("n") + strength)

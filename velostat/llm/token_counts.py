@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.llm.byte_bpe import broadcast_file
+from velostat.llm.workers import sliced
 from velostat.sources.tables import table_path
 
 CHUNK_CHARS = 65536
@@ -212,7 +213,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, id_col: str
 
     def map_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = counter_of(tokenizer.value)
-        for batch in batches:
+        for batch in sliced(batches):
             n, k, texts = (batch.column(i).to_pylist() for i in (2, 3, 4))
             maps = [counter.chunk_map(t, i == 0, i == m - 1) for m, i, t in zip(n, k, texts)]
             heads, counts, tails = zip(*maps) if maps else ((), (), ())
@@ -223,7 +224,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, id_col: str
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, so_far, n_bytes = counter_of(tokenizer.value), None, 0
-        for batch in batches:
+        for batch in sliced(batches):
             done = []
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 doc_id, _, n, k, size, *chunk = row

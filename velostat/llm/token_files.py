@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from velostat.llm.byte_bpe import SPLIT_PATTERN, broadcast_file
 from velostat.llm.token_counts import byte_symbols
+from velostat.llm.workers import sliced
 from velostat.session import new_work_dir
 from velostat.sources.tables import table_path
 
@@ -62,7 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer.value)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], np.int32)
                    for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -85,7 +86,7 @@ def token_positions(files: DataFrame) -> DataFrame:
     The checksum is taken over the ids as little-endian unsigned 32-bit integers.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [x.values.to_numpy().astype("<u4") for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([len(x) for x in ids], pa.int64()),
