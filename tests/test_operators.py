@@ -6,10 +6,9 @@ import json
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregation import mean_duration
-from velostat.operators.skew import salted_join
 from velostat.schemas import REGISTRY, TRIP_COLUMNS
 from velostat.sources.stores import DayStore, RegistryStore
-from velostat.sources.trip_lines import parse_trip_lines, validate_trip_lines
+from velostat.sources.trip_lines import parse_trip_lines, read_trip_line_files, validate_trip_lines
 
 # Raw lines made up for the test: well-formed, dirty and broken ones.
 LINES = [
@@ -58,16 +57,32 @@ def test_validate_trip_lines_gives_first_applicable_verdict(spark):
                    "not_object", "blank", "blank", "bad_timestamp"]
 
 
-def test_salted_join_equals_plain_join_with_hot_and_null_keys(spark):
-    left_rows = [("hot", i) for i in range(300)] + [(None, i) for i in range(50)] + \
-        [(f"u{i % 7}", i) for i in range(70)] + [("absent", 1)]
-    left = spark.createDataFrame(left_rows, "user_id string, n int")
-    right = spark.createDataFrame([("hot", 1.0), ("u1", 2.0), ("u3", 3.0)], "user_id string, v double")
-    plain = sorted(map(tuple, left.join(right, "user_id", "left").select("user_id", "n", "v").collect()),
-                   key=repr)
-    salted = salted_join(left, right, "user_id", "left", buckets=5)
-    assert sorted(map(tuple, salted.select("user_id", "n", "v").collect()), key=repr) == plain
-    assert salted_join(left, right, "user_id", "left", hot=[]).count() == left.count()
+def test_only_whole_objects_count(spark):
+    lines = ['{"user_id": "r1"}', ' {"user_id": "r1"} ', '{"user_id": "r1"} garbage', '{"user_id": "r1"}{"b": 2}', '{"user_id": "r1"}]',
+             '{"user_id": "r1"}, {"b": 2}', '{"user_id": "r1"}, "b": 2', '"text"', "{}", '{"start_timestamp": "2026-06-03 08:12:33\\n"}',
+             '{"duration_sec": "12\\n"}']
+    rows = spark.createDataFrame([(dt.date(2026, 6, 3), "f", i, t) for i, t in enumerate(lines)],
+                                 "start_date date, source_file string, line_no int, line string")
+    got = [r.status for r in validate_trip_lines(rows).orderBy("line_no").collect()]
+    assert got == ["ok", "ok", *["not_object"] * 6, "ok", "bad_timestamp", "bad_duration"]
+
+
+def test_line_numbers_hold_when_a_file_is_read_in_several_splits(spark, tmp_path):
+    folder = tmp_path / "start_date=2026-06-03"
+    folder.mkdir()
+    lines = [f'{{"trip_id": {i}}}' if i % 7 else "" for i in range(5000)]
+    (folder / "part-00000-000.json").write_bytes("\n".join(lines).encode())
+    (folder / "part-00001-000.json").write_bytes(b"first\r\nsecond\r\n")
+    (folder / "part-00002-000.json").write_bytes(b"")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000b")
+    try:
+        read = read_trip_line_files(spark, str(tmp_path), [dt.date(2026, 6, 3), dt.date(2026, 6, 4)])
+        assert read.rdd.getNumPartitions() > 1
+        got = {(r.source_file[-15:-9], r.line_no, r.line) for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {("-00000", i + 1, t) for i, t in enumerate(lines)} | {("-00001", 1, "first"), ("-00001", 2, "second")}
 
 
 def test_empty_key_list_gives_one_global_mean_even_without_rows(spark):

@@ -39,9 +39,9 @@ JSON_OPTIONS = {
 BLANK_LINE = r"(?U)^[\s\x1c-\x1f]*$"
 # Accepted start times: date, space or 'T', time, up to six fractional digits,
 # optional zone offset (ignored: the wall clock is kept).
-TIMESTAMP_FORM = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}(:?\d{2})?)?$"
+TIMESTAMP_FORM = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}(:?\d{2})?)?\z"
 # A decimal number as written in JSON or inside a JSON string.
-NUMBER_FORM = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_FORM = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,8 +58,15 @@ def raw_fields(line: Column | str) -> Column:
 
 
 def is_json_object(line: Column | str, raw: Column) -> Column:
-    """True when the line is one well-formed JSON object."""
-    return F.json_object_keys(_col(line)).isNotNull() & raw[CORRUPT].isNull()
+    """True when the whole line is one well-formed JSON object.
+
+    The JSON functions stop after the first value of a text.  Placed in an array
+    and in an object, the line must still be one value that closes before the end.
+    """
+    line = _col(line)
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    return F.coalesce(alone, F.lit(False)) & inside & F.json_object_keys(line).isNotNull() & raw[CORRUPT].isNull()
 
 
 def timestamp_value(text: Column) -> Column:

@@ -3,7 +3,6 @@
 from velostat.operators.aggregation import distinct_rows, earliest_per_user, mean_duration
 from velostat.operators.joins import attach_first_seen, attach_returning_users, unique_registry
 from velostat.operators.projection import (
-    filter_user_age,
     require_columns,
     seed_retention_flags,
     select_column_set,
@@ -12,7 +11,6 @@ from velostat.operators.projection import (
 from velostat.operators.retention import (
     apply_retention_flags,
     daily_base_rows,
-    first_seen,
     first_seen_by_filing_day,
     first_seen_from_days,
     retention_hits,
@@ -20,7 +18,6 @@ from velostat.operators.retention import (
     rider_days,
 )
 from velostat.operators.setops import union_user_activity
-from velostat.operators.skew import frequent_keys, salted_join
 
 __all__ = [
     "apply_retention_flags",
@@ -29,17 +26,13 @@ __all__ = [
     "daily_base_rows",
     "distinct_rows",
     "earliest_per_user",
-    "filter_user_age",
-    "first_seen",
     "first_seen_by_filing_day",
     "first_seen_from_days",
-    "frequent_keys",
     "mean_duration",
     "require_columns",
     "retention_hits",
     "returning_users",
     "rider_days",
-    "salted_join",
     "seed_retention_flags",
     "select_column_set",
     "union_user_activity",

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostat.operators.skew import salted_join
-
 
 def unique_registry(registry: DataFrame) -> DataFrame:
     """One row per non-null user_id (copies collapse; the NULL user never matches)."""
@@ -17,9 +15,13 @@ def unique_registry(registry: DataFrame) -> DataFrame:
     )
 
 
-def attach_first_seen(trips: DataFrame, registry: DataFrame, hot: list | None = None) -> DataFrame:
-    """Every trip with its rider's registered first_timestamp (NULL when unregistered)."""
-    return salted_join(trips, unique_registry(registry), "user_id", "left", hot=hot)
+def attach_first_seen(trips: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every trip with its rider's registered first_timestamp (NULL when unregistered).
+
+    The registry has one row per rider, so adaptive execution can split the
+    trips of a very frequent one over many tasks.
+    """
+    return trips.join(unique_registry(registry), "user_id", "left")
 
 
 def attach_returning_users(rows: DataFrame, returners: DataFrame, lag: int) -> DataFrame:

@@ -31,8 +31,3 @@ def user_activity(trips: DataFrame) -> DataFrame:
 def seed_retention_flags(duration: DataFrame) -> DataFrame:
     """Add the three retention flags, each pending (-1)."""
     return duration.withColumns({flag: F.lit(PENDING).cast("int") for flag in FLAG_COLUMNS})
-
-
-def filter_user_age(aged: DataFrame, lag: int, keep: Sequence[str] = ("user_id", "user_age_days")) -> DataFrame:
-    """Keep rows whose rider is exactly ``lag`` days past first seen (NULL ages drop out)."""
-    return aged.where(F.col("user_age_days") == F.lit(lag)).select(*keep)

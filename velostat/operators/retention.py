@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from velostat.functions.dates import calendar_day, cohort_day, days_between, pending_or
 from velostat.operators.aggregation import earliest_per_user
-from velostat.operators.setops import union_user_activity
 from velostat.schemas import DURATION_KEYS, RETENTION_LAGS, flag_column
 
 
@@ -34,13 +33,8 @@ def rider_days(trips: DataFrame) -> DataFrame:
     )
 
 
-def first_seen(registry: DataFrame, trips: DataFrame) -> DataFrame:
-    """Earliest non-null time per user over the registry and all given trips."""
-    return earliest_per_user(union_user_activity(registry, trips))
-
-
 def first_seen_from_days(registry: DataFrame, days: DataFrame) -> DataFrame:
-    """As :func:`first_seen`, from pre-aggregated rider days (known riders only)."""
+    """Earliest non-null time per known rider over the registry and pre-aggregated rider days."""
     activity = days.select("user_id", "first_timestamp").unionByName(
         registry.where(F.col("user_id").isNotNull()).select("user_id", "first_timestamp")
     )

@@ -17,6 +17,11 @@ def loaded_day_range(trips: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     return row["lo"], row["hi"]
 
 
+def filing_days(trips: DataFrame) -> set[dt.date]:
+    """The days under which trips are filed (one row a day; reads one column)."""
+    return {r["start_date"] for r in trips.select("start_date").distinct().collect()}
+
+
 def trips_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trips", TRIPS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from velostat.operators.aggregation import mean_duration
 from velostat.operators.projection import seed_retention_flags
 from velostat.operators.retention import daily_base_rows
-from velostat.plans.common import filed_on, trips_of
+from velostat.plans.common import filed_on, filing_days, trips_of
 from velostat.schemas import DURATION_KEYS, SEED_STAGE
 from velostat.session import new_work_dir
 from velostat.sources.stores import DayStore, RetentionStore, duration_store
@@ -45,21 +45,19 @@ def run_duration_day(trips: DataFrame, day: dt.date, durations: DayStore,
 
 def run_duration_days(trips: DataFrame, durations: DayStore, retention: RetentionStore | None = None,
                       days: Iterable[dt.date] | None = None, keys: Sequence[str] = DURATION_KEYS) -> DataFrame:
-    """Duration (and seed) for every filing day in ``trips`` in one job.
+    """Duration (and seed) for every filing day in ``trips`` in one job; returns the stored durations.
 
-    Days listed in ``days`` that produce no rows are cleared as well.
+    Days listed in ``days`` under which no trip is filed are cleared as well.
     """
-    rows = daily_duration(trips, keys)
-    durations.write_days(rows)
-    written = durations.read()
-    if days is not None:
-        present = {r["start_date"] for r in written.select("start_date").distinct().collect()}
-        for day in days:
-            if day not in present:
-                durations.write_day(rows.limit(0), day)
+    durations.write_days(daily_duration(trips, keys))
+    present = filing_days(trips)
+    empty = set(days or ()) - present
+    durations.clear_days(empty)
     if retention is not None:
-        seed = seed_retention_flags(written).withColumn("stage", F.lit(SEED_STAGE))
-        retention.write_stages(seed)
+        written = durations.read_days(sorted(present))
+        retention.write_stages(seed_retention_flags(written).withColumn("stage", F.lit(SEED_STAGE)), dedupe=False)
+        for day in empty:
+            retention.write_stage(seed_retention_flags(written.limit(0)), SEED_STAGE, day)
     return durations.read()
 
 

@@ -15,11 +15,6 @@ from velostat.plans.common import as_date, loaded_day_range, trips_of
 from velostat.plans.registry import read_registry_table
 from velostat.schemas import RETENTION_LAGS
 
-# Relative standard deviation of the distinct-count sketches, and the estimate
-# below which a count is recomputed exactly (exact under 1,000 with margin).
-SKETCH_RSD = 0.01
-EXACT_BELOW = 1100
-
 
 def first_seen_days(registry: DataFrame, trips: DataFrame) -> DataFrame:
     """(user_id, first_day) for known riders with a non-null first-seen time."""
@@ -69,43 +64,6 @@ def retention_rates(trips: DataFrame, registry: DataFrame, start: dt.date, end:
     return _rate_columns(counts, end, lags)
 
 
-def _sketched_counts(rows: DataFrame, keys: list[str], alias: str) -> DataFrame:
-    """Distinct riders per group from a HyperLogLog sketch, exact for small groups.
-
-    Groups whose estimate is under :data:`EXACT_BELOW` are recounted exactly;
-    there are at most a few per cohort day, so the list broadcast is bounded.
-    """
-    estimate = rows.groupBy(*keys).agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("estimate"))
-    small = estimate.where(F.col("estimate") < EXACT_BELOW).select(*keys)
-    exact = (
-        rows.join(F.broadcast(small), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("user_id").alias("exact"))
-    )
-    return estimate.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "estimate").cast("bigint").alias(alias)
-    )
-
-
-def approx_retention_rates(trips: DataFrame, registry: DataFrame, start: dt.date, end: dt.date,
-                           lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
-    """As :func:`retention_rates`, counting riders with mergeable sketches."""
-    seen = first_seen_days(registry, trips)
-    cohort = seen.where(F.col("first_day").between(F.lit(start), F.lit(end))).withColumnRenamed(
-        "first_day", "cohort_date"
-    )
-    new_users = _sketched_counts(cohort, ["cohort_date"], "new_users")
-    returns = same_day_returns(trips, cohort.withColumnRenamed("cohort_date", "first_day"), lags)
-    per_lag = _sketched_counts(returns, ["cohort_date", "lag"], "users")
-    pivoted = per_lag.groupBy("cohort_date").agg(
-        *[F.max(F.when(F.col("lag") == n, F.col("users"))).alias(f"day_{n}_users") for n in lags]
-    )
-    counts = new_users.join(pivoted, "cohort_date", "left").withColumns(
-        {f"day_{n}_users": F.coalesce(F.col(f"day_{n}_users"), F.lit(0)) for n in lags}
-    )
-    return _rate_columns(counts, end, lags)
-
-
 def registry_corrections(registry: DataFrame, trips: DataFrame) -> DataFrame:
     """Registered riders whose first-seen time moves earlier given all trips."""
     registered = registry.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
@@ -185,10 +143,12 @@ def retention_rate_by_cohort(spark: SparkSession, tables_dir: str, start=None, e
 
 
 def approx_retention_rate_by_cohort(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """Sketch-based per-cohort rider counts and retention rates for dashboards."""
-    trips = trips_of(spark, tables_dir)
-    lo, hi = _range(trips, start, end)
-    return approx_retention_rates(trips, read_registry_table(spark, tables_dir), lo, hi)
+    """Per-cohort rider counts and retention rates for dashboards.
+
+    Riders are already reduced to one row each, so counting them exactly costs
+    less than sketching them; the allowed error isn't used.
+    """
+    return retention_rate_by_cohort(spark, tables_dir, start, end)
 
 
 def registry_late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,11 +27,11 @@ from velostat.operators.retention import (
     returning_users,
     rider_days,
 )
-from velostat.operators.skew import salted_join
-from velostat.plans.common import as_date, filed_on, filed_through, loaded_day_range, trips_of
+from velostat.plans.common import as_date, filed_on, filing_days, filed_through, loaded_day_range, trips_of
 from velostat.plans.registry import merge_registry, read_registry_table, update_registry, work_registry
 from velostat.schemas import (
     DURATION_KEYS,
+    FLAG_COLUMNS,
     PENDING,
     PREVIOUS_STAGE,
     RETENTION,
@@ -50,9 +50,9 @@ RETENTION_COLUMNS = column_names(RETENTION)
 
 
 def with_pending_flags(rows: DataFrame) -> DataFrame:
-    """Add any missing flag as pending and order columns like the retention table."""
-    missing = {f: F.lit(PENDING).cast("int") for f in RETENTION_COLUMNS if f not in rows.columns}
-    return rows.withColumns(missing).select(*RETENTION_COLUMNS)
+    """Add any missing flag as pending, with the flags last and in order."""
+    missing = {f: F.lit(PENDING).cast("int") for f in FLAG_COLUMNS if f not in rows.columns}
+    return rows.withColumns(missing).select(*[c for c in rows.columns if c not in FLAG_COLUMNS], *FLAG_COLUMNS)
 
 
 def retention_chain(trips: DataFrame, registry: DataFrame, as_of: dt.date | None = None,
@@ -64,6 +64,13 @@ def retention_chain(trips: DataFrame, registry: DataFrame, as_of: dt.date | None
     return with_pending_flags(apply_retention_flags(base, hits, lags, as_of))
 
 
+def store_retention_days(store: DayStore, rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Replace the stored table by ``rows``, one for each day with trips; days without trips are cleared."""
+    store.write_days(rows)
+    store.clear_days(set(store.days()) - filing_days(trips))
+    return store.read()
+
+
 def retention_as_scheduled(trips: DataFrame, registry: DataFrame, as_of: dt.date | None = None,
                            lags: Sequence[int] = RETENTION_LAGS, keys: Sequence[str] = DURATION_KEYS) -> DataFrame:
     """Retention as the day-by-day schedule leaves it, computed in one plan.
@@ -111,7 +118,7 @@ def flag_run(prior: DataFrame, trips_on_run_date: DataFrame, registry: DataFrame
     flag = flag_column(lag)
     joined = attach_returning_users(prior, returners, lag)
     return joined.withColumn(flag, F.when(F.col("user_age_days").isNotNull(), 1).otherwise(0).cast("int")).select(
-        *RETENTION_COLUMNS
+        *prior.columns
     )
 
 
@@ -119,15 +126,12 @@ def run_retention(store: RetentionStore, run_date: dt.date, lag: int, trips: Dat
                   registry: DataFrame) -> DataFrame:
     """Daily retention job: read the prior stage of D - lag, flag it, store stage ``lag``.
 
-    An absent prior stage yields an empty result, a warning, and no write.
+    An absent prior stage gives a warning and an empty stage, which replaces
+    whatever an earlier run stored.
     """
     flag_column(lag)
     cohort = run_date - dt.timedelta(days=lag)
-    if not store.has_stage(PREVIOUS_STAGE[lag], cohort):
-        log.warning("stage %s of %s is missing: day-%s run of %s has nothing to flag",
-                    PREVIOUS_STAGE[lag], cohort, lag, run_date)
-        return store.read_stage(PREVIOUS_STAGE[lag], cohort)
-    prior = store.read_stage(PREVIOUS_STAGE[lag], cohort)
+    prior = store.read_stage(PREVIOUS_STAGE[lag], cohort)  # distinct rows, which the join can't multiply
     store.write_stage(flag_run(prior, filed_on(trips, run_date), registry, lag), lag, cohort)
     return store.read_stage(lag, cohort)
 
@@ -212,9 +216,7 @@ def retention_chain_run(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """Recompute all cohort days as of the last loaded day and store them by day."""
     trips = trips_of(spark, tables_dir)
     rows = retention_chain(trips, read_registry_table(spark, tables_dir), _as_of(trips, as_of))
-    store = DayStore(spark, f"{new_work_dir(spark, 'retention')}/retention_chain", RETENTION)
-    store.write_days(rows)
-    return store.read()
+    return store_retention_days(DayStore(spark, f"{new_work_dir(spark, 'retention')}/retention_chain", RETENTION), rows, trips)
 
 
 def retention_chain_scheduled(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -261,7 +263,7 @@ def _aged_trips(spark: SparkSession, tables_dir: str, columns: Sequence[str]) ->
     """Every trip with its rider's age in days against first-seen from all data."""
     trips = trips_of(spark, tables_dir)
     seen, _ = _first_seen_all(spark, tables_dir, trips)
-    joined = salted_join(trips.select(*columns), seen, "user_id", "left")
+    joined = trips.select(*columns).join(seen, "user_id", "left")
     return joined.withColumn("user_age_days", user_age_days("start_timestamp", "first_timestamp"))
 
 

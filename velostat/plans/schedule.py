@@ -18,13 +18,12 @@ from pyspark.sql import types as T
 from velostat.operators.retention import first_seen_by_filing_day, retention_hits, returning_users, rider_days
 from velostat.plans.common import as_date, filed_on, loaded_day_range, trips_of
 from velostat.plans.duration import run_duration_day
-from velostat.plans.registry import update_registry, work_registry
+from velostat.plans.registry import merge_registry, read_registry_table, update_registry
 from velostat.plans.retention import RETENTION_COLUMNS, run_retention
-from velostat.plans.registry import read_registry_table
-from velostat.schemas import DURATION, RETENTION_LAGS, RETENTION_STATE, column_names, flag_column
+from velostat.schemas import DURATION_KEYS, RETENTION_LAGS, RETENTION_STATE, column_names, flag_column
 from velostat.session import new_work_dir
 from velostat.sources import storage
-from velostat.sources.stores import DayStore, RegistryStore, RetentionStore
+from velostat.sources.stores import DayStore, RegistryStore, RetentionStore, duration_store
 from velostat.sources.tables import read_table
 
 log = logging.getLogger("velostat")
@@ -44,18 +43,35 @@ def validate_run(run_date, lags: Sequence[int]) -> dt.date:
     return day
 
 
+def registry_for_run(store: RegistryStore, trips: DataFrame, day: dt.date) -> DataFrame:
+    """Merge a run date's trips into the registry and return the registry as of that date.
+
+    A rerun sees the snapshot that the date's first run left, so trips that
+    later runs took in don't restate its flags.
+    """
+    earlier = store.version_of_run(day)
+    if earlier is None:
+        store.replace(merge_registry(store.read(), trips), day)
+        return store.read()
+    if earlier != store.current_version():
+        update_registry(store, trips)
+    return merge_registry(store.read_version(earlier), trips)
+
+
 def run_daily(run_date, trips: DataFrame, registry: RegistryStore, durations: DayStore,
-              retention: RetentionStore, lags: Sequence[int] = RETENTION_LAGS) -> list[tuple]:
+              retention: RetentionStore, lags: Sequence[int] = RETENTION_LAGS,
+              keys: Sequence[str] = DURATION_KEYS) -> list[tuple]:
     """Run every step of one run date and report (output, partition_date, rows).
 
     Steps stop at the first failure; outputs already written stay valid, and a
-    rerun of the same date rewrites the same partitions with the same rows.
+    rerun of the same date rewrites the same partitions with the same rows, also
+    after later dates have run.
     """
     day = validate_run(run_date, lags)
     report = []
-    current = update_registry(registry, filed_on(trips, day))
+    current = registry_for_run(registry, filed_on(trips, day), day)
     report.append(("registry", None, current.count()))
-    written = run_duration_day(trips, day, durations, retention)
+    written = run_duration_day(trips, day, durations, retention, keys)
     report.append(("duration", day, written))
     report.append(("retention_seed", day, written))
     for lag in lags:
@@ -65,27 +81,29 @@ def run_daily(run_date, trips: DataFrame, registry: RegistryStore, durations: Da
 
 
 class Schedule:
-    """Stores of one deployment and the log of completed run dates."""
+    """Stores of one deployment, grouped by ``keys``, and the log of completed run dates."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS):
         self.spark = spark
+        self.keys = keys
         self.root = root.rstrip("/")
         self.registry = RegistryStore(spark, f"{self.root}/registry")
-        self.durations = DayStore(spark, f"{self.root}/duration", DURATION)
-        self.retention = RetentionStore(spark, f"{self.root}/retention")
+        self.durations = duration_store(spark, f"{self.root}/duration", keys)
+        self.retention = RetentionStore(spark, f"{self.root}/retention", keys)
         self.runs = f"{self.root}/runs"
 
     def _marker(self, day: dt.date) -> str:
         return f"{self.runs}/run_date={day.isoformat()}"
 
     def completed(self, day: dt.date) -> bool:
-        return storage.exists(self.spark, f"{self._marker(day)}/_SUCCESS")
+        return storage.exists(self.spark, f"{self._marker(day)}/_DONE")
 
     def run(self, run_date, trips: DataFrame, lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
         day = validate_run(run_date, lags)
-        report = run_daily(day, trips, self.registry, self.durations, self.retention, lags)
+        report = run_daily(day, trips, self.registry, self.durations, self.retention, lags, self.keys)
         frame = self.spark.createDataFrame(report, RUN_REPORT)
         frame.write.mode("overwrite").parquet(self._marker(day))
+        storage.mark(self.spark, f"{self._marker(day)}/_DONE")
         return frame
 
     def run_range(self, first, last, trips: DataFrame) -> list[dt.date]:

@@ -6,6 +6,8 @@ all-NULL column keeps its type and a day without data still has the full shape.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # The configured trip column set, in its configured order.
@@ -104,19 +106,24 @@ QUARANTINE = T.StructType(TRIP_LINES.fields + [T.StructField("status", _S, True)
 
 REGISTRY = _fields([("user_id", _S), ("first_timestamp", _TS)])
 
-DURATION = _fields(
-    [("start_date", _DATE)] + [(k, _S) for k in DURATION_KEYS] + [("avg_duration_sec", _D)]
-)
 
-RETENTION = T.StructType(
-    DURATION.fields + [T.StructField(f, T.IntegerType(), True) for f in FLAG_COLUMNS]
-)
+def duration_schema(keys: Sequence[str] = DURATION_KEYS) -> T.StructType:
+    """Mean durations by day and by the given trip columns."""
+    return T.StructType([TRIPS[c] for c in ("start_date", *keys)] + [T.StructField("avg_duration_sec", _D, True)])
 
-# Stored retention stages: one partition per (stage, cohort day).
-RETENTION_STATE = T.StructType(
-    [DURATION.fields[0], T.StructField("stage", T.IntegerType(), True)]
-    + RETENTION.fields[1:]
-)
+
+def retention_schema(keys: Sequence[str] = DURATION_KEYS) -> T.StructType:
+    """Duration rows with the retention flags."""
+    return T.StructType(duration_schema(keys).fields + [T.StructField(f, T.IntegerType(), True) for f in FLAG_COLUMNS])
+
+
+def state_schema(keys: Sequence[str] = DURATION_KEYS) -> T.StructType:
+    """Stored retention stages: one partition per (stage, cohort day)."""
+    day, *rest = retention_schema(keys).fields
+    return T.StructType([day, T.StructField("stage", T.IntegerType(), True), *rest])
+
+
+DURATION, RETENTION, RETENTION_STATE = duration_schema(), retention_schema(), state_schema()
 
 TABLE_SCHEMAS = {
     "trips": TRIPS,

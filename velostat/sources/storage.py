@@ -34,6 +34,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, hpath = _fs(spark, path)

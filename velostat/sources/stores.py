@@ -2,7 +2,7 @@
 
 * :class:`RegistryStore` keeps the rider registry as numbered snapshots.  A new
   registry is written to a fresh snapshot folder; it becomes current only when
-  Spark's job commit marks it complete, so a failed write never damages the
+  the store has marked it complete, so a failed write never damages the
   registry being replaced.  One writer at a time.
 * :class:`DayStore` is a table partitioned by ``start_date`` (trips, durations).
 * :class:`RetentionStore` holds the retention seed (stage 0) and the stages 1, 3
@@ -13,26 +13,27 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velostat.schemas import (
-    DURATION,
+    DURATION_KEYS,
     REGISTRY,
     REGISTRY_COLUMNS,
-    RETENTION,
-    RETENTION_STATE,
     TRIPS,
     column_names,
+    duration_schema,
+    retention_schema,
+    state_schema,
 )
 from velostat.sources import storage
 
 log = logging.getLogger("velostat")
 
-COMMIT_MARKER = "_SUCCESS"
+COMMIT_MARKER = "_COMMITTED"
 
 
 class RegistryStore:
@@ -41,6 +42,7 @@ class RegistryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def _snapshot(self, version: int) -> str:
         return f"{self.root}/version={version:06d}"
@@ -66,15 +68,40 @@ class RegistryStore:
         if version is None:
             log.warning("no committed registry under %s; starting empty", self.root)
             return storage.empty_frame(self.spark, REGISTRY)
+        return self.read_version(version)
+
+    def version_of_run(self, run_date: dt.date) -> int | None:
+        """The snapshot that the first finished run of a date left, if there is one."""
+        label = f"_RUN_DATE={run_date.isoformat()}"
+        return next((v for v in self.committed_versions() if storage.exists(self.spark, f"{self._snapshot(v)}/{label}")), None)
+
+    def read_version(self, version: int) -> DataFrame:
         return self.spark.read.schema(REGISTRY).parquet(self._snapshot(version))
 
-    def replace(self, registry: DataFrame) -> int:
-        """Stage ``registry`` as a new snapshot and make it current once complete."""
+    def expire(self, keep: int = 1) -> None:
+        """Delete superseded snapshots written through this object, but for the last ``keep`` committed ones.
+
+        Snapshots of earlier sessions are left to the operator of the storage.
+        """
+        kept = self.committed_versions()[-max(1, keep):]
+        for version in [v for v in self._written if v not in kept]:
+            storage.remove_own_folder(self.spark, self._snapshot(version))
+            self._written.remove(version)
+
+    def replace(self, registry: DataFrame, run_date: dt.date | None = None) -> int:
+        """Stage ``registry`` as a new snapshot and make it current once complete.
+
+        ``run_date`` labels the snapshot, so that a rerun of the date finds it.
+        """
         existing = self._all_versions()
         version = (existing[-1] + 1) if existing else 1
         registry.select(*REGISTRY_COLUMNS).distinct().write.mode("errorifexists").parquet(
             self._snapshot(version)
         )
+        self._written.append(version)
+        if run_date is not None:
+            storage.mark(self.spark, f"{self._snapshot(version)}/_RUN_DATE={run_date.isoformat()}")
+        storage.mark(self.spark, f"{self._snapshot(version)}/{COMMIT_MARKER}")
         return version
 
 
@@ -115,6 +142,16 @@ class DayStore:
         rows = df.where(F.col("start_date") == F.lit(day)) if "start_date" in df.columns else df
         storage.overwrite_partition(self._prepared(rows), self.root, {"start_date": day.isoformat()})
 
+    def days(self) -> list[dt.date]:
+        """The days that have a partition."""
+        names = storage.child_dirs(self.spark, self.root)
+        return [dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("start_date=")]
+
+    def clear_days(self, days: Iterable[dt.date]) -> None:
+        """Leave the given days without rows."""
+        for day in days:
+            self.write_day(storage.empty_frame(self.spark, self.schema), day)
+
     def write_days(self, df: DataFrame) -> None:
         """Replace every day present in ``df``; other days stay untouched."""
         storage.overwrite_partitions(self._prepared(df), self.root, ["start_date"])
@@ -125,16 +162,17 @@ def trip_store(spark: SparkSession, root: str, schema=TRIPS) -> DayStore:
     return DayStore(spark, root, schema, dedupe=False)
 
 
-def duration_store(spark: SparkSession, root: str) -> DayStore:
-    return DayStore(spark, root, DURATION)
+def duration_store(spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS) -> DayStore:
+    return DayStore(spark, root, duration_schema(keys))
 
 
 class RetentionStore:
-    """Retention seed and stages: ``<root>/stage=S/start_date=D/``."""
+    """Retention seed and stages: ``<root>/stage=S/start_date=D/``, grouped by ``keys``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema, self.state = retention_schema(keys), state_schema(keys)
 
     def stage_path(self, stage: int, day: dt.date) -> str:
         return storage.partition_path(self.root, {"stage": stage, "start_date": day.isoformat()})
@@ -144,27 +182,27 @@ class RetentionStore:
 
     def read_all(self) -> DataFrame:
         """Every stored row with its stage, in the state's column order."""
-        df = storage.read_parquet_or_empty(self.spark, self.root, RETENTION_STATE, "retention store")
-        return df.select(*column_names(RETENTION_STATE))
+        df = storage.read_parquet_or_empty(self.spark, self.root, self.state, "retention store")
+        return df.select(*column_names(self.state))
 
     def read_stage(self, stage: int, day: dt.date) -> DataFrame:
         """Distinct rows of one stage of one cohort day; absent reads as empty with a warning."""
         if not self.has_stage(stage, day):
             log.warning("retention stage %s of %s is missing; its next stage will be empty", stage, day)
-            return storage.empty_frame(self.spark, RETENTION)
+            return storage.empty_frame(self.spark, self.schema)
         path = self.stage_path(stage, day)
-        data_schema = T.StructType([f for f in RETENTION.fields if f.name != "start_date"])
+        data_schema = T.StructType([f for f in self.schema.fields if f.name != "start_date"])
         df = self.spark.read.schema(data_schema).parquet(path)
-        return df.withColumn("start_date", F.lit(day)).select(*column_names(RETENTION)).distinct()
+        return df.withColumn("start_date", F.lit(day)).select(*column_names(self.schema)).distinct()
 
     def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> None:
-        """Replace one (stage, cohort day) partition with deduplicated rows."""
-        data = rows.select(*column_names(RETENTION)).distinct()
+        """Replace one (stage, cohort day) partition; ``rows`` are distinct, and no rows clear it."""
+        data = rows.select(*column_names(self.schema))
         storage.overwrite_partition(data, self.root, {"stage": stage, "start_date": day.isoformat()})
 
     def write_stages(self, rows: DataFrame, dedupe: bool = True) -> None:
         """Replace exactly the (stage, start_date) partitions present in ``rows``."""
-        data = rows.select(*column_names(RETENTION_STATE))
+        data = rows.select(*column_names(self.state))
         storage.overwrite_partitions(data.distinct() if dedupe else data, self.root, ["stage", "start_date"])
 
     def import_state(self, state: DataFrame) -> None:

@@ -1,9 +1,9 @@
 """Raw daily JSON Lines trip files.
 
 Files live in ``<root>/start_date=YYYY-MM-DD/part-*.json``.  They are read as
-text (one row per file, split into numbered lines) so that every physical line
-keeps its file and line number for quarantine, then parsed with the built-in
-JSON functions in :mod:`velostat.functions.parsing`.
+text, large files in several splits, so that every physical line keeps its file
+and line number for quarantine, then parsed with the built-in JSON functions in
+:mod:`velostat.functions.parsing`.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.parsing import is_blank, parse_trip_line, trip_line_status
@@ -27,8 +27,7 @@ def read_trip_line_files(spark: SparkSession, root: str, days: Iterable[dt.date]
     """Physical lines of the given days' files: (start_date, source_file, line_no, line).
 
     Only the named day folders are listed, and all present ones are read in one
-    scan; absent days contribute no rows.  Each file is one text record split
-    into numbered lines, so line numbers are exact whatever the file size.
+    scan; absent days contribute no rows.
     """
     folders = []
     for day in days:
@@ -39,24 +38,30 @@ def read_trip_line_files(spark: SparkSession, root: str, days: Iterable[dt.date]
             storage.log.warning("no trip files for %s under %s", day, root)
     if not folders:
         return storage.empty_frame(spark, TRIP_LINES)
-    files = spark.read.option("wholetext", "true").text(folders)
-    path = F.input_file_name()
-    return files.select(
-        F.to_date(F.regexp_extract(path, r"start_date=(\d{4}-\d{2}-\d{2})/[^/]+$", 1)).alias("start_date"),
-        F.regexp_extract(path, r"(start_date=[^/]+/[^/]+)$", 1).alias("source_file"),
-        F.posexplode(
-            F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-                F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
-            )
-        ),
-    ).select(
-        "start_date",
-        "source_file",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.col("col").alias("line"),
+    return numbered_lines(spark.read.option("lineSep", "\n").text(folders)).select(
+        F.to_date(F.regexp_extract("path", r"start_date=(\d{4}-\d{2}-\d{2})/[^/]+$", 1)).alias("start_date"),
+        F.regexp_extract("path", r"(start_date=[^/]+/[^/]+)$", 1).alias("source_file"),
+        "line_no",
+        F.regexp_replace("value", r"\r$", "").alias("line"),
     )
 
 
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Lines of text files with their path and number in the file: (path, line_no, value).
+
+    A split's rows come in file order, so a line's place in its split is its row
+    number less the split's first.  The lines of earlier splits are added from a
+    table of one row per split; the lines themselves are not shuffled by file.
+    """
+    rows = files.select(F.input_file_name().alias("path"), F.input_file_block_start().alias("split"),
+                        F.monotonically_increasing_id().alias("row"), "value")
+    splits = rows.groupBy("path", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    return rows.join(splits, ["path", "split"]).select(
+        "path", (F.col("row") - F.col("first") + F.col("before") + 1).cast("int").alias("line_no"), "value")
+
+
 def parse_trip_lines(lines: DataFrame, with_day: bool = True) -> DataFrame:
     """Typed trips from raw lines: one row per non-blank line, repeats kept.
 

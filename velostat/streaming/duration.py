@@ -63,9 +63,10 @@ class StreamingDurations:
         return combine_partials(self.read_partials())
 
 
-def streaming_daily_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_duration(spark: SparkSession, tables_dir: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-day mean durations from the trips read as a stream."""
     work = new_work_dir(spark, "stream-duration")
     durations = StreamingDurations(spark, f"{work}/duration")
-    durations.run(stream_table(spark, tables_dir, "trips", max_files_per_trigger=1), f"{work}/checkpoint")
+    durations.run(stream_table(spark, tables_dir, "trips", max_files_per_trigger), f"{work}/checkpoint")
     return durations.read()

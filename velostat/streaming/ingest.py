@@ -43,9 +43,10 @@ class StreamingIngest:
         return df.select(*column_names(QUARANTINE))
 
 
-def streaming_trip_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_trip_lines_ingest(spark: SparkSession, tables_dir: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse raw trip lines as they land; returns the typed trips written."""
     work = new_work_dir(spark, "stream-ingest")
     ingest = StreamingIngest(spark, f"{work}/ingest")
-    ingest.run(stream_table(spark, tables_dir, "trip_lines", max_files_per_trigger=1), f"{work}/checkpoint")
+    ingest.run(stream_table(spark, tables_dir, "trip_lines", max_files_per_trigger), f"{work}/checkpoint")
     return ingest.read()

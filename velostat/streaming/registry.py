@@ -39,12 +39,13 @@ class StreamingRegistry:
         return earliest_per_user(self.snapshot.read().unionByName(changes.select(*REGISTRY_COLUMNS)))
 
 
-def streaming_registry_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_registry_update(spark: SparkSession, tables_dir: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the trips into a registry that starts from the stored one."""
     work = new_work_dir(spark, "stream-registry")
     registry = StreamingRegistry(spark, f"{work}/registry")
     registry.snapshot.replace(read_registry_table(spark, tables_dir))
-    registry.run(stream_table(spark, tables_dir, "trips", max_files_per_trigger=1), f"{work}/checkpoint")
+    registry.run(stream_table(spark, tables_dir, "trips", max_files_per_trigger), f"{work}/checkpoint")
     return registry.read()
 
 

@@ -85,10 +85,11 @@ class StreamingRetention:
         return df.select(*column_names(RETENTION))
 
 
-def streaming_retention_flags(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def streaming_retention_flags(spark: SparkSession, tables_dir: str, as_of=None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep retention flags current as trips stream in (as of the last loaded day)."""
     as_of = as_date(as_of) if as_of else loaded_day_range(trips_of(spark, tables_dir))[1]
     work = new_work_dir(spark, "stream-retention")
     job = StreamingRetention(spark, f"{work}/retention", read_registry_table(spark, tables_dir), as_of)
-    job.run(stream_table(spark, tables_dir, "trips", max_files_per_trigger=1), f"{work}/checkpoint")
+    job.run(stream_table(spark, tables_dir, "trips", max_files_per_trigger), f"{work}/checkpoint")
     return job.read()
