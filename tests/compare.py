@@ -41,7 +41,7 @@ def normalized(rows) -> Counter:
 def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     cols, expected = duckdb_rows(tables_dir, sql)
     got = [tuple(r) for r in spark_df.collect()]
-    assert len(spark_df.columns) == len(cols), (spark_df.columns, cols)
+    assert spark_df.columns == cols
     want, have = normalized(expected), normalized(got)
     if want != have:
         missing = list((want - have).items())[:5]

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from velostat.plans import duration, ingest, registry, reports, retention, schedule
+from velostat.plans import duration, ingest, registry, reports, retention, riders, schedule
 
 CASES = [
     (ingest.daily_trips_scan, ingest.TRIPS_OF_ONE_RAW_DAY_SQL),
@@ -51,6 +51,10 @@ CASES = [
     (ingest.late_filed_trips, ingest.LATE_FILED_TRIPS_SQL),
     (retention.retention_restated, retention.RESTATED_FLAGS_SQL),
     (reports.registry_growth_by_run, reports.REGISTRY_GROWTH_SQL),
+    (riders.daily_active_riders, riders.DAILY_ACTIVE_RIDERS_SQL),
+    (riders.weekly_retention_matrix, riders.WEEKLY_RETENTION_SQL),
+    (riders.station_retention, riders.STATION_RETENTION_SQL),
+    (riders.shared_accounts, riders.SHARED_ACCOUNTS_SQL),
 ]
 
 
@@ -83,6 +87,9 @@ ODD_CASES = [
     (registry.registry_rebuild, registry.REGISTRY_FROM_ALL_TRIPS_SQL),
     (retention.retention_chain_scheduled, retention.SCHEDULED_RETENTION_SQL),
     (reports.registry_growth_by_run, reports.REGISTRY_GROWTH_SQL),
+    (riders.daily_active_riders, riders.DAILY_ACTIVE_RIDERS_SQL),
+    (riders.station_retention, riders.STATION_RETENTION_SQL),
+    (riders.shared_accounts, riders.SHARED_ACCOUNTS_SQL),
 ]
 
 

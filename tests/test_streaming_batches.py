@@ -83,3 +83,23 @@ def test_ingest_stream_writes_each_line_once_across_a_restart(spark, small_table
     job.run(stream(), checkpoint)
     job.run(stream(), checkpoint)
     assert _rows(job.read()) == _rows(parse_trip_lines(lines))
+
+
+def test_a_day_without_late_trips_changes_at_most_four_days(spark, tables, tmp_path):
+    """A late trip also changes the days of the rider whose first day it moves."""
+    import datetime as dt
+
+    from velostat.plans.common import trips_of
+    from velostat.plans.registry import read_registry_table
+    from velostat.streaming.retention import StreamingRetention
+
+    trips = trips_of(spark, tables).where("user_id IS NOT NULL AND to_date(start_timestamp) = start_date").persist()
+    job = StreamingRetention(spark, str(tmp_path), read_registry_table(spark, tables), dt.date(2026, 5, 31))
+    job.update(trips.where("start_date <= '2026-04-20'"), 0)
+    day = trips.where("start_date = '2026-04-21'")
+    assert {r.start_date.day for r in job.changed_days(day, 1).collect()} == {21, 20, 18, 14}
+    rider = trips.where("start_date = '2026-04-02'").join(job.registry, "user_id", "left_anti").first()
+    late = day.limit(1).selectExpr("trip_id", "start_date", f"'{rider.user_id}' AS user_id", "subscriber_type", "start_station_id",
+                                   "end_station_id", "zip_code", "TIMESTAMP_NTZ '2026-03-31 08:00:00' AS start_timestamp", "duration_sec")
+    theirs = {r.start_date for r in trips.where(f"user_id = '{rider.user_id}' AND start_date <= '2026-04-20'").collect()}
+    assert theirs <= {r.start_date for r in job.changed_days(late, 1).collect()}

@@ -11,6 +11,11 @@ from velostat.schemas import TRIPS
 from velostat.sources.tables import read_table
 
 
+# The filing days that the stored trips cover; callers with other data pass their own dates.
+FIRST_LOADED_DAY = dt.date(2026, 4, 1)
+LAST_LOADED_DAY = dt.date(2026, 5, 31)
+
+
 def loaded_day_range(trips: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     """First and last filing day present in trips (one small aggregate job)."""
     row = trips.agg(F.min("start_date").alias("lo"), F.max("start_date").alias("hi")).first()

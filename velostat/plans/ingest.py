@@ -19,14 +19,22 @@ from velostat.schemas import QUARANTINE, TRIP_COLUMNS, TRIP_RECORD, TRIPS, colum
 from velostat.session import new_work_dir
 from velostat.sources.stores import DayStore, trip_store
 from velostat.sources.tables import read_table
-from velostat.sources.trip_lines import parse_trip_lines, quarantined_lines, validate_trip_lines
+from velostat.sources.trip_lines import (
+    UNREADABLE,
+    parse_and_judge,
+    parse_trip_lines,
+    quarantined_lines,
+    validate_trip_lines,
+)
 
 
 def ingest_lines(lines: DataFrame, trips: DayStore, quarantine: DayStore | None = None) -> DataFrame:
     """Parse raw lines, replace the days they cover in ``trips``, quarantine the rest."""
-    trips.write_days(parse_trip_lines(lines))
+    judged = parse_and_judge(lines).persist()  # parsed once for both tables
+    trips.write_days(judged.where(F.col("status") != "blank").select(*column_names(TRIP_RECORD)))
     if quarantine is not None:
-        quarantine.write_days(quarantined_lines(lines))
+        quarantine.write_days(judged.where(F.col("status").isin(UNREADABLE)).select(*column_names(QUARANTINE)))
+    judged.unpersist()
     return trips.read()
 
 

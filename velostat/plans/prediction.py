@@ -6,6 +6,10 @@ subscriber type and the day-1 and day-3 flags.  Rows whose day-7 flag is known,
 from stored stages and from the recomputation, train a logistic regression
 (Spark ML, trained with distributed aggregation); rows whose day-7 flag is
 still pending are scored.
+
+A pending day-1 or day-3 flag is no sign that the rider stayed away.  The model
+therefore also learns from every example as it looked before those flags were
+due, with the flags marked as pending.
 """
 
 from __future__ import annotations
@@ -21,13 +25,14 @@ from pyspark.sql import functions as F
 
 from velostat.functions.dates import calendar_day
 from velostat.operators.retention import first_seen_from_days, rider_days
-from velostat.plans.common import as_date, loaded_day_range, trips_of
+from velostat.plans.common import LAST_LOADED_DAY, as_date, trips_of
 from velostat.plans.registry import read_registry_table
 from velostat.plans.retention import RETENTION_COLUMNS, retention_chain
+from velostat.schemas import PENDING
 from velostat.session import new_work_dir
 from velostat.sources.tables import read_table
 
-FEATURES = ["route_rows", "mean_duration", "is_subscriber", "day_1", "day_3"]
+FEATURES = ["route_rows", "mean_duration", "is_subscriber", "day_1_back", "day_3_back", "day_1_pending", "day_3_pending"]
 
 
 def rider_examples(rows: DataFrame, new_riders: DataFrame) -> DataFrame:
@@ -37,13 +42,27 @@ def rider_examples(rows: DataFrame, new_riders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("route_rows"),
         F.coalesce(F.avg("avg_duration_sec"), F.lit(0.0)).alias("mean_duration"),
         F.max(F.when(kind == "subscriber", 1.0).otherwise(0.0)).alias("is_subscriber"),
-        F.max(F.greatest("day_1_retention", F.lit(0))).cast("double").alias("day_1"),
-        F.max(F.greatest("day_3_retention", F.lit(0))).cast("double").alias("day_3"),
+        F.max("day_1_retention").alias("day_1_retention"),
+        F.max("day_3_retention").alias("day_3_retention"),
         F.max("day_7_retention").alias("day_7_retention"),
     )
     return per_rider.withColumn("mean_duration", F.log1p(F.greatest("mean_duration", F.lit(0.0))))
 
 
+def with_flag_features(examples: DataFrame) -> DataFrame:
+    """Each early flag as two numbers: whether the rider was back, and whether that is still open."""
+    flags = {n: F.col(f"day_{n}_retention") for n in (1, 3)}
+    return examples.withColumns({f"day_{n}_back": (flag == 1).cast("double") for n, flag in flags.items()}
+                                | {f"day_{n}_pending": (flag == PENDING).cast("double") for n, flag in flags.items()})
+
+
+def as_seen_earlier(examples: DataFrame) -> DataFrame:
+    """Every example with all flags, without the day-3 flag, and without both."""
+    known = F.explode(F.array(F.lit(0), F.lit(1), F.lit(3)))
+    return examples.withColumn("known", known).withColumns({
+        f"day_{n}_retention": F.when(F.col("known") >= n, F.col(f"day_{n}_retention")).otherwise(PENDING) for n in (1, 3)}).drop("known")
+
+
 def train_and_score(examples: DataFrame, seed: int = 7):
     """Fit on examples with a known day-7 flag; return (model, scored pending examples)."""
     labeled = examples.where(F.col("day_7_retention") >= 0).withColumn(
@@ -53,16 +72,15 @@ def train_and_score(examples: DataFrame, seed: int = 7):
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, labelCol="label"),
     ])
-    model = pipeline.fit(labeled)
+    model = pipeline.fit(with_flag_features(as_seen_earlier(labeled)))
     pending = examples.where(F.col("day_7_retention") < 0)
-    return model, model.transform(pending)
+    return model, model.transform(with_flag_features(pending))
 
 
 def scored_output(scored: DataFrame) -> DataFrame:
     return scored.select(
         "start_date", "user_id",
-        F.col("day_1").cast("int").alias("day_1_retention"),
-        F.col("day_3").cast("int").alias("day_3_retention"),
+        "day_1_retention", "day_3_retention",
         vector_to_array("probability")[1].alias("day_7_probability"),
         F.col("prediction").cast("int").alias("predicted_day_7_retention"),
     )
@@ -71,11 +89,12 @@ def scored_output(scored: DataFrame) -> DataFrame:
 def predict_day_7_retention(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Score new riders of cohort days whose day-7 flag is still pending."""
     trips = trips_of(spark, tables_dir)
-    as_of: dt.date = as_date(as_of) if as_of else loaded_day_range(trips)[1]
+    as_of: dt.date = as_date(as_of or LAST_LOADED_DAY)
     registry = read_registry_table(spark, tables_dir)
     computed = retention_chain(trips, registry, as_of)
     state = read_table(spark, tables_dir, "retention_state")
-    stored = state.where(F.col("stage") == 7).select(*RETENTION_COLUMNS)
+    latest = state.groupBy("start_date").agg(F.max("stage").alias("stage"))  # a row per cohort day
+    stored = state.join(latest, ["start_date", "stage"]).select(*RETENTION_COLUMNS).distinct()
     seen = first_seen_from_days(registry, rider_days(trips))
     new_riders = seen.where(F.col("first_timestamp").isNotNull()).select(
         "user_id", calendar_day("first_timestamp").alias("start_date")

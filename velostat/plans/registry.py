@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velostat.operators.aggregation import earliest_per_user
 from velostat.operators.projection import user_activity
 from velostat.operators.setops import union_user_activity
-from velostat.plans.common import as_date, filed_on, loaded_day_range, trips_of
+from velostat.plans.common import FIRST_LOADED_DAY, as_date, filed_on, trips_of
 from velostat.schemas import REGISTRY
 from velostat.session import new_work_dir
 from velostat.sources.storage import read_parquet_or_empty
@@ -39,11 +39,11 @@ def read_registry_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, table_path(tables_dir, "registry"), REGISTRY, "registry")
 
 
-def work_registry(spark: SparkSession, tables_dir: str) -> RegistryStore:
-    """A fresh registry store seeded with the stored registry table."""
+def updated_registry(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
+    """The stored registry table merged with trips, written once to a store of its own and read back."""
     store = RegistryStore(spark, f"{new_work_dir(spark, 'registry')}/registry")
-    store.replace(read_registry_table(spark, tables_dir))
-    return store
+    store.replace(merge_registry(read_registry_table(spark, tables_dir), trips))
+    return store.read()
 
 
 # Entry points over a folder of stored tables -------------------------------
@@ -71,16 +71,12 @@ def first_seen_in_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_update_for_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Daily registry update: merge the trips filed on ``run_date`` (default: the
     first loaded day) into the stored registry through a staged snapshot."""
-    trips = trips_of(spark, tables_dir)
-    day = as_date(run_date) if run_date else loaded_day_range(trips)[0]
-    store = work_registry(spark, tables_dir)
-    return update_registry(store, filed_on(trips, day))
+    return updated_registry(spark, tables_dir, filed_on(trips_of(spark, tables_dir), as_date(run_date or FIRST_LOADED_DAY)))
 
 
 def registry_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the registry from the stored snapshot and every trips partition."""
-    store = work_registry(spark, tables_dir)
-    return update_registry(store, trips_of(spark, tables_dir))
+    return updated_registry(spark, tables_dir, trips_of(spark, tables_dir))
 
 
 def registry_replacement(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:

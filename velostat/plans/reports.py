@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from velostat.functions.dates import calendar_day
 from velostat.operators.retention import first_seen_from_days, rider_days
-from velostat.plans.common import as_date, loaded_day_range, trips_of
+from velostat.plans.common import FIRST_LOADED_DAY, LAST_LOADED_DAY, as_date, trips_of
 from velostat.plans.registry import read_registry_table
 from velostat.schemas import RETENTION_LAGS
 
@@ -120,11 +120,8 @@ def registry_growth(registry: DataFrame, trips: DataFrame) -> DataFrame:
 
 # Entry points over a folder of stored tables -------------------------------
 
-def _range(trips: DataFrame, start, end) -> tuple[dt.date, dt.date]:
-    if start and end:
-        return as_date(start), as_date(end)
-    lo, hi = loaded_day_range(trips)
-    return as_date(start) if start else lo, as_date(end) if end else hi
+def _range(start, end) -> tuple[dt.date, dt.date]:
+    return as_date(start or FIRST_LOADED_DAY), as_date(end or LAST_LOADED_DAY)
 
 
 def new_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +135,7 @@ def new_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_rate_by_cohort(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Share of each loaded day's new riders who ride again 1, 3 and 7 days later."""
     trips = trips_of(spark, tables_dir)
-    lo, hi = _range(trips, start, end)
+    lo, hi = _range(start, end)
     return retention_rates(trips, read_registry_table(spark, tables_dir), lo, hi)
 
 

@@ -27,8 +27,16 @@ from velostat.operators.retention import (
     returning_users,
     rider_days,
 )
-from velostat.plans.common import as_date, filed_on, filing_days, filed_through, loaded_day_range, trips_of
-from velostat.plans.registry import merge_registry, read_registry_table, update_registry, work_registry
+from velostat.plans.common import (
+    FIRST_LOADED_DAY,
+    LAST_LOADED_DAY,
+    as_date,
+    filed_on,
+    filed_through,
+    filing_days,
+    trips_of,
+)
+from velostat.plans.registry import merge_registry, read_registry_table, updated_registry
 from velostat.schemas import (
     DURATION_KEYS,
     FLAG_COLUMNS,
@@ -94,17 +102,12 @@ def retention_restatement(trips: DataFrame, registry: DataFrame, as_of: dt.date
     both = apply_retention_flags(base, recomputed, lags, as_of)
     both = both.withColumnsRenamed({flag_column(n): f"recomputed_{n}" for n in lags})
     both = apply_retention_flags(both, scheduled, lags, as_of)
-    per_lag = [
-        both.select(
-            "start_date", *DURATION_KEYS, F.lit(n).cast("int").alias("lag"),
-            F.col(flag_column(n)).alias("daily_flag"), F.col(f"recomputed_{n}").alias("recomputed_flag"),
-        )
+    flags = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("lag"), F.col(flag_column(n)).alias("daily_flag"), F.col(f"recomputed_{n}").alias("recomputed_flag"))
         for n in lags
-    ]
-    out = per_lag[0]
-    for frame in per_lag[1:]:
-        out = out.unionByName(frame)
-    return out.where(F.col("daily_flag") != F.col("recomputed_flag"))
+    ]))
+    return both.select("start_date", *DURATION_KEYS, flags.alias("flag")).select(
+        "start_date", *DURATION_KEYS, "flag.*").where(F.col("daily_flag") != F.col("recomputed_flag"))
 
 
 def flag_run(prior: DataFrame, trips_on_run_date: DataFrame, registry: DataFrame, lag: int) -> DataFrame:
@@ -138,12 +141,12 @@ def run_retention(store: RetentionStore, run_date: dt.date, lag: int, trips: Dat
 
 # Entry points over a folder of stored tables -------------------------------
 
-def _run_date(trips: DataFrame, run_date) -> dt.date:
-    return as_date(run_date) if run_date else loaded_day_range(trips)[0]
+def _run_date(run_date) -> dt.date:
+    return as_date(run_date or FIRST_LOADED_DAY)
 
 
-def _as_of(trips: DataFrame, as_of) -> dt.date:
-    return as_date(as_of) if as_of else loaded_day_range(trips)[1]
+def _as_of(as_of) -> dt.date:
+    return as_date(as_of or LAST_LOADED_DAY)
 
 
 def stored_stage(spark: SparkSession, tables_dir: str, stage: int, day: dt.date) -> DataFrame:
@@ -155,7 +158,7 @@ def stored_stage(spark: SparkSession, tables_dir: str, stage: int, day: dt.date)
 
 def retention_stage_scan(spark: SparkSession, tables_dir: str, run_date=None, lag: int = 7) -> DataFrame:
     """The stored stage a day-``lag`` run builds on (default: day 7 of the first loaded day)."""
-    day = _run_date(trips_of(spark, tables_dir), run_date)
+    day = _run_date(run_date)
     rows = stored_stage(spark, tables_dir, PREVIOUS_STAGE[lag], day - dt.timedelta(days=lag))
     if rows.isEmpty():
         log.warning("stage %s of %s is not stored", PREVIOUS_STAGE[lag], day - dt.timedelta(days=lag))
@@ -164,14 +167,14 @@ def retention_stage_scan(spark: SparkSession, tables_dir: str, run_date=None, la
 
 def _retention_run(spark: SparkSession, tables_dir: str, run_date, lag: int) -> DataFrame:
     trips = trips_of(spark, tables_dir)
-    day = _run_date(trips, run_date)
+    day = _run_date(run_date)
     cohort = day - dt.timedelta(days=lag)
     store = RetentionStore(spark, f"{new_work_dir(spark, 'retention')}/retention")
     prior = read_table(spark, tables_dir, "retention_state").where(
         (F.col("stage") == PREVIOUS_STAGE[lag]) & (F.col("start_date") == F.lit(cohort))
     )
     store.import_state(prior)
-    registry = update_registry(work_registry(spark, tables_dir), filed_through(trips, day))
+    registry = updated_registry(spark, tables_dir, filed_through(trips, day))
     return run_retention(store, day, lag, trips, registry)
 
 
@@ -193,7 +196,7 @@ def retention_day_7_run(spark: SparkSession, tables_dir: str, run_date=None) ->
 def returning_users_joined(spark: SparkSession, tables_dir: str, run_date=None, lag: int = 1) -> DataFrame:
     """Seed rows of cohort day run_date - lag with the age of riders who returned."""
     trips = trips_of(spark, tables_dir)
-    day = _run_date(trips, run_date)
+    day = _run_date(run_date)
     prior = stored_stage(spark, tables_dir, PREVIOUS_STAGE[lag], day - dt.timedelta(days=lag))
     registry = merge_registry(read_registry_table(spark, tables_dir), filed_through(trips, day))
     returners = returning_users(rider_days(filed_on(trips, day)), registry, [lag])
@@ -203,10 +206,10 @@ def returning_users_joined(spark: SparkSession, tables_dir: str, run_date=None,
 def retention_stage_sink(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Store the three runs of a run date beside the stored stages; return the state."""
     trips = trips_of(spark, tables_dir)
-    day = _run_date(trips, run_date)
+    day = _run_date(run_date)
     store = RetentionStore(spark, f"{new_work_dir(spark, 'retention')}/retention")
     store.import_state(read_table(spark, tables_dir, "retention_state"))
-    registry = update_registry(work_registry(spark, tables_dir), filed_through(trips, day))
+    registry = updated_registry(spark, tables_dir, filed_through(trips, day))
     for lag in RETENTION_LAGS:
         run_retention(store, day, lag, trips, registry)
     return store.read_all()
@@ -215,20 +218,20 @@ def retention_stage_sink(spark: SparkSession, tables_dir: str, run_date=None) ->
 def retention_chain_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Recompute all cohort days as of the last loaded day and store them by day."""
     trips = trips_of(spark, tables_dir)
-    rows = retention_chain(trips, read_registry_table(spark, tables_dir), _as_of(trips, as_of))
+    rows = retention_chain(trips, read_registry_table(spark, tables_dir), _as_of(as_of))
     return store_retention_days(DayStore(spark, f"{new_work_dir(spark, 'retention')}/retention_chain", RETENTION), rows, trips)
 
 
 def retention_chain_scheduled(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Retention rows as the daily schedule leaves them on the last loaded day."""
     trips = trips_of(spark, tables_dir)
-    return retention_as_scheduled(trips, read_registry_table(spark, tables_dir), _as_of(trips, as_of))
+    return retention_as_scheduled(trips, read_registry_table(spark, tables_dir), _as_of(as_of))
 
 
 def retention_restated(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Flags restated by a full recomputation compared with the daily schedule."""
     trips = trips_of(spark, tables_dir)
-    return retention_restatement(trips, read_registry_table(spark, tables_dir), _as_of(trips, as_of))
+    return retention_restatement(trips, read_registry_table(spark, tables_dir), _as_of(as_of))
 
 
 def day_1_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

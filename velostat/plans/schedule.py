@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velostat.operators.retention import first_seen_by_filing_day, retention_hits, returning_users, rider_days
-from velostat.plans.common import as_date, filed_on, loaded_day_range, trips_of
+from velostat.plans.common import FIRST_LOADED_DAY, LAST_LOADED_DAY, as_date, filed_on, trips_of
 from velostat.plans.duration import run_duration_day
 from velostat.plans.registry import merge_registry, read_registry_table, update_registry
 from velostat.plans.retention import RETENTION_COLUMNS, run_retention
@@ -156,8 +156,10 @@ def resume(store: RetentionStore, trips: DataFrame, registry: DataFrame, state_a
         log.warning("retention chain of cohort day %s is broken; leaving it unfilled", day)
 
     latest = state.join(info, "start_date").where(F.col("stage") == F.col("top"))
-    latest = latest.select(*RETENTION_COLUMNS, "top", "broken").distinct()
-    days = rider_days(trips)
+    latest = latest.where(~F.col("broken") & (F.col("top") < max(lags))).select(*RETENTION_COLUMNS, "top", "broken").distinct()
+    # Later trips than the last due run can't return a rider of these cohort days; earlier ones may set first-seen times.
+    last_due = info.where(~F.col("broken") & (F.col("top") < max(lags))).agg(F.date_add(F.max("start_date"), max(lags))).first()[0]
+    days = rider_days(trips.where(F.col("start_date") <= F.lit(min(until, last_due or until))))
     hits = retention_hits(returning_users(days, first_seen_by_filing_day(registry, days), lags), lags)
     joined = latest.join(hits.withColumnRenamed("cohort_date", "start_date"), ["user_id", "start_date"], "left")
     new_parts = []
@@ -185,7 +187,7 @@ def resume(store: RetentionStore, trips: DataFrame, registry: DataFrame, state_a
 def daily_run_report(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Run one date (default: the first loaded day) against copies of the stored state."""
     trips = trips_of(spark, tables_dir)
-    day = validate_run(run_date or loaded_day_range(trips)[0], RETENTION_LAGS)
+    day = validate_run(run_date or FIRST_LOADED_DAY, RETENTION_LAGS)
     schedule = Schedule(spark, new_work_dir(spark, "schedule"))
     schedule.registry.replace(read_registry_table(spark, tables_dir))
     schedule.retention.import_state(read_table(spark, tables_dir, "retention_state"))
@@ -208,7 +210,7 @@ def retention_resume(spark: SparkSession, tables_dir: str, until=None, state_as_
     trips = trips_of(spark, tables_dir)
     state = read_table(spark, tables_dir, "retention_state")
     as_of = as_date(state_as_of) if state_as_of else _state_as_of(state)
-    end = as_date(until) if until else loaded_day_range(trips)[1]
+    end = as_date(until or LAST_LOADED_DAY)
     store = RetentionStore(spark, f"{new_work_dir(spark, 'resume')}/retention")
     store.import_state(state)
     return resume(store, trips, read_registry_table(spark, tables_dir), as_of, end)

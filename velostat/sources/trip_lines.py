@@ -19,6 +19,10 @@ from velostat.schemas import TRIP_COLUMNS, TRIP_LINES
 from velostat.sources import storage
 
 
+# Verdicts of lines that cannot become trips.
+UNREADABLE = ["blank", "not_object"]
+
+
 def day_folder(root: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/start_date={day.isoformat()}"
 
@@ -71,6 +75,12 @@ def parse_trip_lines(lines: DataFrame, with_day: bool = True) -> DataFrame:
     return lines.where(~is_blank("line")).select(*keep, *parse_trip_line("line"))
 
 
+def parse_and_judge(lines: DataFrame) -> DataFrame:
+    """Every line with its verdict and its typed columns; the text is kept only where it is quarantined."""
+    judged = lines.select("*", trip_line_status("line").alias("status"), *parse_trip_line("line"))
+    return judged.withColumn("line", F.when(F.col("status").isin(UNREADABLE), F.col("line")))
+
+
 def validate_trip_lines(lines: DataFrame) -> DataFrame:
     """A verdict per line: blank, not_object, bad_timestamp, bad_duration or ok."""
     return lines.select("source_file", "line_no", trip_line_status("line").alias("status"))
@@ -80,7 +90,7 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot become trips (blank or not a JSON object), with file and line."""
     verdicts = lines.select("start_date", "source_file", "line_no", "line",
                             trip_line_status("line").alias("status"))
-    return verdicts.where(F.col("status").isin("blank", "not_object"))
+    return verdicts.where(F.col("status").isin(UNREADABLE))
 
 
 __all__ = [

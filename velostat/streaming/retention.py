@@ -3,9 +3,9 @@
 Per micro-batch the job stores two compact facts: rider days (one row per
 rider, filing day and trip day) and duration partials.  It then recomputes
 only the day partitions the batch can change: the days it filed trips under,
-and every day holding rows of a rider it touched, since a late earlier trip
-moves that rider's first-seen time and with it all of the rider's flags.  Once
-the stream has caught up the table equals the full recomputation.
+the cohort days one lag before them, and the days of riders whose first-seen
+day a late trip moved.  Once the stream has caught up the table equals the full
+recomputation.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ from velostat.operators.retention import (
     returning_users,
     rider_days,
 )
-from velostat.plans.common import as_date, loaded_day_range, trips_of
+from velostat.plans.common import LAST_LOADED_DAY, as_date
 from velostat.plans.registry import read_registry_table
 from velostat.plans.retention import with_pending_flags
 from velostat.schemas import RETENTION, RETENTION_LAGS, column_names
 from velostat.session import new_work_dir
 from velostat.sources.storage import overwrite_partitions, read_parquet_or_empty
 from velostat.sources.tables import stream_table
-from velostat.streaming.common import run_until_caught_up, write_batch
+from velostat.streaming.common import BATCH, run_until_caught_up, write_batch
 from velostat.streaming.duration import StreamingDurations, combine_partials
 
 RIDER_DAYS = T.StructType([
@@ -38,6 +38,7 @@ RIDER_DAYS = T.StructType([
     T.StructField("start_date", T.DateType(), True),
     T.StructField("trip_day", T.DateType(), True),
     T.StructField("first_timestamp", T.TimestampNTZType(), True),
+    T.StructField(BATCH, T.IntegerType(), True),
 ])
 
 
@@ -52,22 +53,27 @@ class StreamingRetention:
         self.as_of = as_of
 
     def _rider_days(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self.days, RIDER_DAYS, "rider days").select(
-            *column_names(RIDER_DAYS)
-        )
+        return read_parquet_or_empty(self.spark, self.days, RIDER_DAYS, "rider days")
+
+    def changed_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The filing days whose rows a batch can change (a row per day)."""
+        filed = batch.select("start_date").distinct()
+        due = filed.select(F.explode(F.array(*[F.date_sub("start_date", n) for n in (0, *RETENTION_LAGS)])).alias("start_date"))
+        new = rider_days(batch).groupBy("user_id").agg(F.min("first_timestamp").alias("new"))
+        riders = new.select("user_id")
+        earlier = self._rider_days().where(F.col(BATCH) != batch_id).join(riders, "user_id", "left_semi")
+        known = first_seen_from_days(self.registry.join(riders, "user_id", "left_semi"), earlier)
+        moved = new.join(known, "user_id").where(F.to_date("new") < F.to_date("first_timestamp"))
+        theirs = earlier.join(moved, "user_id", "left_semi").select("start_date")
+        return due.unionByName(theirs).distinct()
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(rider_days(batch), self.days, batch_id)
         self.durations.add(batch, batch_id)
-        touched_users = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        partials = self.durations.read_partials()
-        touched_days = (
-            partials.join(touched_users, "user_id", "left_semi").select("start_date")
-            .unionByName(batch.select("start_date"))
-            .distinct()
-        )
-        base = combine_partials(partials.join(F.broadcast(touched_days), "start_date", "left_semi"))
+        # The list of days is bounded by the calendar.
+        changed = F.broadcast(self.changed_days(batch, batch_id))
+        base = combine_partials(self.durations.read_partials().join(changed, "start_date", "left_semi"))
         days = self._rider_days()
         riders = base.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         days = days.join(riders, "user_id", "left_semi")
@@ -88,7 +94,7 @@ class StreamingRetention:
 def streaming_retention_flags(spark: SparkSession, tables_dir: str, as_of=None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep retention flags current as trips stream in (as of the last loaded day)."""
-    as_of = as_date(as_of) if as_of else loaded_day_range(trips_of(spark, tables_dir))[1]
+    as_of = as_date(as_of or LAST_LOADED_DAY)
     work = new_work_dir(spark, "stream-retention")
     job = StreamingRetention(spark, f"{work}/retention", read_registry_table(spark, tables_dir), as_of)
     job.run(stream_table(spark, tables_dir, "trips", max_files_per_trigger), f"{work}/checkpoint")
