@@ -51,6 +51,7 @@ CASES = [
     (ingest.late_filed_trips, ingest.LATE_FILED_TRIPS_SQL),
     (retention.retention_restated, retention.RESTATED_FLAGS_SQL),
     (reports.registry_growth_by_run, reports.REGISTRY_GROWTH_SQL),
+    (retention.retention_chain_as_json, retention.RETENTION_STAGES_SQL),
     (riders.daily_active_riders, riders.DAILY_ACTIVE_RIDERS_SQL),
     (riders.weekly_retention_matrix, riders.WEEKLY_RETENTION_SQL),
     (riders.station_retention, riders.STATION_RETENTION_SQL),

@@ -126,6 +126,18 @@ def test_daily_schedule_leaves_the_expected_latest_stages(scheduled):
     assert rows(latest_stages(scheduled.retention.read_all()), RET_COLS) == EXPECTED_RETENTION
 
 
+def test_raw_day_files_lead_to_the_same_json_stages(spark, scheduled, tmp_path):
+    write_day_files(tmp_path / "raw", TRIPS)
+    deployment = Schedule(spark, f"{tmp_path}/deploy", file_format="json")
+    for day in all_days():
+        deployment.run_from_files(day, str(tmp_path / "raw"))
+    assert rows(latest_stages(deployment.retention.read_all()), RET_COLS) == EXPECTED_RETENTION
+    assert rows(deployment.registry.read(), ["user_id", "first_timestamp"]) == EXPECTED_REGISTRY
+    assert rows(deployment.retention.read_all(), ["stage"] + RET_COLS) == rows(scheduled.retention.read_all(), ["stage"] + RET_COLS)
+    seeds = tmp_path / "deploy" / "retention" / "start_date=2024-01-01"
+    assert all("zip_code" in json.loads(line) for file in seeds.glob("*.json") for line in file.read_text().splitlines())
+
+
 def test_rerunning_a_completed_schedule_changes_nothing(scheduled, fixture_trips):
     before = rows(scheduled.retention.read_all(), ["stage"] + RET_COLS)
     assert scheduled.run_range(FIRST, LAST, fixture_trips) == []

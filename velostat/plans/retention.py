@@ -44,12 +44,13 @@ from velostat.schemas import (
     PREVIOUS_STAGE,
     RETENTION,
     RETENTION_LAGS,
+    SEED_STAGE,
     TRIP_COLUMNS,
     column_names,
     flag_column,
 )
 from velostat.session import new_work_dir
-from velostat.sources.stores import DayStore, RetentionStore
+from velostat.sources.stores import DayStore, JsonRetentionStore, RegistryStore, RetentionStore
 from velostat.sources.tables import read_table
 
 log = logging.getLogger("velostat")
@@ -222,6 +223,23 @@ def retention_chain_run(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return store_retention_days(DayStore(spark, f"{new_work_dir(spark, 'retention')}/retention_chain", RETENTION), rows, trips)
 
 
+def stages_of_chain(rows: DataFrame, as_of: dt.date, lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
+    """The stages that lead to finished retention rows: one for the seed and for every lag due by ``as_of``."""
+    stage = F.explode(F.array(*[F.lit(n) for n in (SEED_STAGE, *lags)]))
+    flags = {flag_column(n): F.when(F.col("stage") >= n, F.col(flag_column(n))).otherwise(PENDING) for n in lags}
+    return rows.withColumn("stage", stage).where(F.date_add("start_date", F.col("stage")) <= F.lit(as_of)).withColumns(flags)
+
+
+def retention_chain_as_json(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Store all stages of the recomputed retention, and the registry they use, as JSON Lines; return the stages as stored."""
+    trips, day, work = trips_of(spark, tables_dir), _as_of(as_of), new_work_dir(spark, "retention-json")
+    registry = RegistryStore(spark, f"{work}/registry", "json")
+    registry.replace(merge_registry(read_registry_table(spark, tables_dir), trips))
+    store = JsonRetentionStore(spark, f"{work}/retention")
+    store.write_stages(stages_of_chain(retention_chain(trips, registry.read(), day), day), dedupe=False)
+    return store.read_all()
+
+
 def retention_chain_scheduled(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Retention rows as the daily schedule leaves them on the last loaded day."""
     trips = trips_of(spark, tables_dir)
@@ -483,3 +501,12 @@ UNION ALL
 SELECT DISTINCT start_date, stage, user_id, subscriber_type, start_station_id, zip_code, end_station_id,
        avg_duration_sec, day_1_retention, day_3_retention, day_7_retention FROM new_parts
 """
+
+RETENTION_STAGES_SQL = f"""
+SELECT c.start_date, s.stage, user_id, subscriber_type, start_station_id, zip_code, end_station_id, avg_duration_sec,
+       CASE WHEN s.stage >= 1 THEN day_1_retention ELSE -1 END AS day_1_retention,
+       CASE WHEN s.stage >= 3 THEN day_3_retention ELSE -1 END AS day_3_retention,
+       CASE WHEN s.stage >= 7 THEN day_7_retention ELSE -1 END AS day_7_retention
+FROM ({RECOMPUTED_RETENTION_SQL}) c, (SELECT unnest([0, 1, 3, 7]) AS stage) s
+WHERE c.start_date + s.stage <= DATE '2026-05-31'
+"""

@@ -18,13 +18,15 @@ from pyspark.sql import types as T
 from velostat.operators.retention import first_seen_by_filing_day, retention_hits, returning_users, rider_days
 from velostat.plans.common import FIRST_LOADED_DAY, LAST_LOADED_DAY, as_date, filed_on, trips_of
 from velostat.plans.duration import run_duration_day
+from velostat.plans.ingest import ingest_lines
 from velostat.plans.registry import merge_registry, read_registry_table, update_registry
 from velostat.plans.retention import RETENTION_COLUMNS, run_retention
-from velostat.schemas import DURATION_KEYS, RETENTION_LAGS, RETENTION_STATE, column_names, flag_column
+from velostat.schemas import DURATION_KEYS, QUARANTINE, RETENTION_LAGS, RETENTION_STATE, TRIP_RECORD, column_names, flag_column
 from velostat.session import new_work_dir
 from velostat.sources import storage
-from velostat.sources.stores import DayStore, RegistryStore, RetentionStore, duration_store
+from velostat.sources.stores import DayStore, JsonRetentionStore, RegistryStore, RetentionStore, duration_store, trip_store
 from velostat.sources.tables import read_table
+from velostat.sources.trip_lines import read_trip_line_files
 
 log = logging.getLogger("velostat")
 
@@ -81,15 +83,21 @@ def run_daily(run_date, trips: DataFrame, registry: RegistryStore, durations: Da
 
 
 class Schedule:
-    """Stores of one deployment, grouped by ``keys``, and the log of completed run dates."""
+    """Stores of one deployment, grouped by ``keys``, and the log of completed run dates.
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS):
+    With ``file_format`` "json" registry, durations and retention are JSON Lines.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS, file_format: str = "parquet"):
         self.spark = spark
         self.keys = keys
         self.root = root.rstrip("/")
-        self.registry = RegistryStore(spark, f"{self.root}/registry")
-        self.durations = duration_store(spark, f"{self.root}/duration", keys)
-        self.retention = RetentionStore(spark, f"{self.root}/retention", keys)
+        self.registry = RegistryStore(spark, f"{self.root}/registry", file_format)
+        self.durations = duration_store(spark, f"{self.root}/duration", keys, file_format)
+        retention = JsonRetentionStore if file_format == "json" else RetentionStore
+        self.retention = retention(spark, f"{self.root}/retention", keys)
+        self.trips = trip_store(spark, f"{self.root}/trips", TRIP_RECORD)
+        self.quarantine = DayStore(spark, f"{self.root}/quarantine", QUARANTINE, dedupe=False)
         self.runs = f"{self.root}/runs"
 
     def _marker(self, day: dt.date) -> str:
@@ -106,6 +114,14 @@ class Schedule:
         storage.mark(self.spark, f"{self._marker(day)}/_DONE")
         return frame
 
+    def run_from_files(self, run_date, raw_root: str, lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
+        """Run one date from its own day folder of raw JSON Lines files; no folder counts as a day without trips."""
+        day = validate_run(run_date, lags)
+        self.trips.clear_days([day])
+        self.quarantine.clear_days([day])
+        ingest_lines(read_trip_line_files(self.spark, raw_root, [day]), self.trips, self.quarantine)
+        return self.run(day, self.trips.read_days([day]), lags)
+
     def run_range(self, first, last, trips: DataFrame) -> list[dt.date]:
         """Run every date in order, resuming at the first date not completed."""
         first, last = as_date(first), as_date(last)

@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 log = logging.getLogger("velostat")
 
+# Options of JSON Lines tables: timestamps keep their microseconds, and a column
+# that is null in a whole file is still there.  Parquet ignores them.
+FORMAT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,12 +60,18 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType,
                           what: str = "input") -> DataFrame:
-    """Read Parquet with a declared schema; an absent path reads as zero rows.
+    """Read Parquet with a declared schema; an absent path reads as zero rows."""
+    return read_or_empty(spark, path, schema, what)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, what: str = "input", file_format: str = "parquet",
+                  **options: str) -> DataFrame:
+    """Read files with a declared schema; an absent path reads as zero rows.
 
     Any other failure (permissions, corrupt footers, ...) is raised.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**FORMAT_OPTIONS, **options).format(file_format).load(path)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
@@ -74,14 +84,14 @@ def partition_path(root: str, spec: dict) -> str:
     return f"{root.rstrip('/')}/{parts}"
 
 
-def overwrite_partition(df: DataFrame, root: str, spec: dict) -> str:
+def overwrite_partition(df: DataFrame, root: str, spec: dict, file_format: str = "parquet") -> str:
     """Replace one partition folder as a whole; an empty frame clears it."""
     path = partition_path(root, spec)
-    df.drop(*spec.keys()).write.mode("overwrite").parquet(path)
+    df.drop(*spec.keys()).write.mode("overwrite").options(**FORMAT_OPTIONS).format(file_format).save(path)
     return path
 
 
-def overwrite_partitions(df: DataFrame, root: str, partition_columns: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, root: str, partition_columns: list[str], file_format: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 
     Rows are rebalanced on the partition columns first, so each partition is
@@ -93,5 +103,6 @@ def overwrite_partitions(df: DataFrame, root: str, partition_columns: list[str])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
-        .parquet(root)
+        .options(**FORMAT_OPTIONS).format(file_format)
+        .save(root)
     )

@@ -7,11 +7,15 @@
 * :class:`DayStore` is a table partitioned by ``start_date`` (trips, durations).
 * :class:`RetentionStore` holds the retention seed (stage 0) and the stages 1, 3
   and 7 in ``stage=S/start_date=D`` partitions; a run replaces exactly one.
+* :class:`JsonRetentionStore` keeps the stages in folders of their own.
+
+Tables are Parquet, or JSON Lines where ``file_format`` is "json".
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 from collections.abc import Iterable, Sequence
 
@@ -23,6 +27,8 @@ from velostat.schemas import (
     DURATION_KEYS,
     REGISTRY,
     REGISTRY_COLUMNS,
+    RETENTION_LAGS,
+    SEED_STAGE,
     TRIPS,
     column_names,
     duration_schema,
@@ -39,9 +45,10 @@ COMMIT_MARKER = "_COMMITTED"
 class RegistryStore:
     """Versioned rider registry: ``<root>/version=N/`` snapshots."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.file_format = file_format
         self._written: list[int] = []
 
     def _snapshot(self, version: int) -> str:
@@ -76,7 +83,8 @@ class RegistryStore:
         return next((v for v in self.committed_versions() if storage.exists(self.spark, f"{self._snapshot(v)}/{label}")), None)
 
     def read_version(self, version: int) -> DataFrame:
-        return self.spark.read.schema(REGISTRY).parquet(self._snapshot(version))
+        return (self.spark.read.schema(REGISTRY).options(**storage.FORMAT_OPTIONS).format(self.file_format)
+                .load(self._snapshot(version)))
 
     def expire(self, keep: int = 1) -> None:
         """Delete superseded snapshots written through this object, but for the last ``keep`` committed ones.
@@ -95,9 +103,8 @@ class RegistryStore:
         """
         existing = self._all_versions()
         version = (existing[-1] + 1) if existing else 1
-        registry.select(*REGISTRY_COLUMNS).distinct().write.mode("errorifexists").parquet(
-            self._snapshot(version)
-        )
+        (registry.select(*REGISTRY_COLUMNS).distinct().write.mode("errorifexists").options(**storage.FORMAT_OPTIONS)
+         .format(self.file_format).save(self._snapshot(version)))
         self._written.append(version)
         if run_date is not None:
             storage.mark(self.spark, f"{self._snapshot(version)}/_RUN_DATE={run_date.isoformat()}")
@@ -106,13 +113,14 @@ class RegistryStore:
 
 
 class DayStore:
-    """A Parquet table partitioned by ``start_date``."""
+    """A table partitioned by ``start_date``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema=None, dedupe: bool = True):
+    def __init__(self, spark: SparkSession, root: str, schema=None, dedupe: bool = True, file_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.dedupe = dedupe
+        self.file_format = file_format
 
     def _prepared(self, df: DataFrame) -> DataFrame:
         return df.distinct() if self.dedupe else df
@@ -121,7 +129,7 @@ class DayStore:
         return storage.partition_path(self.root, {"start_date": day.isoformat()})
 
     def read(self) -> DataFrame:
-        df = storage.read_parquet_or_empty(self.spark, self.root, self.schema, "table")
+        df = storage.read_or_empty(self.spark, self.root, self.schema, "table", self.file_format)
         return df.select(*column_names(self.schema))
 
     def read_days(self, days: Iterable[dt.date]) -> DataFrame:
@@ -134,13 +142,14 @@ class DayStore:
                 log.warning("no partition for %s under %s; reading it as empty", day, self.root)
         if not present:
             return storage.empty_frame(self.spark, self.schema)
-        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*present)
+        df = (self.spark.read.schema(self.schema).options(**storage.FORMAT_OPTIONS, basePath=self.root)
+              .format(self.file_format).load(present))
         return df.select(*column_names(self.schema))
 
     def write_day(self, df: DataFrame, day: dt.date) -> None:
         """Replace one day as a whole; no rows clears the day."""
         rows = df.where(F.col("start_date") == F.lit(day)) if "start_date" in df.columns else df
-        storage.overwrite_partition(self._prepared(rows), self.root, {"start_date": day.isoformat()})
+        storage.overwrite_partition(self._prepared(rows), self.root, {"start_date": day.isoformat()}, self.file_format)
 
     def days(self) -> list[dt.date]:
         """The days that have a partition."""
@@ -154,7 +163,7 @@ class DayStore:
 
     def write_days(self, df: DataFrame) -> None:
         """Replace every day present in ``df``; other days stay untouched."""
-        storage.overwrite_partitions(self._prepared(df), self.root, ["start_date"])
+        storage.overwrite_partitions(self._prepared(df), self.root, ["start_date"], self.file_format)
 
 
 def trip_store(spark: SparkSession, root: str, schema=TRIPS) -> DayStore:
@@ -162,8 +171,9 @@ def trip_store(spark: SparkSession, root: str, schema=TRIPS) -> DayStore:
     return DayStore(spark, root, schema, dedupe=False)
 
 
-def duration_store(spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS) -> DayStore:
-    return DayStore(spark, root, duration_schema(keys))
+def duration_store(spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS,
+                   file_format: str = "parquet") -> DayStore:
+    return DayStore(spark, root, duration_schema(keys), file_format=file_format)
 
 
 class RetentionStore:
@@ -208,3 +218,33 @@ class RetentionStore:
     def import_state(self, state: DataFrame) -> None:
         """Load stored stages given as one table with a ``stage`` column, rows as stored."""
         self.write_stages(state, dedupe=False)
+
+
+class JsonRetentionStore(RetentionStore):
+    """Retention as JSON Lines: the seed in ``<root>/start_date=D/``, stage S in ``<root>/S/start_date=D/``."""
+
+    def _stage_root(self, stage: int) -> str:
+        return f"{self.root}/{stage}" if stage else self.root
+
+    def stage_path(self, stage: int, day: dt.date) -> str:
+        return storage.partition_path(self._stage_root(stage), {"start_date": day.isoformat()})
+
+    def read_all(self) -> DataFrame:
+        stages = [storage.read_or_empty(self.spark, f"{root}/start_date=*", self.schema, f"retention stage {stage}", "json", basePath=root)
+                  .withColumn("stage", F.lit(stage)) for stage in (SEED_STAGE, *RETENTION_LAGS) for root in [self._stage_root(stage)]]
+        return functools.reduce(DataFrame.unionByName, stages).select(*column_names(self.state))
+
+    def read_stage(self, stage: int, day: dt.date) -> DataFrame:
+        rows = storage.read_or_empty(self.spark, self.stage_path(stage, day), self.schema, f"retention stage {stage}", "json",
+                                     basePath=self._stage_root(stage))
+        return rows.select(*column_names(self.schema)).distinct()
+
+    def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> None:
+        storage.overwrite_partition(rows.select(*column_names(self.schema)), self._stage_root(stage),
+                                    {"start_date": day.isoformat()}, "json")
+
+    def write_stages(self, rows: DataFrame, dedupe: bool = True) -> None:
+        rows = rows.distinct() if dedupe else rows
+        for stage in (SEED_STAGE, *RETENTION_LAGS):
+            storage.overwrite_partitions(rows.where(F.col("stage") == stage).select(*column_names(self.schema)),
+                                         self._stage_root(stage), ["start_date"], "json")
