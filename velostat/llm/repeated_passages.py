@@ -4,7 +4,9 @@ Suffixes are kept only where a run of ANCHOR_WORDS words has the least hash of
 its neighbourhood, so that equal passages of ``min_words`` words keep a suffix at
 the same place.  The suffixes of all documents are sorted across the cluster.
 Neighbours in that order share the longest starts; each match is extended to
-both sides, and matches of enough words are merged into spans.
+both sides, and matches of enough words are merged into spans.  Suffixes with
+the same anchor are also compared with those that have the most words before it
+in common, for passages that mostly lie there.
 """
 
 from __future__ import annotations
@@ -91,10 +93,15 @@ def _neighbour_matches(suffixes: DataFrame, min_words: int, anchor_words: int) -
         doc, place, anchor = (rows.column(i).to_numpy() for i in range(3))
         after, before = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint8).reshape(len(doc), -1) for i in (3, 4))
         same = np.flatnonzero((anchor[1:] == anchor[:-1]) & (doc[1:] != doc[:-1]))
-        right, left = (_common(x[same], x[same + 1]) for x in (after, before))
+        group = np.unique(np.concatenate([same, same + 1]))
+        by_before = group[np.lexsort((before[group].view(f"S{before.shape[1]}").ravel(), anchor[group]))]
+        one, two = np.concatenate([same, by_before[:-1]]), np.concatenate([same + 1, by_before[1:]])
+        apart = (anchor[one] == anchor[two]) & (doc[one] != doc[two])
+        one, two = one[apart], two[apart]
+        right, left = (_common(x[one], x[two]) for x in (after, before))
         enough = anchor_words + left + right >= min_words
-        same, left, right = same[enough], left[enough], right[enough]
-        one, two = np.concatenate([same, same + 1]), np.concatenate([same + 1, same])
+        one, two, left, right = one[enough], two[enough], left[enough], right[enough]
+        one, two = np.concatenate([one, two]), np.concatenate([two, one])
         start, stop = place[one] - np.tile(left, 2), place[one] + anchor_words + np.tile(right, 2)
         return pa.RecordBatch.from_arrays(
             [pa.array(doc[one]), pa.array(start, pa.int32()), pa.array(stop, pa.int32()), pa.array(doc[two]),
