@@ -9,19 +9,18 @@ read in parallel.
 from __future__ import annotations
 
 import functools
-import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from velostat.llm.byte_bpe import SPLIT_PATTERN, broadcast_file
-from velostat.llm.token_counts import byte_symbols
+from velostat.llm.byte_bpe import broadcast_file
 from velostat.llm.workers import sliced
 from velostat.session import new_work_dir
 from velostat.sources.tables import table_path
@@ -31,23 +30,36 @@ ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc
 FILE_SCHEMA = "doc_id long, ids array<int>, file_no int"
 
 
-@functools.lru_cache(maxsize=2)
-def byte_level_encoder(tokenizer: bytes) -> tiktoken.Encoding:
-    """An encoder for a byte-level BPE tokenizer file whose ids follow the order of its merges.
+# White space with the word after it.  Byte-level tokenizers never join white space to what stands before it.
+# Python alone counts the separators 1C-1F as white space.
+PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Encoded pieces are dropped beyond this number, and long ones not kept, to bound a worker's memory.
+MAX_PIECES, MAX_PIECE_CHARS = 500_000, 64
 
-    It gives the ids that the file's own library gives, with special strings
-    in a text taken as special tokens, in a fraction of the time.
-    """
-    rules = json.loads(tokenizer)
-    special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-    vocabulary = rules["model"]["vocab"]
-    merged = [vocabulary["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")]
-              for pair in rules["model"]["merges"]]
-    if merged != sorted(merged):
-        raise ValueError("the tokenizer's ids don't follow the order of its merges")
-    byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+class PieceIds(dict):
+    """The ids of pieces of text as little-endian 32-bit integers, encoded when first asked for."""
+
+    def __init__(self, tokenizer: bytes) -> None:
+        super().__init__()
+        self.tokenizer = Tokenizer.from_buffer(tokenizer)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<i4").tobytes()
+        if len(self) >= MAX_PIECES:
+            self.clear()
+        if len(piece) <= MAX_PIECE_CHARS:
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text; special strings in it are special tokens."""
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+
+
+@functools.lru_cache(maxsize=2)
+def piece_ids(tokenizer: bytes) -> PieceIds:
+    return PieceIds(tokenizer)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None, id_col: str = "doc_id",
@@ -62,10 +74,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         docs.sparkSession, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer.value)
+        pieces, end = piece_ids(tokenizer.value), np.array([end_id], "<i4").tobytes()
         for batch in sliced(batches):
-            ids = [np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], np.int32)
-                   for text in batch.column(1)]
+            ids = [np.frombuffer(pieces.encode(text.as_py() or "") + end, "<i4") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
