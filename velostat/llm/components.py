@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostat.llm.staging import staged
 from velostat.session import checkpoint_root
 
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """For each u the smallest of itself and its neighbours v, as low.
+
+    Written as a table, so that a join with it is a broadcast while it is small
+    and one whose hot keys adaptive execution can split when it isn't.
+    """
+    return staged(links.groupBy("u").agg(F.least("u", F.min("v")).alias("low")), "least-neighbours")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows of node and component, its smallest reachable node, for every node that has a link.
 
@@ -22,10 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v").distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("low"))
-        smaller = larger.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
+        larger = staged(both.join(_least_neighbours(both), "u").where("v > u")
+                        .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct(), "larger-neighbours")
+        smaller = larger.join(_least_neighbours(larger), "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
         links = smaller.where("u <> v").distinct().checkpoint()
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:

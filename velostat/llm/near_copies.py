@@ -126,8 +126,8 @@ def _similar_in_block(block: pa.Table, percent: int) -> pa.RecordBatch:
 def _links(docs: DataFrame, signed: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Links a, b that connect all documents with similar shingle sets."""
     linkable = signed.where("doc_id IS NOT NULL AND set_digest IS NOT NULL")
-    # Equal sets have equal keys and sizes.
-    distinct = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
+    # Equal sets have equal keys and sizes.  Joins with a written table can be split where one set is very frequent.
+    distinct = staged(linkable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     indexed = (linkable.join(distinct, ["set_digest", "doc_id"], "left_semi")
                .select("doc_id", "n_shingles", F.explode("keys").alias("key")).dropDuplicates(["doc_id", "key"]))
     sizes = indexed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
