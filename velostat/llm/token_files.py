@@ -12,6 +12,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,36 +31,44 @@ ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc
 FILE_SCHEMA = "doc_id long, ids array<int>, file_no int"
 
 
-# White space with the word after it.  Byte-level tokenizers never join white space to what stands before it.
-# Python alone counts the separators 1C-1F as white space.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# Encoded pieces are dropped beyond this number, and long ones not kept, to bound a worker's memory.
-MAX_PIECES, MAX_PIECE_CHARS = 500_000, 64
+# Texts are cut where byte-level tokenizers always end a match: before white space that follows anything else,
+# and between an ASCII letter and an ASCII character that is none.  Python alone takes 1C-1F for white space.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+PIECE = re.compile(rf"{_SPACE}*+[!-@\[-`{{-~]*+[A-Za-z]++(?![^\x00-\x7f])|{_SPACE}*{_OTHER}+|{_SPACE}+")
+# Encoded pieces are dropped when they have more characters than this together, to bound a worker's memory.
+MAX_KNOWN_CHARS = 5_000_000
 
 
-class PieceIds(dict):
-    """The ids of pieces of text as little-endian 32-bit integers, encoded when first asked for."""
+class PieceEncoder:
+    """Encodes texts with a byte-level tokenizer file, each distinct piece of text once."""
 
     def __init__(self, tokenizer: bytes) -> None:
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known, self.known_chars = {}, 0
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<i4").tobytes()
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        if len(piece) <= MAX_PIECE_CHARS:
-            self[piece] = ids
-        return ids
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", one.ids).tobytes() for one in found]
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text; special strings in it are special tokens."""
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+        """The ids of a whole text as 32-bit integers; special strings in it are special tokens."""
+        if any(special in text for special in self.special):
+            return self._encoded([text])[0]
+        if self.known_chars > MAX_KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
+        pieces = PIECE.findall(text)
+        new = list(set(pieces).difference(self.known))
+        if new:
+            self.known.update(zip(new, self._encoded(new)))
+            self.known_chars += sum(map(len, new))
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=2)
-def piece_ids(tokenizer: bytes) -> PieceIds:
-    return PieceIds(tokenizer)
+def encoder_of(tokenizer: bytes) -> PieceEncoder:
+    return PieceEncoder(tokenizer)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None, id_col: str = "doc_id",
@@ -74,9 +83,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         docs.sparkSession, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, end = piece_ids(tokenizer.value), np.array([end_id], "<i4").tobytes()
+        encoder, end = encoder_of(tokenizer.value), array("i", [end_id]).tobytes()
         for batch in sliced(batches):
-            ids = [np.frombuffer(pieces.encode(text.as_py() or "") + end, "<i4") for text in batch.column(1)]
+            ids = [np.frombuffer(encoder.encode(text.as_py() or "") + end, np.int32) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
