@@ -226,6 +226,18 @@ def test_near_vectors_match_all_pairs(spark):
     assert np.mean([found[i][1] == group[i] for i in range(len(x))]) > 0.95
 
 
+def test_near_vectors_of_a_group_with_a_third_of_the_rows(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(6000, 64))
+    x[:2000] = x[0] + draw.normal(size=(2000, 64)) * 0.12
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum() - len(x)
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = near_vectors.group_near_vectors(vectors).toPandas()
+    assert 0.9 * links <= found["n_links"].sum() <= links
+    assert found["component_id"].nunique() == 4001
+
+
 def test_empty_tables_give_empty_results(spark, odd_documents, tmp_path):
     docs = odd_documents.limit(0)
     token_files.write_token_files(docs, f"{tmp_path}/none")

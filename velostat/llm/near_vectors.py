@@ -4,6 +4,8 @@ Every vector is described by the reference vectors (pivots) that are nearest to
 it.  Vectors as close as near-duplicates share most of them, so the inverted
 lists are kept for every SHARED of a vector's NEAREST pivots, and vectors that
 meet in a list share at least that many.  Their cosine is then computed.
+Pivots lie apart from each other: a large group of near-duplicates would otherwise
+hold many of them, and its members' nearest pivots would differ by chance.
 
 A list is compared in blocks, each pair in the one list named after the first
 pivots it shares.  A block returns the number of links of each vector and one
@@ -30,6 +32,8 @@ from velostat.sources.tables import table_path
 
 NEAREST, SHARED = 6, 3
 LEAST_PIVOTS = 64
+# Candidates looked at for each pivot, and the cosine above which one is too near to a chosen pivot.
+CANDIDATES, TOO_NEAR = 4, 0.8
 BLOCK = 1024
 
 
@@ -38,6 +42,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def pivots_apart(candidates: np.ndarray, n_pivots: int) -> np.ndarray:
+    """The first ``n_pivots`` directions of which none is very near to an earlier one."""
+    directions = candidates / np.linalg.norm(candidates, axis=1, keepdims=True)
+    pivots, n = np.empty((min(n_pivots, len(directions)), directions.shape[1])), 0
+    for direction in directions:
+        if n < len(pivots) and not (pivots[:n] @ direction > TOO_NEAR).any():
+            pivots[n] = direction
+            n += 1
+    return pivots[:n]
+
+
 def _listed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Rows of vec_id, pivots (the nearest, in the order of their numbers) and direction."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)  # about the root of the number of vectors
@@ -60,12 +75,14 @@ def _block_links(block: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray,
     ids, part, copies = (block.column(c).to_numpy() for c in ("vec_id", "part", "copies"))
     near, x, cell = (_matrix(block.column(c).combine_chunks()) for c in ("pivots", "embedding", "cell"))
     norms, cell = np.linalg.norm(x, axis=1), cell[0]
-    linked = x @ x.T / np.outer(norms, norms) >= least
     # A pair that shares an earlier pivot besides the list's own is counted in another list.
     earlier = np.where((near < cell[-1]) & ~np.isin(near, cell), near, -1)
     marks = np.zeros((len(ids), cell[-1] + 2), np.float32)
     np.put_along_axis(marks, earlier, 1, axis=1)
     marks[:, -1] = 0
+    if marks.all(axis=0).any():  # as in most lists of a large group
+        return ids[:0], copies[:0], ids[:0]
+    linked = x @ x.T / np.outer(norms, norms) >= least
     linked = to_compare(linked & (marks @ marks.T == 0), part)
     rows = np.flatnonzero(linked.any(axis=1))
     linked = linked[np.ix_(rows, rows)]
@@ -96,9 +113,8 @@ def group_near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "v
                       "distinct-vectors")
 
     n_pivots = max(LEAST_PIVOTS, math.isqrt(distinct.count()))
-    pivots = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(n_pivots).collect()
-    pivots = np.array([r["embedding"] for r in pivots], np.float64).reshape(len(pivots), width or 0)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    drawn = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(CANDIDATES * n_pivots).collect()
+    pivots = pivots_apart(np.array([r["embedding"] for r in drawn], np.float64).reshape(len(drawn), width or 0), n_pivots)
     # With very few vectors, lists are named after fewer pivots.
     n_near = max(1, min(NEAREST, len(pivots)))
     names = combinations(range(n_near), min(SHARED, n_near))
