@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from velostat.llm import (byte_bpe, exact_copies, language_id, near_copies, near_vectors, repeated_passages, site_quality,
                           source_mix, token_counts, token_files)
+from velostat.llm.workers import small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -92,6 +93,16 @@ def test_repeated_passages_are_found_and_nothing_else(spark):
         assert r.n_words == 60 and r.other_doc_id != r.doc_id and r.other_doc_id < 6
 
 
+def test_passages_that_mostly_lie_before_a_frequent_line(spark):
+    line = prose(60, 40)
+    texts = [f"{prose(1000 + i, 20)} {prose(3000 + i // 2 if i < 200 else 5000 + i, 15)} {line} {prose(7000 + i, 20)}" for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    with small_batches(spark, 50):
+        rows = repeated_passages.repeated_passages(docs).collect()
+    assert {r.doc_id for r in rows} == set(range(200))
+    assert all(r.other_doc_id == r.doc_id ^ 1 and r.n_words in (55, 56) for r in rows)
+
+
 def test_source_mix_meets_its_targets(spark, odd_documents):
     docs = spark.createDataFrame([(i, prose(i, 1 + i * 7 % 90), f"s{i % 5}") for i in range(800)],
                                  "doc_id long, text string, source string")

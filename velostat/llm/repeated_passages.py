@@ -2,11 +2,11 @@
 
 Suffixes are kept only where a run of ANCHOR_WORDS words has the least hash of
 its neighbourhood, so that equal passages of ``min_words`` words keep a suffix at
-the same place.  The suffixes of all documents are sorted across the cluster.
-Neighbours in that order share the longest starts; each match is extended to
-both sides, and matches of enough words are merged into spans.  Suffixes with
-the same anchor are also compared with those that have the most words before it
-in common, for passages that mostly lie there.
+the same place.  The suffixes of all documents are sorted across the cluster, and
+each is compared with the nearest ones of other documents.  These share the
+longest starts; each match is extended to both sides, and matches of enough words
+are merged into spans.  Suffixes whose anchor another document has too are sorted
+a second time by the words before it, for passages that mostly lie there.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ MIN_WORDS = 50
 ANCHOR_WORDS = 20
 AS_WRITTEN = np.arange(256, dtype=np.uint8)
 SUFFIX = "doc_id long, place int, anchor long, after binary, before binary"
+SUFFIX_COLUMNS = ("doc_id", "place", "anchor", "after", "before")
 MATCH = "doc_id long, start int, stop int, other_doc_id long"
 
 
@@ -85,49 +86,77 @@ def _common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _neighbour_matches(suffixes: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Matches between neighbours in each partition's order, and the partition's first and last suffix.
+    """Matches between each suffix and the nearest ones of other documents in its partition's order.
 
-    The latter have a null ``start`` and the suffix's own columns.
+    Rows with a null ``start`` are suffixes: those next to another document's with
+    the same anchor, and, as ``edge``, those whose neighbours can lie in another partition.
     """
-    def compared(rows: pa.Table) -> pa.RecordBatch:
+    def compared(rows: pa.Table, starts: np.ndarray, first: int, stop: int) -> Iterator[pa.RecordBatch]:
+        """What the rows from ``first`` to ``stop`` give; ``starts`` has where runs of one document and anchor begin."""
         doc, place, anchor = (rows.column(i).to_numpy() for i in range(3))
+        at = np.arange(first, stop)
+        run = np.searchsorted(starts, at, side="right")
+        one, two = np.tile(at, 2), np.concatenate([starts[run - 1] - 1, np.append(starts, len(doc))[run]])
+        there = (two >= 0) & (two < len(doc))
+        one, two = one[there], two[there]
+        same = anchor[one] == anchor[two]
+        one, two = one[same], two[same]
+        yield from passed_on(rows.take(pa.array(np.unique(one))), False)
+        one, two = np.divmod(np.unique(np.minimum(one, two) * len(doc) + np.maximum(one, two)), len(doc))
         after, before = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint8).reshape(len(doc), -1) for i in (3, 4))
-        same = np.flatnonzero((anchor[1:] == anchor[:-1]) & (doc[1:] != doc[:-1]))
-        group = np.unique(np.concatenate([same, same + 1]))
-        by_before = group[np.lexsort((before[group].view(f"S{before.shape[1]}").ravel(), anchor[group]))]
-        one, two = np.concatenate([same, by_before[:-1]]), np.concatenate([same + 1, by_before[1:]])
-        apart = (anchor[one] == anchor[two]) & (doc[one] != doc[two])
-        one, two = one[apart], two[apart]
         right, left = (_common(x[one], x[two]) for x in (after, before))
         enough = anchor_words + left + right >= min_words
         one, two, left, right = one[enough], two[enough], left[enough], right[enough]
         one, two = np.concatenate([one, two]), np.concatenate([two, one])
         start, stop = place[one] - np.tile(left, 2), place[one] + anchor_words + np.tile(right, 2)
-        return pa.RecordBatch.from_arrays(
+        yield pa.RecordBatch.from_arrays(
             [pa.array(doc[one]), pa.array(start, pa.int32()), pa.array(stop, pa.int32()), pa.array(doc[two]),
-             *(pa.nulls(len(one), t) for t in (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], names)
+             *(pa.nulls(len(one), t) for t in (pa.int32(), pa.int64(), pa.binary(), pa.binary())),
+             pa.array(np.zeros(len(one), bool))], names)
 
-    def border(row: pa.Table) -> pa.RecordBatch:
-        none = pa.nulls(1, pa.int32())
-        doc, *suffix = (c.combine_chunks() for c in row.columns)
-        return pa.RecordBatch.from_arrays([doc, none, none, pa.nulls(1, pa.int64()), *suffix], names)
+    def passed_on(rows: pa.Table, edge: bool) -> Iterator[pa.RecordBatch]:
+        none, n = pa.nulls(rows.num_rows, pa.int32()), rows.num_rows
+        doc, *suffix = rows.columns
+        columns = [doc, none, none, pa.nulls(n, pa.int64()), *suffix, pa.array(np.full(n, edge))]
+        yield from pa.Table.from_arrays(columns, names).combine_chunks().to_batches()
+
+    def run_starts(rows: pa.Table) -> np.ndarray:
+        doc, anchor = rows.column(0).to_numpy(), rows.column(2).to_numpy()
+        return np.concatenate([[0], np.flatnonzero((doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1])) + 1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        # The last run, whose next neighbour is still to come, after the one row before it, which is done.
+        held, done, begun = None, 0, False
         for batch in batches:
-            if batch.num_rows:
-                rows = pa.Table.from_batches([batch])
-                if last is None:
-                    yield border(rows.slice(0, 1))
-                else:
-                    rows = pa.concat_tables([last, rows])
-                yield compared(rows)
-                last = rows.slice(rows.num_rows - 1)
-        if last is not None:
-            yield border(last)
-
-    names = ["doc_id", "start", "stop", "other_doc_id", "place", "anchor", "after", "before"]
-    return suffixes.mapInArrow(run, f"{MATCH}, {SUFFIX.split(', ', 1)[1]}")
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            starts = run_starts(rows)
+            if not begun and len(starts) > 1:
+                yield from passed_on(rows.slice(0, starts[1] + 1), True)
+                begun = True
+            if starts[-1] > done:
+                yield from compared(rows, starts, done, starts[-1])
+            done = min(1, int(starts[-1]))
+            held = rows.slice(starts[-1] - done)
+        if held is not None:
+            yield from compared(held, run_starts(held), done, held.num_rows)
+            yield from passed_on(held, True)
+
+    names = ["doc_id", "start", "stop", "other_doc_id", "place", "anchor", "after", "before", "edge"]
+    return suffixes.mapInArrow(run, f"{MATCH}, {SUFFIX.split(', ', 1)[1]}, edge boolean")
+
+
+def _sorted_matches(suffixes: DataFrame, order: tuple[str, ...], min_words: int, anchor_words: int) -> tuple[DataFrame, DataFrame]:
+    """Matches between neighbours in an order of all suffixes, and the suffixes whose anchor another document may have."""
+    found = staged(_neighbour_matches(suffixes.repartitionByRange(*order).sortWithinPartitions(*order),
+                                      min_words, anchor_words), "suffix-matches")
+    # Neighbours that lie in two partitions: a few suffixes a partition.
+    edges = found.where("edge").select(*SUFFIX_COLUMNS)
+    across = _neighbour_matches(edges.coalesce(1).sortWithinPartitions(*order), min_words, anchor_words)
+    matches = found.unionByName(across).where("start IS NOT NULL").select("doc_id", "start", "stop", "other_doc_id")
+    return matches, found.where("start IS NULL").select(*SUFFIX_COLUMNS)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
@@ -143,15 +172,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    order = ("anchor", "after", "before", "doc_id")
     suffixes = staged(_suffixes(rows, min_words, anchor_words), "suffixes")
-    found = staged(_neighbour_matches(suffixes.repartitionByRange(*order).sortWithinPartitions(*order),
-                                      min_words, anchor_words), "suffix-matches")
-    # Neighbours that lie in two partitions: two suffixes a partition.
-    borders = found.where("start IS NULL").select("doc_id", "place", "anchor", "after", "before")
-    across = _neighbour_matches(borders.coalesce(1).sortWithinPartitions(*order), min_words, anchor_words)
-    matches = (found.unionByName(across).where("start IS NOT NULL").groupBy("doc_id", "start", "stop")
-               .agg(F.min("other_doc_id").alias("other_doc_id")))
+    by_after, shared = _sorted_matches(suffixes, ("anchor", "after", "before", "doc_id"), min_words, anchor_words)
+    by_before, _ = _sorted_matches(shared, ("anchor", "before", "after", "doc_id"), min_words, anchor_words)
+    matches = by_after.unionByName(by_before).groupBy("doc_id", "start", "stop").agg(F.min("other_doc_id").alias("other_doc_id"))
     in_text = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     spans = (matches.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
