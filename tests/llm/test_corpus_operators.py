@@ -103,6 +103,29 @@ def test_passages_that_mostly_lie_before_a_frequent_line(spark):
     assert all(r.other_doc_id == r.doc_id ^ 1 and r.n_words in (55, 56) for r in rows)
 
 
+def test_passages_around_a_line_that_also_stands_alone(spark):
+    texts = []
+    for i in range(300):
+        line = prose(20_000 + i, 30)
+        passage = f"{prose(21_000 + i, 12)} {line} {prose(22_000 + i, 13)}"
+        texts += [f"{prose(23_000 + i, 40)} {line} {prose(24_000 + i, 60)} {passage} {prose(25_000 + i, 30)}",
+                  f"{prose(26_000 + i, 50)} {passage} {prose(27_000 + i, 30)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in rows} == {(i, i ^ 1) for i in range(600)}
+
+
+def test_a_passage_that_one_document_repeats_is_found_at_each_place(spark):
+    passage = prose(70, 60)
+    texts = [" ".join(f"{prose(30_000 + i, 30)} {passage}" for i in range(40)), f"{prose(71, 50)} {passage}", "na " * 3000, "na " * 2000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    with small_batches(spark, 7):
+        rows = repeated_passages.repeated_passages(docs).collect()
+    # Spans can be a word too long at either end.
+    assert Counter((r.doc_id, round(r.start_word, -1), round(r.n_words, -1)) for r in rows) == Counter(
+        [(0, 30 + 90 * i, 60) for i in range(40)] + [(1, 50, 60), (2, 0, 3000), (3, 0, 2000)])
+
+
 def test_source_mix_meets_its_targets(spark, odd_documents):
     docs = spark.createDataFrame([(i, prose(i, 1 + i * 7 % 90), f"s{i % 5}") for i in range(800)],
                                  "doc_id long, text string, source string")

@@ -35,15 +35,14 @@ MATCH = "doc_id long, start int, stop int, other_doc_id long"
 def anchors(words: np.ndarray, min_words: int, anchor_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the least-hashed runs of words in every window of ``min_words``, and their hashes.
 
-    A run that the text repeats is kept at its first place.
+    A run that the text repeats is kept at every place, since others may share only one of them.
     """
     runs = window_hashes(words, anchor_words)
     around = min_words - anchor_words + 1
     if len(runs) < around:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     places = np.unique(sliding_window_view(runs, around).argmin(axis=1) + np.arange(len(runs) - around + 1))
-    hashes, first = np.unique(runs[places], return_index=True)
-    return places[first], hashes
+    return places, runs[places]
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
