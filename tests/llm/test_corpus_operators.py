@@ -272,6 +272,19 @@ def test_near_vectors_of_a_group_with_a_third_of_the_rows(spark):
     assert found["component_id"].nunique() == 4001
 
 
+def test_near_vectors_of_several_lengths(spark):
+    draw, rows, want = np.random.default_rng(6), [], {}
+    for width, n in ((8, 300), (16, 90), (3, 2), (5, 1)):
+        for v in draw.normal(size=(n, width)):
+            first = len(rows)
+            rows += [(first, v.tolist(), 1), (first + 1, (v * 2.5).tolist(), 1), (first + 2, v.tolist(), 1)]
+            want |= dict.fromkeys(range(first, first + 3), first)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = near_vectors.group_near_vectors(vectors, least=0.99999).collect()
+    assert {r.vec_id: r.component_id for r in found} == want
+    assert all(r.n_links == 2 for r in found)
+
+
 def test_empty_tables_give_empty_results(spark, odd_documents, tmp_path):
     docs = odd_documents.limit(0)
     token_files.write_token_files(docs, f"{tmp_path}/none")

@@ -15,12 +15,12 @@ vectors are reduced to one beforehand.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +53,36 @@ def pivots_apart(candidates: np.ndarray, n_pivots: int) -> np.ndarray:
     return pivots[:n]
 
 
-def _listed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Rows of vec_id, pivots (the nearest, in the order of their numbers) and direction."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)  # about the root of the number of vectors
+def _pivots(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The pivots for each length of vectors, about the root of the number of these."""
+    vectors = vectors.select(F.size("embedding").alias("width"), F.xxhash64("vec_id").alias("place"), "embedding")
+    sizes = vectors.groupBy("width").agg(F.count("*").alias("size"))
+    n_pivots = F.greatest(F.lit(LEAST_PIVOTS), F.floor(F.sqrt("size")))
+    drawn = (vectors.join(F.broadcast(sizes), "width")
+             .where(F.pmod("place", F.lit(1 << 30)) < CANDIDATES * n_pivots / F.col("size") * (1 << 30))
+             .select("width", "place", "embedding", n_pivots.alias("n_pivots")).collect())
+    pivots = {}
+    for width, rows in groupby(sorted(drawn), key=lambda r: r["width"]):
+        rows = list(rows)
+        apart = pivots_apart(np.array([r["embedding"] for r in rows], np.float64), rows[0]["n_pivots"])
+        # Very few pivots are filled up with zeros, which all vectors share.
+        pivots[width] = np.pad(apart, ((0, max(0, NEAREST - len(apart))), (0, 0)))
+    return pivots
+
+
+def _listed(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Rows of vec_id, label, pivots (the nearest, in the order of their numbers) and embedding."""
+    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = _matrix(batch.column(1)).astype(np.float64)
-                near = np.argsort(-(x @ shared.value.T), axis=1, kind="stable")[:, :NEAREST]
-                near = pa.array(list(np.sort(near, axis=1).astype(np.int32)), pa.list_(pa.int32()))
+                widths, near = pc.list_value_length(batch.column(1)).to_numpy(), np.empty((batch.num_rows, NEAREST), np.int32)
+                for width in np.unique(widths):
+                    own = np.flatnonzero(widths == width)
+                    x = _matrix(batch.column(1).take(pa.array(own))).astype(np.float64)
+                    near[own] = np.argsort(-(x @ shared.value[width].T), axis=1, kind="stable")[:, :NEAREST]
+                near = pa.array(list(np.sort(near, axis=1)), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), near, batch.column(1)],
                                                  ["vec_id", "label", "pivots", "embedding"])
 
@@ -93,11 +113,11 @@ def group_near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "v
                        label_col: str = "label") -> DataFrame:
     """One row per input row: vec_id, n_links, component_id and kept.
 
-    Vectors of the same label are linked when their cosine is at least
+    Vectors of the same label and length are linked when their cosine is at least
     ``least``; the component is the smallest id reachable by links.  Null or zero
-    vectors, vectors with null or non-finite numbers or another length than most,
-    and rows with a null label or id are linked with nothing.  Rows that share an id
-    count as different vectors of one component.  Other columns are ignored.
+    vectors, vectors with null or non-finite numbers, and rows with a null label or
+    id are linked with nothing.  Rows that share an id count as different vectors of
+    one component.  Other columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -107,19 +127,14 @@ def group_near_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "v
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
                         & F.exists("embedding", lambda v: v != 0))
-    width = usable.agg(F.mode(F.size("embedding"))).first()[0]
-    usable = usable.where(F.size("embedding") == F.lit(width))
+    # Vectors of different lengths have no cosine.
+    usable = usable.withColumn("label", F.concat_ws(" ", F.size("embedding"), "label"))
     distinct = staged(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
                       "distinct-vectors")
 
-    n_pivots = max(LEAST_PIVOTS, math.isqrt(distinct.count()))
-    drawn = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(CANDIDATES * n_pivots).collect()
-    pivots = pivots_apart(np.array([r["embedding"] for r in drawn], np.float64).reshape(len(drawn), width or 0), n_pivots)
-    # With very few vectors, lists are named after fewer pivots.
-    n_near = max(1, min(NEAREST, len(pivots)))
-    names = combinations(range(n_near), min(SHARED, n_near))
+    names = combinations(range(NEAREST), SHARED)
     cells = F.array(*[F.array(*[F.col("pivots")[i] for i in name]) for name in names])
-    listed = staged(_listed(distinct, pivots).join(distinct.select("vec_id", "label", "copies"), ["vec_id", "label"]),
+    listed = staged(_listed(distinct, _pivots(distinct)).join(distinct.select("vec_id", "label", "copies"), ["vec_id", "label"]),
                     "pivot-lists")
     lists = listed.select("vec_id", "label", F.explode(cells).alias("cell"))
     blocks = in_blocks(lists, ["label", "cell"], "vec_id", BLOCK).join(listed, ["vec_id", "label"])
