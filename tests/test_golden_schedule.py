@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from velostat.plans.retention import retention_as_scheduled, retention_chain, retention_restatement
-from velostat.plans.schedule import Schedule
+from velostat.plans.schedule import Schedule, retention_from_raw_files
 from velostat.schemas import REGISTRY
+from velostat.sources.tables import read_table
 from velostat.sources.trip_lines import parse_trip_lines, read_trip_line_files
 
 D = dt.date
@@ -138,6 +139,17 @@ def test_raw_day_files_lead_to_the_same_json_stages(spark, scheduled, tmp_path):
     assert all("zip_code" in json.loads(line) for file in seeds.glob("*.json") for line in file.read_text().splitlines())
 
 
+def test_raw_files_continue_the_loaded_history(spark, small_tables):
+    trips, lines, registry = (read_table(spark, small_tables, t) for t in ("trips", "trip_lines", "registry"))
+    trips = trips.unionByName(parse_trip_lines(lines), allowMissingColumns=True)
+    want = retention_as_scheduled(trips, registry, D(2026, 6, 14)).where(F.col("start_date") >= F.lit(D(2026, 5, 25)))
+
+    def rounded(df):
+        return sorted(map(str, df.select(*RET_COLS).withColumn("avg_duration_sec", F.round("avg_duration_sec", 6)).collect()))
+
+    assert rounded(retention_from_raw_files(spark, small_tables)) == rounded(want)
+
+
 def test_rerunning_a_completed_schedule_changes_nothing(scheduled, fixture_trips):
     before = rows(scheduled.retention.read_all(), ["stage"] + RET_COLS)
     assert scheduled.run_range(FIRST, LAST, fixture_trips) == []

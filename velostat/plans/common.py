@@ -14,6 +14,9 @@ from velostat.sources.tables import read_table
 # The filing days that the stored trips cover; callers with other data pass their own dates.
 FIRST_LOADED_DAY = dt.date(2026, 4, 1)
 LAST_LOADED_DAY = dt.date(2026, 5, 31)
+# The days delivered as raw lines after them.
+FIRST_RAW_DAY = dt.date(2026, 6, 1)
+LAST_RAW_DAY = dt.date(2026, 6, 14)
 
 
 def loaded_day_range(trips: DataFrame) -> tuple[dt.date | None, dt.date | None]:
