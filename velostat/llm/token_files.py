@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,18 @@ from velostat.sources.tables import table_path
 
 END_ID = 2
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.row.index.stride": "1000"}
-FILE_SCHEMA = "doc_id long, ids array<int>, file_no int"
+FILE_SCHEMA = "doc_id long, n_tokens int, ids array<int>, file_no int"
 
 
 # Texts are cut where byte-level tokenizers always end a match: before white space that follows anything else,
 # and between an ASCII letter and an ASCII character that is none.  Python alone takes 1C-1F for white space.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(rf"{_SPACE}*+[!-@\[-`{{-~]*+[A-Za-z]++(?![^\x00-\x7f])|{_SPACE}*{_OTHER}+|{_SPACE}+")
-# Encoded pieces are dropped when they have more characters than this together, to bound a worker's memory.
+# When encoded pieces have more characters than this together, only those of the latest texts are kept, to bound
+# a worker's memory.
 MAX_KNOWN_CHARS = 5_000_000
+# Pieces that are encoded as one text.
+JOINED = 1000
 
 
 class PieceEncoder:
@@ -46,24 +50,41 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # A token of a byte-level vocabulary has a character for each byte that it stands for.
+        self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.n_bytes[number] = len(token)
         self.known, self.known_chars = {}, 0
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("i", one.ids).tobytes() for one in found]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as 32-bit integers; special strings in it are special tokens."""
-        if any(special in text for special in self.special):
-            return self._encoded([text])[0]
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces.  Those between white space and anything else are joined, and their ids cut apart by length."""
+        alone, joined = [], []
+        for piece in pieces:
+            (joined if piece[0] in " \n" and not piece[-1].isspace() else alone).append(piece)
+        self.known.update(zip(alone, self._encoded(alone)))
+        for start in range(0, len(joined), JOINED):
+            part = joined[start:start + JOINED]
+            ids = self._encoded(["".join(part)])[0]
+            token_ends = np.cumsum(self.n_bytes[np.frombuffer(ids, np.int32)])
+            ends = 4 * np.searchsorted(token_ends, np.cumsum([len(piece.encode()) for piece in part]), "right")
+            self.known.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+        self.known_chars += sum(map(len, pieces))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text as 32-bit integers; special strings in a text are special tokens."""
+        whole = [any(special in text for special in self.special) for text in texts]
+        cut = [[] if special else PIECE.findall(text) for text, special in zip(texts, whole)]
+        self._learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(cut)))))
+        found = [self._encoded([text])[0] if special else b"".join(map(self.known.__getitem__, pieces))
+                 for text, pieces, special in zip(texts, cut, whole)]
         if self.known_chars > MAX_KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
-        pieces = PIECE.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if new:
-            self.known.update(zip(new, self._encoded(new)))
-            self.known_chars += sum(map(len, new))
-        return b"".join(map(self.known.__getitem__, pieces))
+            self.known = {piece: self.known[piece] for piece in chain.from_iterable(cut)}
+            self.known_chars = sum(map(len, self.known))
+        return found
 
 
 @functools.lru_cache(maxsize=2)
@@ -85,18 +106,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_of(tokenizer.value), array("i", [end_id]).tobytes()
         for batch in sliced(batches):
-            ids = [np.frombuffer(encoder.encode(text.as_py() or "") + end, np.int32) for text in batch.column(1)]
+            ids = [np.frombuffer(found + end, np.int32) for found in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(run, "doc_id long, ids array<int>")
-     .withColumn("file_no", F.spark_partition_id())
+     .select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.spark_partition_id().alias("file_no"))
      .write.options(**ORC_OPTIONS).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of doc_id, ids and file_no; filters on doc_id skip files and stripes."""
+    """Rows of doc_id, n_tokens, ids and file_no; filters on doc_id skip files and stripes."""
     return spark.read.schema(FILE_SCHEMA).orc(path)
 
 
@@ -115,7 +136,7 @@ def token_positions(files: DataFrame) -> DataFrame:
     rows = files.select("doc_id", "ids", "file_no").mapInArrow(
         run, "doc_id long, file_no int, n_tokens long, ids_crc32 long")
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
-    file_starts = (files.groupBy("file_no").agg(F.sum(F.size("ids")).alias("n"))
+    file_starts = (files.groupBy("file_no").agg(F.sum("n_tokens").alias("n"))
                    .select("file_no", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start")))
     before = Window.partitionBy("file_no").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.join(F.broadcast(file_starts), "file_no")  # a row per file
