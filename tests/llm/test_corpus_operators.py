@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 import tokenizers
 from conftest_rows import edited, prose
@@ -155,6 +157,35 @@ def test_budget_is_filled_exactly_where_possible():
     assert source_mix.fill_budget(3, {4: 9}) == {}
 
 
+def test_the_words_taken_are_the_best_possible_sum():
+    draw = random.Random(12)
+    for _ in range(300):
+        lengths = [draw.choice([1, 3, 7, 20, 50, 90, 400]) * draw.randint(1, 9) for _ in range(draw.randint(1, 12))]
+        target = draw.uniform(0, 1.9) * sum(lengths)
+        counts = pd.DataFrame(sorted(Counter(lengths).items()), columns=["size", "n"]).assign(
+            source="s", source_size=sum(lengths), target=target)
+        chosen = source_mix._choose_lengths(counts)
+        budget = round(target - int(target // sum(lengths)) * sum(lengths))
+        sums = {0}
+        for length in lengths:
+            sums |= {s + length for s in sums if s + length <= budget}
+        assert (chosen["size"] * chosen["extra"]).sum() == max(sums)
+        assert (chosen["extra"] <= chosen.merge(counts, on="size")["n"]).all()
+
+
+def test_filters_keep_tables_with_any_column_names(spark):
+    """The names are those that the operators give to columns of their own."""
+    names = ["kept_id", "kept_digest", "digest", "repeat", "dropped_id", "picked_id", "copies", "copy", "size", "taken", "_kept_id", "_id",
+             "_copies", "_digest", "_repeat", "_copy", "_dropped_id"]
+    rows = [(i, prose(i % 12, 40 + i % 12), "en", f"s{i % 3}", *["own"] * len(names)) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(0, 1, 0), (1, 0, 0), (2, None, 0)], LABELS)
+    for left in (site_quality.good_documents(docs, labels), exact_copies.drop_exact_copies(docs), near_copies.drop_near_copies(docs),
+                 source_mix.mixed_documents(docs)):
+        assert left.columns == docs.columns and not left.isEmpty()
+        assert {tuple(r)[4:] for r in left.collect()} == {("own",) * len(names)}
+
+
 def test_byte_bpe_equals_the_whole_text_encoding_and_round_trips(odd_documents):
     with open(byte_bpe.ranks_file(), "rb") as file:
         encoder, lengths = byte_bpe.encoding_of(file.read())

@@ -15,7 +15,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velostat.llm.staging import staged
+from velostat.llm.staging import staged, unused_name
 from velostat.sources.tables import table_path
 
 # A digest is frequent when it holds at least this share of all rows, so at
@@ -76,13 +76,13 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Follows the same rules as :func:`mark_exact_copies`.
     """
+    kept_id, kept_digest, digest, repeat = (unused_name(docs, name) for name in ("kept_id", "kept_digest", "digest", "repeat"))
     kept = (mark_exact_copies(docs, id_col, text_col).where("kept")
-            .select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")))
-    matched = (docs.withColumn("_digest", text_digest(F.col(text_col)))
-               .join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id"))
-                     & (F.col("_digest") == F.col("_kept_digest")), "left_semi"))
-    repeat = F.row_number().over(Window.partitionBy(id_col, "_digest").orderBy(F.lit(1)))
-    return (matched.withColumn("_repeat", repeat).where("_repeat = 1").select(*docs.columns))
+            .select(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(kept_digest)))
+    matched = (docs.withColumn(digest, text_digest(F.col(text_col)))
+               .join(kept, F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col(kept_digest)), "left_semi"))
+    nth = F.row_number().over(Window.partitionBy(id_col, digest).orderBy(F.lit(1)))
+    return matched.withColumn(repeat, nth).where(F.col(repeat) == 1).select(*docs.columns)
 
 
 def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from velostat.llm.blocks import each_block, in_blocks, roots, to_compare
 from velostat.llm.components import connected_components
 from velostat.llm.ngrams import LOWERED, blocks, mixed, window_hashes, word_hashes
-from velostat.llm.staging import staged
+from velostat.llm.staging import staged, unused_name
 from velostat.llm.workers import ship_package, sliced, small_batches
 from velostat.sources.tables import table_path
 
@@ -168,9 +168,14 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, of which one document per group of near copies is left."""
-    dropped = (group_near_copies(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    """The rows of ``docs``, all columns unchanged, of which one document per group of near copies is left.
+
+    Rows whose text is null or has no words stay, as do rows with a null id.
+    Rows that share an id stay or go together.
+    """
+    dropped_id = unused_name(docs, "dropped_id")
+    dropped = group_near_copies(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias(dropped_id))
+    return docs.join(dropped, F.col(id_col) == F.col(dropped_id), "left_anti")
 
 
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.llm.ngrams import LOWERED, blocks, gram_codes, summed
-from velostat.llm.staging import staged
+from velostat.llm.staging import staged, unused_name
 from velostat.llm.workers import ship_package, sliced
 from velostat.sources.tables import table_path
 
@@ -70,12 +70,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 max_documents: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality 0/1, toxic 0/1); good is quality 1 and toxic 0.
 
-    Labels that are null count as 1 for quality and 0 for toxic.
+    Labels without a quality are left out, and a null toxic counts as 0.
     """
+    labels = labels.where("quality IS NOT NULL")
     ship_package(docs.sparkSession)
     share = max_documents / max(1, labels.count())
     chosen = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-              .select(F.col("doc_id").alias("_labelled"), (F.coalesce("quality", F.lit(1)) == 0).cast("int").alias("low"),
+              .select(F.col("doc_id").alias("_labelled"), (F.col("quality") == 0).cast("int").alias("low"),
                       F.coalesce("toxic", F.lit(0)).alias("toxic")))
     rows = staged(docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
                   .join(chosen, F.col("_id") == F.col("_labelled")).select("text", "low", "toxic"), "labelled-texts")
@@ -188,9 +189,9 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Rows that share an id stay when one of them is kept.
     """
-    kept = (score_quality(docs, fit_quality(docs, labels)).where("kept")
-            .select(F.col("doc_id").alias("_kept_id")))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept_id = unused_name(docs, "kept_id")
+    kept = score_quality(docs, fit_quality(docs, labels)).where("kept").select(F.col("doc_id").alias(kept_id))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

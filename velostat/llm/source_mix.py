@@ -2,18 +2,19 @@
 
 Documents are counted by exact length per source.  A source's target is first
 met with whole copies of everything it has, then with a proportional share of
-each length; the few words still open are filled by a bounded knapsack over
-the lengths left.  The chosen number of documents of each length is then taken
+each length, up to several times the longest document short of the target.  A
+bounded knapsack over the lengths left fills what is open.  The chosen number of documents of each length is then taken
 in a seeded order.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velostat.llm.staging import staged
+from velostat.llm.staging import staged, unused_name
 from velostat.llm.workers import ship_package
 from velostat.sources.tables import table_path
 
@@ -21,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
+# Budgets up to this size are met as closely as any choice of documents can.
+KNAPSACK_WORDS = 100_000
 # Documents of one source and length are ordered within this many parts, so a
 # hot length is never sorted in one task.
 ORDER_PARTS = 64
@@ -62,41 +65,56 @@ def source_targets(sizes: DataFrame, weights: tuple = SOURCE_WEIGHTS, share: flo
 def fill_budget(budget: int, lengths: dict[int, int]) -> dict[int, int]:
     """How many documents of each length add up to the largest sum that ``budget`` allows.
 
-    ``lengths`` maps a length to the documents available.  Bit i of a set is
-    1 when the sum i can be reached.
+    ``lengths`` maps a length to the documents available.  Every sum that can be
+    reached remembers the step that first reached it.
     """
-    reached, steps, mask = 1, [], (1 << (budget + 1)) - 1
+    reached, by_step, steps = np.zeros(budget + 1, bool), np.zeros(budget + 1, np.int32), []
+    reached[0] = True
     for length in sorted(lengths):
         left, part = min(lengths[length], budget // length), 1
-        while left and not reached >> budget & 1:
+        while left and not reached[budget]:
             take = min(part, left)
-            steps.append((length, take, reached))
-            reached |= reached << (length * take) & mask
+            new = reached[:budget + 1 - length * take] & ~reached[length * take:]
+            by_step[length * take:][new] = len(steps)
+            reached[length * take:] |= new
+            steps.append((length, take))
             left, part = left - take, part * 2
-    total, chosen = reached.bit_length() - 1, {}
-    for length, take, earlier in reversed(steps):
-        if not earlier >> total & 1:
-            total -= length * take
-            chosen[length] = chosen.get(length, 0) + take
+    total, chosen = int(np.flatnonzero(reached)[-1]), {}
+    while total:
+        length, take = steps[by_step[total]]
+        total -= length * take
+        chosen[length] = chosen.get(length, 0) + take
     return chosen
 
 
+def _spread(budget: int, sizes: list[int], counts: list[int]) -> list[int]:
+    """How many documents of each length to take, in proportion to their number and within the budget."""
+    share, open_words, taken = budget / sum(s * n for s, n in zip(sizes, counts)), 0.0, []
+    for size, n in zip(sizes, counts):
+        open_words += share * size * n
+        taken.append(min(n, int(open_words // size)))
+        open_words -= taken[-1] * size
+    return taken
+
+
 def _choose_lengths(counts: pd.DataFrame) -> pd.DataFrame:
-    """Copies every document of a source gets, and how many of each length get one more."""
+    """Copies every document of a source gets, and how many of each length get one more.
+
+    Most of the budget is spread over all lengths; the rest, several times the
+    longest document, is filled by the knapsack.  If that doesn't meet the budget
+    exactly, the knapsack gets more of it, and for small sources all.
+    """
     counts = counts.sort_values("size", ascending=False, ignore_index=True)
     source_size, target = int(counts["source_size"][0]), float(counts["target"][0])
     whole = int(target // source_size)
     budget = round(target - whole * source_size)
-    share, open_words, taken, extra = budget / source_size, 0.0, 0, []
-    for size, n in zip(counts["size"].tolist(), counts["n"].tolist()):
-        open_words += share * size * n
-        more = min(n, int(open_words // size))
-        open_words -= more * size
-        taken += more * size
-        extra.append(more)
-    rest = {s: n - x for s, n, x in zip(counts["size"].tolist(), counts["n"].tolist(), extra) if n > x}
-    filled = fill_budget(max(0, budget - taken), rest)
-    extra = [x + filled.get(s, 0) for s, x in zip(counts["size"].tolist(), extra)]
+    sizes, available = counts["size"].tolist(), counts["n"].tolist()
+    for held_back in (4 * sizes[0], max(4 * sizes[0], KNAPSACK_WORDS)):
+        extra = _spread(max(0, budget - held_back), sizes, available)
+        filled = fill_budget(budget - sum(s * x for s, x in zip(sizes, extra)), {s: n - x for s, n, x in zip(sizes, available, extra) if n > x})
+        extra = [x + filled.get(s, 0) for s, x in zip(sizes, extra)]
+        if sum(s * x for s, x in zip(sizes, extra)) == budget:
+            break
     return pd.DataFrame({"source": counts["source"], "size": counts["size"], "whole": whole, "extra": extra})
 
 
@@ -145,10 +163,11 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Rows that share an id are taken alike, as often as the most taken of them.
     """
+    picked_id, copies, copy = (unused_name(docs, name) for name in ("picked_id", "copies", "copy"))
     picks = (mix_sources(docs, id_col, text_col, source_col).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.expr("taken div size")).cast("int").alias("_copies")))
-    return (docs.join(picks, F.col(id_col).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+             .groupBy(F.col("doc_id").alias(picked_id)).agg(F.max(F.expr("taken div size")).cast("int").alias(copies)))
+    return (docs.join(picks, F.col(id_col).eqNullSafe(F.col(picked_id)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns))
 
 
 def source_mix_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
