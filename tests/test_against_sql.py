@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from velostat.plans import duration, ingest, registry, reports, retention, riders, schedule
+from velostat.plans import activity, corrections, duration, ingest, registry, reports, retention, riders, schedule, totals
 
 CASES = [
     (ingest.daily_trips_scan, ingest.TRIPS_OF_ONE_RAW_DAY_SQL),
@@ -56,6 +56,11 @@ CASES = [
     (riders.weekly_retention_matrix, riders.WEEKLY_RETENTION_SQL),
     (riders.station_retention, riders.STATION_RETENTION_SQL),
     (riders.shared_accounts, riders.SHARED_ACCOUNTS_SQL),
+    (corrections.retention_late_corrections, corrections.CORRECTED_STAGES_SQL),
+    (activity.return_rates_by_lag, activity.RETURN_RATES_BY_LAG_SQL),
+    (activity.lifetimes_by_cohort, activity.LIFETIMES_BY_COHORT_SQL),
+    (activity.weekly_rider_flow, activity.WEEKLY_RIDER_FLOW_SQL),
+    (totals.route_duration_trend, totals.ROUTE_DURATION_TREND_SQL),
 ]
 
 
@@ -91,6 +96,11 @@ ODD_CASES = [
     (riders.daily_active_riders, riders.DAILY_ACTIVE_RIDERS_SQL),
     (riders.station_retention, riders.STATION_RETENTION_SQL),
     (riders.shared_accounts, riders.SHARED_ACCOUNTS_SQL),
+    (corrections.retention_late_corrections, corrections.CORRECTED_STAGES_SQL),
+    (activity.return_rates_by_lag, activity.RETURN_RATES_BY_LAG_SQL),
+    (activity.lifetimes_by_cohort, activity.LIFETIMES_BY_COHORT_SQL),
+    (activity.weekly_rider_flow, activity.WEEKLY_RIDER_FLOW_SQL),
+    (totals.route_duration_trend, totals.ROUTE_DURATION_TREND_SQL),
 ]
 
 

@@ -38,8 +38,8 @@ def test_a_day_without_trips_is_cleared_on_a_rerun(spark, tmp_path):
     flagged = lambda trips: retention.read_stage(0, WEEK[1]).select(*column_names(RETENTION)).unionByName(
         trips.where(F.col("start_date") == F.lit(WEEK[0])).select("start_date", "user_id").distinct()
         .withColumns({f.name: F.lit(None).cast(f.dataType) for f in RETENTION.fields[2:]}))
-    store_retention_days(chain, flagged(both), both)
-    assert {r.start_date for r in store_retention_days(chain, flagged(left), left).collect()} == {WEEK[1]}
+    store_retention_days(chain, flagged(both))
+    assert {r.start_date for r in store_retention_days(chain, flagged(left)).collect()} == {WEEK[1]}
 
 
 def test_an_absent_prior_stage_replaces_an_old_output(spark, tmp_path):

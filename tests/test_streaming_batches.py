@@ -85,21 +85,25 @@ def test_ingest_stream_writes_each_line_once_across_a_restart(spark, small_table
     assert _rows(job.read()) == _rows(parse_trip_lines(lines))
 
 
-def test_a_day_without_late_trips_changes_at_most_four_days(spark, tables, tmp_path):
-    """A late trip also changes the days of the rider whose first day it moves."""
-    import datetime as dt
-
-    from velostat.plans.common import trips_of
-    from velostat.plans.registry import read_registry_table
-    from velostat.streaming.retention import StreamingRetention
-
-    trips = trips_of(spark, tables).where("user_id IS NOT NULL AND to_date(start_timestamp) = start_date").persist()
-    job = StreamingRetention(spark, str(tmp_path), read_registry_table(spark, tables), dt.date(2026, 5, 31))
-    job.update(trips.where("start_date <= '2026-04-20'"), 0)
-    day = trips.where("start_date = '2026-04-21'")
-    assert {r.start_date.day for r in job.changed_days(day, 1).collect()} == {21, 20, 18, 14}
-    rider = trips.where("start_date = '2026-04-02'").join(job.registry, "user_id", "left_anti").first()
-    late = day.limit(1).selectExpr("trip_id", "start_date", f"'{rider.user_id}' AS user_id", "subscriber_type", "start_station_id",
-                                   "end_station_id", "zip_code", "TIMESTAMP_NTZ '2026-03-31 08:00:00' AS start_timestamp", "duration_sec")
-    theirs = {r.start_date for r in trips.where(f"user_id = '{rider.user_id}' AND start_date <= '2026-04-20'").collect()}
-    assert theirs <= {r.start_date for r in job.changed_days(late, 1).collect()}
+def test_a_late_trip_corrects_flags_through_the_riders_state_alone(spark, tmp_path):
+    """Trips made up for the test: "a" returns after a day, then a trip filed late moves the first day back."""
+    from velostat.streaming.common import BATCH
+    from velostat.streaming.retention import RETURNS, StreamingRetention
+
+    def trip(number, filed, user, start):
+        return (number, dt.date(2024, 1, filed), user, "Subscriber", "1", "2", None, dt.datetime(2024, 1, start, 8), 60.0, None, 1, None, None)
+
+    def land(number, rows):
+        spark.createDataFrame(rows, TABLE_SCHEMAS["trips"]).coalesce(1).write.parquet(f"{tmp_path}/landing/{number}")
+        stream = spark.readStream.schema(TABLE_SCHEMAS["trips"]).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/landing")
+        job = StreamingRetention(spark, f"{tmp_path}/retention", registry, None)  # as after a restart
+        job.run(stream, f"{tmp_path}/checkpoint")
+        return {(r.user_id, r.start_date.day): r.day_1_retention for r in job.read().collect()}
+
+    registry = spark.createDataFrame([("c", dt.datetime(2023, 5, 1))], REGISTRY)
+    first = [trip(1, 10, "a", 10), trip(2, 11, "a", 11), trip(3, 10, "b", 10), trip(4, 11, "b", 11), trip(5, 10, "c", 10), trip(6, 11, "c", 11)]
+    assert land(1, first) == {("a", 10): 1, ("a", 11): 0, ("b", 10): 1, ("b", 11): 0, ("c", 10): 0, ("c", 11): 0}
+    assert land(2, [trip(7, 12, "a", 5)]) == {("a", 10): 0, ("a", 11): 0, ("a", 12): 0, ("b", 10): 1, ("b", 11): 0, ("c", 10): 0, ("c", 11): 0}
+    stored = spark.read.schema(RETURNS).parquet(f"{tmp_path}/retention/returns")
+    assert {r.user_id for r in stored.where(f"{BATCH} = 1").collect()} == {"a"}
+    assert stored.where("user_id = 'c'").isEmpty()

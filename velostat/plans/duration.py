@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from velostat.operators.aggregation import mean_duration
 from velostat.operators.projection import seed_retention_flags
 from velostat.operators.retention import daily_base_rows
-from velostat.plans.common import filed_on, filing_days, trips_of
+from velostat.plans.common import filed_on, trips_of
 from velostat.schemas import DURATION_KEYS, SEED_STAGE
 from velostat.session import new_work_dir
 from velostat.sources.stores import DayStore, RetentionStore, duration_store
@@ -36,11 +36,10 @@ def run_duration_day(trips: DataFrame, day: dt.date, durations: DayStore,
     has no trips clears it.  The seed is built from the written partition.
     """
     rows = daily_duration(filed_on(trips, day), keys)
-    durations.write_day(rows, day)
-    written = durations.read_days([day])
+    written = durations.write_day(rows, day)
     if retention is not None:
-        retention.write_stage(seed_retention_flags(written), SEED_STAGE, day)
-    return written.count()
+        retention.write_stage(seed_retention_flags(durations.read_days([day])), SEED_STAGE, day)
+    return written
 
 
 def run_duration_days(trips: DataFrame, durations: DayStore, retention: RetentionStore | None = None,
@@ -49,8 +48,7 @@ def run_duration_days(trips: DataFrame, durations: DayStore, retention: Retentio
 
     Days listed in ``days`` under which no trip is filed are cleared as well.
     """
-    durations.write_days(daily_duration(trips, keys))
-    present = filing_days(trips)
+    present = durations.write_days(daily_duration(trips, keys))
     empty = set(days or ()) - present
     durations.clear_days(empty)
     if retention is not None:

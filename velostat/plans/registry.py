@@ -18,7 +18,7 @@ from velostat.plans.common import FIRST_LOADED_DAY, as_date, filed_on, trips_of
 from velostat.schemas import REGISTRY
 from velostat.session import new_work_dir
 from velostat.sources.storage import read_parquet_or_empty
-from velostat.sources.stores import RegistryStore
+from velostat.sources.stores import PlainRegistry, RegistryStore
 from velostat.sources.tables import read_table, table_path
 
 
@@ -27,10 +27,9 @@ def merge_registry(registry: DataFrame, trips: DataFrame) -> DataFrame:
     return earliest_per_user(union_user_activity(registry, trips))
 
 
-def update_registry(store: RegistryStore, trips: DataFrame) -> DataFrame:
-    """Merge trips into the stored registry and commit it as a new snapshot."""
-    merged = merge_registry(store.read(), trips)
-    store.replace(merged)
+def update_registry(store: RegistryStore | PlainRegistry, trips: DataFrame) -> DataFrame:
+    """Replace the stored registry by its merge with trips, and read it back."""
+    store.replace(merge_registry(store.read(), trips))
     return store.read()
 
 
@@ -40,10 +39,10 @@ def read_registry_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def updated_registry(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
-    """The stored registry table merged with trips, written once to a store of its own and read back."""
+    """Take the stored registry over where it lies, replace it by its merge with trips, and read it back."""
     store = RegistryStore(spark, f"{new_work_dir(spark, 'registry')}/registry")
-    store.replace(merge_registry(read_registry_table(spark, tables_dir), trips))
-    return store.read()
+    store.take_over(table_path(tables_dir, "registry"))
+    return update_registry(store, trips)
 
 
 # Entry points over a folder of stored tables -------------------------------

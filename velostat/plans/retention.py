@@ -33,7 +33,6 @@ from velostat.plans.common import (
     as_date,
     filed_on,
     filed_through,
-    filing_days,
     trips_of,
 )
 from velostat.plans.registry import merge_registry, read_registry_table, updated_registry
@@ -73,21 +72,23 @@ def retention_chain(trips: DataFrame, registry: DataFrame, as_of: dt.date | None
     return with_pending_flags(apply_retention_flags(base, hits, lags, as_of))
 
 
-def store_retention_days(store: DayStore, rows: DataFrame, trips: DataFrame) -> DataFrame:
-    """Replace the stored table by ``rows``, one for each day with trips; days without trips are cleared."""
-    store.write_days(rows)
-    store.clear_days(set(store.days()) - filing_days(trips))
+def store_retention_days(store: DayStore, rows: DataFrame) -> DataFrame:
+    """Replace the stored table by ``rows``; days that have none are cleared."""
+    present = store.write_days(rows)
+    store.clear_days(set(store.days()) - present)
     return store.read()
 
 
 def retention_as_scheduled(trips: DataFrame, registry: DataFrame, as_of: dt.date | None = None,
-                           lags: Sequence[int] = RETENTION_LAGS, keys: Sequence[str] = DURATION_KEYS) -> DataFrame:
+                           lags: Sequence[int] = RETENTION_LAGS, keys: Sequence[str] = DURATION_KEYS,
+                           base: DataFrame | None = None) -> DataFrame:
     """Retention as the day-by-day schedule leaves it, computed in one plan.
 
     The run on D sees first-seen times from the registry and the trips filed on
     or before D only; a late, earlier trip does not restate flags already set.
+    ``base`` gives the duration rows of the cohort days wanted, where they are stored.
     """
-    base = daily_base_rows(trips, keys)
+    base = daily_base_rows(trips, keys) if base is None else base
     days = rider_days(trips)
     hits = retention_hits(returning_users(days, first_seen_by_filing_day(registry, days), lags), lags)
     return with_pending_flags(apply_retention_flags(base, hits, lags, as_of))
@@ -126,9 +127,8 @@ def flag_run(prior: DataFrame, trips_on_run_date: DataFrame, registry: DataFrame
     )
 
 
-def run_retention(store: RetentionStore, run_date: dt.date, lag: int, trips: DataFrame,
-                  registry: DataFrame) -> DataFrame:
-    """Daily retention job: read the prior stage of D - lag, flag it, store stage ``lag``.
+def store_retention_run(store: RetentionStore, run_date: dt.date, lag: int, trips: DataFrame, registry: DataFrame) -> int:
+    """Daily retention job: read the prior stage of D - lag, flag it, store stage ``lag``; returns the rows written.
 
     An absent prior stage gives a warning and an empty stage, which replaces
     whatever an earlier run stored.
@@ -136,8 +136,13 @@ def run_retention(store: RetentionStore, run_date: dt.date, lag: int, trips: Dat
     flag_column(lag)
     cohort = run_date - dt.timedelta(days=lag)
     prior = store.read_stage(PREVIOUS_STAGE[lag], cohort)  # distinct rows, which the join can't multiply
-    store.write_stage(flag_run(prior, filed_on(trips, run_date), registry, lag), lag, cohort)
-    return store.read_stage(lag, cohort)
+    return store.write_stage(flag_run(prior, filed_on(trips, run_date), registry, lag), lag, cohort)
+
+
+def run_retention(store: RetentionStore, run_date: dt.date, lag: int, trips: DataFrame, registry: DataFrame) -> DataFrame:
+    """The same job; returns the stage as stored."""
+    store_retention_run(store, run_date, lag, trips, registry)
+    return store.read_stage(lag, run_date - dt.timedelta(days=lag))
 
 
 # Entry points over a folder of stored tables -------------------------------
@@ -220,7 +225,7 @@ def retention_chain_run(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """Recompute all cohort days as of the last loaded day and store them by day."""
     trips = trips_of(spark, tables_dir)
     rows = retention_chain(trips, read_registry_table(spark, tables_dir), _as_of(as_of))
-    return store_retention_days(DayStore(spark, f"{new_work_dir(spark, 'retention')}/retention_chain", RETENTION), rows, trips)
+    return store_retention_days(DayStore(spark, f"{new_work_dir(spark, 'retention')}/retention_chain", RETENTION), rows)
 
 
 def stages_of_chain(rows: DataFrame, as_of: dt.date, lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
@@ -240,10 +245,21 @@ def retention_chain_as_json(spark: SparkSession, tables_dir: str, as_of=None) ->
     return store.read_all()
 
 
+def store_scheduled_stages(spark: SparkSession, tables_dir: str, as_of: dt.date) -> RetentionStore:
+    """A store with every stage of every loaded cohort day, as the daily runs up to ``as_of`` leave them."""
+    store = RetentionStore(spark, f"{new_work_dir(spark, 'retention')}/retention")
+    rows = retention_as_scheduled(trips_of(spark, tables_dir), read_registry_table(spark, tables_dir), as_of)
+    store.write_stages(stages_of_chain(rows, as_of), dedupe=False)
+    return store
+
+
 def retention_chain_scheduled(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Retention rows as the daily schedule leaves them on the last loaded day."""
-    trips = trips_of(spark, tables_dir)
-    return retention_as_scheduled(trips, read_registry_table(spark, tables_dir), _as_of(as_of))
+    """Store the stages of the daily schedule up to the last loaded day, and return each cohort day's highest as stored."""
+    day = _as_of(as_of)
+    state = store_scheduled_stages(spark, tables_dir, day).read_all()
+    # Every stage that is due is there, so a day's highest one follows from the date.
+    highest = F.greatest(*[F.when(F.date_add("start_date", n) <= F.lit(day), n) for n in (SEED_STAGE, *RETENTION_LAGS)])
+    return state.where(F.col("stage") == highest).select(*RETENTION_COLUMNS)
 
 
 def retention_restated(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

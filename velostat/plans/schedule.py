@@ -20,12 +20,21 @@ from velostat.plans.common import FIRST_LOADED_DAY, FIRST_RAW_DAY, LAST_LOADED_D
 from velostat.plans.duration import run_duration_day
 from velostat.plans.ingest import ingest_lines
 from velostat.plans.registry import merge_registry, read_registry_table, update_registry
-from velostat.plans.retention import RETENTION_COLUMNS, retention_as_scheduled, run_retention, stages_of_chain
-from velostat.schemas import DURATION_KEYS, QUARANTINE, RETENTION_LAGS, RETENTION_STATE, TRIP_RECORD, column_names, flag_column
+from velostat.plans.retention import RETENTION_COLUMNS, retention_as_scheduled, stages_of_chain, store_retention_run
+from velostat.schemas import (
+    DURATION_KEYS,
+    PREVIOUS_STAGE,
+    QUARANTINE,
+    RETENTION_LAGS,
+    RETENTION_STATE,
+    TRIP_RECORD,
+    column_names,
+    flag_column,
+)
 from velostat.session import new_work_dir
 from velostat.sources import storage
 from velostat.sources.stores import DayStore, JsonRetentionStore, RegistryStore, RetentionStore, duration_store, trip_store
-from velostat.sources.tables import read_table
+from velostat.sources.tables import read_table, table_path
 from velostat.sources.trip_lines import read_trip_line_files
 
 log = logging.getLogger("velostat")
@@ -45,25 +54,26 @@ def validate_run(run_date, lags: Sequence[int]) -> dt.date:
     return day
 
 
-def registry_for_run(store: RegistryStore, trips: DataFrame, day: dt.date) -> DataFrame:
-    """Merge a run date's trips into the registry and return the registry as of that date.
+def registry_for_run(store: RegistryStore, trips: DataFrame, day: dt.date) -> tuple[DataFrame, int]:
+    """Merge a run date's trips into the registry; returns the registry as of that date and its number of rows.
 
     A rerun sees the snapshot that the date's first run left, so trips that
     later runs took in don't restate its flags.
     """
     earlier = store.version_of_run(day)
     if earlier is None:
-        store.replace(merge_registry(store.read(), trips), day)
-        return store.read()
+        rows = store.replace(merge_registry(store.read(), trips), day)
+        return store.read(), rows
     if earlier != store.current_version():
         update_registry(store, trips)
-    return merge_registry(store.read_version(earlier), trips)
+    current = merge_registry(store.read_version(earlier), trips)
+    return current, current.count()
 
 
 def run_daily(run_date, trips: DataFrame, registry: RegistryStore, durations: DayStore,
               retention: RetentionStore, lags: Sequence[int] = RETENTION_LAGS,
               keys: Sequence[str] = DURATION_KEYS) -> list[tuple]:
-    """Run every step of one run date and report (output, partition_date, rows).
+    """Run every step of one run date and report (output, partition_date, rows), as counted while writing.
 
     Steps stop at the first failure; outputs already written stay valid, and a
     rerun of the same date rewrites the same partitions with the same rows, also
@@ -71,14 +81,14 @@ def run_daily(run_date, trips: DataFrame, registry: RegistryStore, durations: Da
     """
     day = validate_run(run_date, lags)
     report = []
-    current = registry_for_run(registry, filed_on(trips, day), day)
-    report.append(("registry", None, current.count()))
+    current, rows = registry_for_run(registry, filed_on(trips, day), day)
+    report.append(("registry", None, rows))
     written = run_duration_day(trips, day, durations, retention, keys)
     report.append(("duration", day, written))
     report.append(("retention_seed", day, written))
     for lag in lags:
-        rows = run_retention(retention, day, lag, trips, current)
-        report.append((f"retention_{lag}", day - dt.timedelta(days=lag), rows.count()))
+        rows = store_retention_run(retention, day, lag, trips, current)
+        report.append((f"retention_{lag}", day - dt.timedelta(days=lag), rows))
     return report
 
 
@@ -86,10 +96,13 @@ class Schedule:
     """Stores of one deployment, grouped by ``keys``, and the log of completed run dates.
 
     With ``file_format`` "json" registry, durations and retention are JSON Lines.
+    A date can be run again for ``rerun_days`` after it; registry snapshots older than that are deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS, file_format: str = "parquet",
+                 rerun_days: int = 30):
         self.spark = spark
+        self.rerun_days = dt.timedelta(days=rerun_days)
         self.keys = keys
         self.root = root.rstrip("/")
         self.registry = RegistryStore(spark, f"{self.root}/registry", file_format)
@@ -108,10 +121,13 @@ class Schedule:
 
     def run(self, run_date, trips: DataFrame, lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
         day = validate_run(run_date, lags)
+        if self.completed(day) and self.registry.version_of_run(day) is None:
+            raise ValueError(f"{day} can't be run again: the registry snapshot that it left has expired")
         report = run_daily(day, trips, self.registry, self.durations, self.retention, lags, self.keys)
         frame = self.spark.createDataFrame(report, RUN_REPORT)
         frame.write.mode("overwrite").parquet(self._marker(day))
         storage.mark(self.spark, f"{self._marker(day)}/_DONE")
+        self.registry.expire(reruns_from=day - self.rerun_days)
         return frame
 
     def run_from_files(self, run_date, raw_root: str, lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
@@ -149,6 +165,16 @@ def pending_runs(state: DataFrame, state_as_of: dt.date, lags: Sequence[int] = R
     )
 
 
+def latest_stages(state: DataFrame) -> DataFrame:
+    """The distinct rows of the highest stage of every cohort day that has a seed."""
+    tops = state.groupBy("start_date").agg(
+        F.max("stage").alias("top"), F.max(F.when(F.col("stage") == 0, 1)).alias("seeded")
+    ).where(F.col("seeded") == 1)
+    return state.join(tops, "start_date").where(F.col("stage") == F.col("top")).select(
+        *column_names(RETENTION_STATE)
+    ).distinct()
+
+
 def resume(store: RetentionStore, trips: DataFrame, registry: DataFrame, state_as_of: dt.date,
            until: dt.date, lags: Sequence[int] = RETENTION_LAGS) -> DataFrame:
     """Fill every stage still due for the stored cohort days in one plan.
@@ -189,24 +215,22 @@ def resume(store: RetentionStore, trips: DataFrame, registry: DataFrame, state_a
     for part in new_parts[1:]:
         stages = stages.unionByName(part)
     store.write_stages(stages)
-    after = store.read_all()
-    tops = after.groupBy("start_date").agg(
-        F.max("stage").alias("top"), F.max(F.when(F.col("stage") == 0, 1)).alias("seeded")
-    ).where(F.col("seeded") == 1)
-    return after.join(tops, "start_date").where(F.col("stage") == F.col("top")).select(
-        *column_names(RETENTION_STATE)
-    ).distinct()
+    return latest_stages(store.read_all())
 
 
 # Entry points over a folder of stored tables -------------------------------
 
 def daily_run_report(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """Run one date (default: the first loaded day) against copies of the stored state."""
+    """Run one date (default: the first loaded day) on the stored registry and the stages that it builds on."""
     trips = trips_of(spark, tables_dir)
     day = validate_run(run_date or FIRST_LOADED_DAY, RETENTION_LAGS)
     schedule = Schedule(spark, new_work_dir(spark, "schedule"))
-    schedule.registry.replace(read_registry_table(spark, tables_dir))
-    schedule.retention.import_state(read_table(spark, tables_dir, "retention_state"))
+    schedule.registry.take_over(table_path(tables_dir, "registry"))
+    # The run fills one cohort day per lag; the seed of its own day is new.
+    state, built_on = read_table(spark, tables_dir, "retention_state"), F.lit(False)
+    for lag in RETENTION_LAGS:
+        built_on |= (F.col("stage") == PREVIOUS_STAGE[lag]) & (F.col("start_date") == F.lit(day - dt.timedelta(days=lag)))
+    schedule.retention.import_state(state.where(built_on))
     return schedule.run(day, trips)
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger("velostat")
@@ -38,10 +39,36 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder."""
     fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+
+
+def mark(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file."""
+    fs, hpath = _fs(spark, path)
+    file = fs.create(hpath, True)
+    file.write(bytearray(text.encode()))
+    file.close()
+
+
+def read_mark(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs(spark, path)
+    file = fs.open(hpath)
+    try:
+        return bytes(file.readAllBytes()).decode()
+    finally:
+        file.close()
+
+
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder to a place that is still free."""
+    fs, source = _fs(spark, path)
+    target = _fs(spark, to)[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise OSError(f"{path} could not be renamed to {to}")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -58,6 +85,20 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def load(spark: SparkSession, path: str | list[str], schema: T.StructType, file_format: str = "parquet", **options: str) -> DataFrame:
+    """Read files with a declared schema.
+
+    JSON Lines may write times with a space or a T before the hour and up to six decimals.
+    """
+    reader = spark.read.options(**FORMAT_OPTIONS, **options).format(file_format)
+    if file_format != "json":
+        return reader.schema(schema).load(path)
+    times = [f.name for f in schema if isinstance(f.dataType, T.TimestampNTZType)]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType) for f in schema])
+    rows = reader.schema(as_text).load(path)
+    return rows.withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in times}) if times else rows
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType,
                           what: str = "input") -> DataFrame:
     """Read Parquet with a declared schema; an absent path reads as zero rows."""
@@ -71,7 +112,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, what: st
     Any other failure (permissions, corrupt footers, ...) is raised.
     """
     try:
-        return spark.read.schema(schema).options(**FORMAT_OPTIONS, **options).format(file_format).load(path)
+        return load(spark, path, schema, file_format, **options)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
@@ -84,23 +125,31 @@ def partition_path(root: str, spec: dict) -> str:
     return f"{root.rstrip('/')}/{parts}"
 
 
-def overwrite_partition(df: DataFrame, root: str, spec: dict, file_format: str = "parquet") -> str:
-    """Replace one partition folder as a whole; an empty frame clears it."""
-    path = partition_path(root, spec)
-    df.drop(*spec.keys()).write.mode("overwrite").options(**FORMAT_OPTIONS).format(file_format).save(path)
-    return path
+def write_counted(df: DataFrame, path: str, file_format: str = "parquet", mode: str = "overwrite", single_file: bool = False) -> int:
+    """Write ``df`` to a folder and return its number of rows, counted by the tasks that write them."""
+    counted = Observation()
+    rows = (df.repartition(1) if single_file else df).observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode(mode).options(**FORMAT_OPTIONS).format(file_format).save(path)
+    return counted.get.get("rows", 0)
+
+
+def overwrite_partition(df: DataFrame, root: str, spec: dict, file_format: str = "parquet", single_file: bool = False) -> int:
+    """Replace one partition folder as a whole and return its number of rows; an empty frame clears it."""
+    return write_counted(df.drop(*spec.keys()), partition_path(root, spec), file_format, single_file=single_file)
 
 
-def overwrite_partitions(df: DataFrame, root: str, partition_columns: list[str], file_format: str = "parquet") -> None:
+def overwrite_partitions(df: DataFrame, root: str, partition_columns: list[str], file_format: str = "parquet",
+                         single_file: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by few tasks (adaptive execution splits oversized ones and merges
     small ones) instead of every task writing a small file into every folder.
+    With ``single_file`` each partition is written by one task as one file.
     """
+    dealt = df.repartition(*partition_columns) if single_file else df.hint("rebalance", *partition_columns)
     (
-        df.hint("rebalance", *partition_columns)
-        .write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
         .options(**FORMAT_OPTIONS).format(file_format)

@@ -4,6 +4,7 @@
   registry is written to a fresh snapshot folder; it becomes current only when
   the store has marked it complete, so a failed write never damages the
   registry being replaced.  One writer at a time.
+* :class:`PlainRegistry` keeps it as one folder that other jobs can read.
 * :class:`DayStore` is a table partitioned by ``start_date`` (trips, durations).
 * :class:`RetentionStore` holds the retention seed (stage 0) and the stages 1, 3
   and 7 in ``stage=S/start_date=D`` partitions; a run replaces exactly one.
@@ -17,9 +18,10 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import logging
+import time
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,11 +41,16 @@ from velostat.sources import storage
 
 log = logging.getLogger("velostat")
 
-COMMIT_MARKER = "_COMMITTED"
+COMMIT_MARKER, LOCATION = "_COMMITTED", "_LOCATION"
+RUN_LABEL = "_RUN_DATE="
 
 
 class RegistryStore:
-    """Versioned rider registry: ``<root>/version=N/`` snapshots."""
+    """Versioned rider registry: ``<root>/version=N/`` snapshots.
+
+    A snapshot's folder holds its rows, or a file that names the existing folder
+    which does.  So a registry kept elsewhere is taken over without a copy.
+    """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
@@ -61,6 +68,9 @@ class RegistryStore:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def _next_version(self) -> int:
+        return max(self._all_versions(), default=0) + 1
+
     def committed_versions(self) -> list[int]:
         return [v for v in self._all_versions()
                 if storage.exists(self.spark, f"{self._snapshot(v)}/{COMMIT_MARKER}")]
@@ -77,46 +87,110 @@ class RegistryStore:
             return storage.empty_frame(self.spark, REGISTRY)
         return self.read_version(version)
 
+    def run_dates(self) -> dict[dt.date, int]:
+        """The snapshot that the first finished run of each date left."""
+        found = {}
+        for version in self.committed_versions():
+            for name in storage.child_files(self.spark, self._snapshot(version)):
+                if name.startswith(RUN_LABEL):
+                    found.setdefault(dt.date.fromisoformat(name.removeprefix(RUN_LABEL)), version)
+        return found
+
     def version_of_run(self, run_date: dt.date) -> int | None:
         """The snapshot that the first finished run of a date left, if there is one."""
-        label = f"_RUN_DATE={run_date.isoformat()}"
-        return next((v for v in self.committed_versions() if storage.exists(self.spark, f"{self._snapshot(v)}/{label}")), None)
+        return self.run_dates().get(run_date)
 
     def read_version(self, version: int) -> DataFrame:
-        return (self.spark.read.schema(REGISTRY).options(**storage.FORMAT_OPTIONS).format(self.file_format)
-                .load(self._snapshot(version)))
+        location = f"{self._snapshot(version)}/{LOCATION}"
+        if storage.exists(self.spark, location):
+            file_format, path = storage.read_mark(self.spark, location).split(" ", 1)
+            return storage.read_or_empty(self.spark, path, REGISTRY, "registry", file_format)
+        return storage.load(self.spark, self._snapshot(version), REGISTRY, self.file_format)
+
+    def take_over(self, path: str, file_format: str = "parquet") -> int:
+        """Make an existing registry folder the current snapshot where it lies.
+
+        It is only read: the next ``replace`` writes a snapshot of this store.  A
+        folder that doesn't exist reads as an empty registry.
+        """
+        version = self._next_version()
+        storage.mark(self.spark, f"{self._snapshot(version)}/{LOCATION}", f"{file_format} {path}")
+        storage.mark(self.spark, f"{self._snapshot(version)}/{COMMIT_MARKER}")
+        return version
 
-    def expire(self, keep: int = 1) -> None:
+    def expire(self, keep: int = 1, reruns_from: dt.date | None = None) -> None:
         """Delete superseded snapshots written through this object, but for the last ``keep`` committed ones.
 
-        Snapshots of earlier sessions are left to the operator of the storage.
+        A snapshot that a run date left stays, as a rerun of the date needs it,
+        unless the date is before ``reruns_from``.  Snapshots of earlier sessions are
+        left to the operator of the storage.
         """
-        kept = self.committed_versions()[-max(1, keep):]
+        kept = set(self.committed_versions()[-max(1, keep):])
+        kept |= {version for day, version in self.run_dates().items() if reruns_from is None or day >= reruns_from}
         for version in [v for v in self._written if v not in kept]:
             storage.remove_own_folder(self.spark, self._snapshot(version))
             self._written.remove(version)
 
     def replace(self, registry: DataFrame, run_date: dt.date | None = None) -> int:
-        """Stage ``registry`` as a new snapshot and make it current once complete.
+        """Stage ``registry`` as a new snapshot, make it current once complete, and return its number of rows.
 
         ``run_date`` labels the snapshot, so that a rerun of the date finds it.
         """
-        existing = self._all_versions()
-        version = (existing[-1] + 1) if existing else 1
-        (registry.select(*REGISTRY_COLUMNS).distinct().write.mode("errorifexists").options(**storage.FORMAT_OPTIONS)
-         .format(self.file_format).save(self._snapshot(version)))
+        version = self._next_version()
+        rows = storage.write_counted(registry.select(*REGISTRY_COLUMNS).distinct(), self._snapshot(version), self.file_format, "errorifexists")
         self._written.append(version)
         if run_date is not None:
-            storage.mark(self.spark, f"{self._snapshot(version)}/_RUN_DATE={run_date.isoformat()}")
+            storage.mark(self.spark, f"{self._snapshot(version)}/{RUN_LABEL}{run_date.isoformat()}")
         storage.mark(self.spark, f"{self._snapshot(version)}/{COMMIT_MARKER}")
-        return version
+        return rows
+
+
+class PlainRegistry:
+    """The rider registry as one plain folder with a JSON Lines file, which jobs of another system read as well.
+
+    A new registry is written beside the folder and takes its place once complete.
+    The folder that was there first is set aside as ``<path>.replaced-...`` and
+    left to its owner; those written through this object are deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._own = False
+
+    def _set_aside(self) -> list[str]:
+        parent, name = self.path.rsplit("/", 1)
+        return [f"{parent}/{n}" for n in sorted(storage.child_dirs(self.spark, parent)) if n.startswith(f"{name}.replaced-")]
+
+    def read(self) -> DataFrame:
+        """The registry.  If a replacement stopped between its two renames, the old folder is put back first."""
+        if not storage.exists(self.spark, self.path) and self._set_aside():
+            log.warning("putting back %s, whose replacement was not finished", self._set_aside()[-1])
+            storage.rename(self.spark, self._set_aside()[-1], self.path)
+        return storage.read_or_empty(self.spark, self.path, REGISTRY, "registry", "json")
+
+    def replace(self, registry: DataFrame) -> int:
+        """Write ``registry``, then let it take the old one's place; returns its number of rows."""
+        stamp = f"{time.time_ns():020d}"
+        staged, old = f"{self.path}.staged-{stamp}", f"{self.path}.replaced-{stamp}"
+        rows = storage.write_counted(registry.select(*REGISTRY_COLUMNS).distinct(), staged, "json", "errorifexists", single_file=True)
+        existed = storage.exists(self.spark, self.path)
+        if existed:
+            storage.rename(self.spark, self.path, old)
+        storage.rename(self.spark, staged, self.path)
+        if existed and self._own:
+            storage.remove_own_folder(self.spark, old)
+        self._own = True
+        return rows
 
 
 class DayStore:
     """A table partitioned by ``start_date``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema=None, dedupe: bool = True, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, schema=None, dedupe: bool = True, file_format: str = "parquet",
+                 single_file: bool = False):
         self.spark = spark
+        self.single_file = single_file
         self.root = root.rstrip("/")
         self.schema = schema
         self.dedupe = dedupe
@@ -142,14 +216,14 @@ class DayStore:
                 log.warning("no partition for %s under %s; reading it as empty", day, self.root)
         if not present:
             return storage.empty_frame(self.spark, self.schema)
-        df = (self.spark.read.schema(self.schema).options(**storage.FORMAT_OPTIONS, basePath=self.root)
-              .format(self.file_format).load(present))
+        df = storage.load(self.spark, present, self.schema, self.file_format, basePath=self.root)
         return df.select(*column_names(self.schema))
 
-    def write_day(self, df: DataFrame, day: dt.date) -> None:
-        """Replace one day as a whole; no rows clears the day."""
+    def write_day(self, df: DataFrame, day: dt.date) -> int:
+        """Replace one day as a whole and return its number of rows; no rows clears the day."""
         rows = df.where(F.col("start_date") == F.lit(day)) if "start_date" in df.columns else df
-        storage.overwrite_partition(self._prepared(rows), self.root, {"start_date": day.isoformat()}, self.file_format)
+        return storage.overwrite_partition(self._prepared(rows), self.root, {"start_date": day.isoformat()}, self.file_format,
+                                           self.single_file)
 
     def days(self) -> list[dt.date]:
         """The days that have a partition."""
@@ -161,9 +235,12 @@ class DayStore:
         for day in days:
             self.write_day(storage.empty_frame(self.spark, self.schema), day)
 
-    def write_days(self, df: DataFrame) -> None:
-        """Replace every day present in ``df``; other days stay untouched."""
-        storage.overwrite_partitions(self._prepared(df), self.root, ["start_date"], self.file_format)
+    def write_days(self, df: DataFrame) -> set[dt.date]:
+        """Replace every day present in ``df`` and return these days; others stay untouched."""
+        written = Observation()
+        rows = self._prepared(df).observe(written, F.collect_set("start_date").alias("days"))
+        storage.overwrite_partitions(rows, self.root, ["start_date"], self.file_format, self.single_file)
+        return set(written.get.get("days", []))
 
 
 def trip_store(spark: SparkSession, root: str, schema=TRIPS) -> DayStore:
@@ -172,8 +249,8 @@ def trip_store(spark: SparkSession, root: str, schema=TRIPS) -> DayStore:
 
 
 def duration_store(spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS,
-                   file_format: str = "parquet") -> DayStore:
-    return DayStore(spark, root, duration_schema(keys), file_format=file_format)
+                   file_format: str = "parquet", single_file: bool = False) -> DayStore:
+    return DayStore(spark, root, duration_schema(keys), file_format=file_format, single_file=single_file)
 
 
 class RetentionStore:
@@ -205,10 +282,10 @@ class RetentionStore:
         df = self.spark.read.schema(data_schema).parquet(path)
         return df.withColumn("start_date", F.lit(day)).select(*column_names(self.schema)).distinct()
 
-    def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> None:
-        """Replace one (stage, cohort day) partition; ``rows`` are distinct, and no rows clear it."""
+    def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> int:
+        """Replace one (stage, cohort day) partition and return its number of rows; ``rows`` are distinct, and no rows clear it."""
         data = rows.select(*column_names(self.schema))
-        storage.overwrite_partition(data, self.root, {"stage": stage, "start_date": day.isoformat()})
+        return storage.overwrite_partition(data, self.root, {"stage": stage, "start_date": day.isoformat()})
 
     def write_stages(self, rows: DataFrame, dedupe: bool = True) -> None:
         """Replace exactly the (stage, start_date) partitions present in ``rows``."""
@@ -223,6 +300,10 @@ class RetentionStore:
 class JsonRetentionStore(RetentionStore):
     """Retention as JSON Lines: the seed in ``<root>/start_date=D/``, stage S in ``<root>/S/start_date=D/``."""
 
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS, single_file: bool = False):
+        super().__init__(spark, root, keys)
+        self.single_file = single_file
+
     def _stage_root(self, stage: int) -> str:
         return f"{self.root}/{stage}" if stage else self.root
 
@@ -234,17 +315,23 @@ class JsonRetentionStore(RetentionStore):
                   .withColumn("stage", F.lit(stage)) for stage in (SEED_STAGE, *RETENTION_LAGS) for root in [self._stage_root(stage)]]
         return functools.reduce(DataFrame.unionByName, stages).select(*column_names(self.state))
 
+    def days(self, stage: int = SEED_STAGE) -> list[dt.date]:
+        """The cohort days that have the stage."""
+        names = storage.child_dirs(self.spark, self._stage_root(stage))
+        return [dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("start_date=")]
+
     def read_stage(self, stage: int, day: dt.date) -> DataFrame:
         rows = storage.read_or_empty(self.spark, self.stage_path(stage, day), self.schema, f"retention stage {stage}", "json",
                                      basePath=self._stage_root(stage))
         return rows.select(*column_names(self.schema)).distinct()
 
-    def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> None:
-        storage.overwrite_partition(rows.select(*column_names(self.schema)), self._stage_root(stage),
-                                    {"start_date": day.isoformat()}, "json")
+    def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> int:
+        return storage.overwrite_partition(rows.select(*column_names(self.schema)), self._stage_root(stage),
+                                           {"start_date": day.isoformat()}, "json", self.single_file)
 
     def write_stages(self, rows: DataFrame, dedupe: bool = True) -> None:
-        rows = rows.distinct() if dedupe else rows
+        rows = (rows.distinct() if dedupe else rows).persist()  # read once for each stage
         for stage in (SEED_STAGE, *RETENTION_LAGS):
             storage.overwrite_partitions(rows.where(F.col("stage") == stage).select(*column_names(self.schema)),
-                                         self._stage_root(stage), ["start_date"], "json")
+                                         self._stage_root(stage), ["start_date"], "json", self.single_file)
+        rows.unpersist()

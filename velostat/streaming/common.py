@@ -23,10 +23,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_columns: list
     overwrite_partitions(df.withColumn(BATCH, F.lit(batch_id)), root, [*(partition_columns or []), BATCH])
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str, output_mode: str = "append") -> StreamingQuery:
     """Process everything available now, batch by batch, then stop."""
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(output_mode)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
