@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -125,12 +126,21 @@ def partition_path(root: str, spec: dict) -> str:
     return f"{root.rstrip('/')}/{parts}"
 
 
+def observed(observation: Observation, name: str):
+    """A value observed by a finished write; None where Spark knew that nothing is written and left the observation out."""
+    try:
+        return observation.get.get(name)
+    except Py4JJavaError:
+        return None
+
+
 def write_counted(df: DataFrame, path: str, file_format: str = "parquet", mode: str = "overwrite", single_file: bool = False) -> int:
     """Write ``df`` to a folder and return its number of rows, counted by the tasks that write them."""
     counted = Observation()
     rows = (df.repartition(1) if single_file else df).observe(counted, F.count(F.lit(1)).alias("rows"))
     rows.write.mode(mode).options(**FORMAT_OPTIONS).format(file_format).save(path)
-    return counted.get.get("rows", 0)
+    rows = observed(counted, "rows")
+    return df.count() if rows is None else rows
 
 
 def overwrite_partition(df: DataFrame, root: str, spec: dict, file_format: str = "parquet", single_file: bool = False) -> int:

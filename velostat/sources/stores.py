@@ -240,7 +240,8 @@ class DayStore:
         written = Observation()
         rows = self._prepared(df).observe(written, F.collect_set("start_date").alias("days"))
         storage.overwrite_partitions(rows, self.root, ["start_date"], self.file_format, self.single_file)
-        return set(written.get.get("days", []))
+        days = storage.observed(written, "days")
+        return {r["start_date"] for r in df.select("start_date").distinct().collect()} if days is None else set(days)
 
 
 def trip_store(spark: SparkSession, root: str, schema=TRIPS) -> DayStore:
