@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from velostat.llm import (byte_bpe, exact_copies, language_id, near_copies, near_vectors, repeated_passages, site_quality,
                           source_mix, token_counts, token_files)
+from velostat.llm.blocks import strays_in_blocks
 from velostat.llm.workers import small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,6 +77,30 @@ def test_near_copies_match_all_pairs(spark, odd_documents):
         (d, len(sets[d]), group[d], group[d] == d) for d in sets}
 
 
+def test_thousands_of_near_copies_are_one_group(spark):
+    """Copies with two words changed, one chain of copies that drift apart, and unrelated texts."""
+    words = prose(80, 200).split()
+    texts = [" ".join(w if i not in (n * 7 % 200, n * 13 % 200) else f"x{n}" for i, w in enumerate(words)) for n in range(4000)]
+    chain = prose(81, 200).split()
+    for n in range(40):
+        chain[n * 5] = f"y{n}"
+        texts.append(" ".join(chain))
+    texts += [prose(9000 + n, 100) for n in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_copies.group_near_copies(docs).collect()}
+    assert found == {i: 0 if i < 4000 else 4000 if i < 4040 else i for i in range(len(texts))}
+
+
+def test_strays_meet_each_row_of_their_key_once(spark):
+    rows = spark.range(3000).select(F.lit(5).alias("key"), F.lit(3000).alias("size"), F.col("id").alias("doc_id"),
+                                    F.when(F.col("id") % 1000 == 0, F.col("id")).otherwise(1).alias("group"),
+                                    F.lit(1).alias("largest"), F.lit(3).alias("n_strays"))
+    placed = strays_in_blocks(rows, 100).select("doc_id", "part", "block").toPandas()
+    assert (placed["part"] == 1).sum() == 3000 and (placed["part"] == 0).sum() == 3 * 30
+    met = placed[placed["part"] == 0].merge(placed[placed["part"] == 1], on="block")
+    assert len(met) == len(met[["doc_id_x", "doc_id_y"]].drop_duplicates()) == 3 * 3000
+
+
 def test_near_copies_of_odd_rows(odd_documents):
     rows = near_copies.group_near_copies(odd_documents).collect()
     assert len(rows) == odd_documents.count()

@@ -7,10 +7,13 @@ that may be wrong, leaving that one out, and documents that share such a key
 are candidates: no pair below that signature distance is missed.  Candidates
 are confirmed on their full shingle sets.
 
-Documents with equal shingle sets are first reduced to one.  The pairs of keys
-with few documents are listed, so that a pair which shares many keys is
-confirmed once.  The documents of a key with many are compared in blocks, which
-return one link per document instead of all pairs.
+Documents with equal shingle sets are first reduced to one.  Each document is
+then compared with one representative, the first document of most of its keys.
+That joins nearly all copies of a text with one comparison each.  Only pairs
+that are not yet in one group are left: those of keys with few documents are
+listed, so that a pair which shares many keys is confirmed once.  In a key with
+many, the documents outside its largest group are compared with all others in
+blocks, which return one link per document instead of all pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostat.llm.blocks import each_block, in_blocks, roots, to_compare
+from velostat.llm.blocks import each_block, roots, strays_in_blocks, to_compare
 from velostat.llm.components import connected_components
 from velostat.llm.ngrams import LOWERED, blocks, mixed, window_hashes, word_hashes
 from velostat.llm.staging import staged, unused_name
@@ -126,23 +129,42 @@ def _similar_in_block(block: pa.Table, percent: int) -> pa.RecordBatch:
 def _links(docs: DataFrame, signed: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Links a, b that connect all documents with similar shingle sets."""
     linkable = signed.where("doc_id IS NOT NULL AND set_digest IS NOT NULL")
-    # Equal sets have equal keys and sizes.  Joins with a written table can be split where one set is very frequent.
+    # Equal sets have equal keys and sizes.  Joins with a written table can be split where one key is very frequent.
     distinct = staged(linkable.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     indexed = (linkable.join(distinct, ["set_digest", "doc_id"], "left_semi")
                .select("doc_id", "n_shingles", F.explode("keys").alias("key")).dropDuplicates(["doc_id", "key"]))
-    sizes = indexed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = staged(indexed.join(sizes, "key"), "shared-keys")
+    shared = staged(indexed.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1"), "key-sizes")
+    members = staged(indexed.join(shared, "key"), "shared-keys")
     sets = staged(_with_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), n_words), "shingle-sets")
 
-    few = members.where(F.col("size") <= LISTED_PAIRS_UP_TO).select("key", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"))
+    to_first = (members.where("doc_id <> first").groupBy(F.col("doc_id").alias("b"))
+                .agg(F.mode("first", True).alias("a")).select("a", "b"))
+    groups = staged(connected_components(_similar(to_first, sets, percent)), "first-groups")
+    same_set = linkable.join(distinct.withColumnRenamed("doc_id", "b"), "set_digest").select(F.col("doc_id").alias("a"), "b")
+    return (same_set.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            .unionByName(_links_between_groups(members, groups, sets, percent)))
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links a, b that connect similar documents which share a key but no group yet."""
+    grouped = staged(members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .select("key", "size", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "grouped-keys")
+    in_group = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
+    several = staged(in_group.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
+                                                 (F.sum("n") - F.max("n")).alias("n_strays")).where("n_strays > 0"), "keys-of-several-groups")
+    still_open = grouped.join(several, "key")
+
+    few = still_open.where(F.col("size") <= LISTED_PAIRS_UP_TO)
+    one, other = (few.select("key", F.col("doc_id").alias(d), F.col("n_shingles").alias(n), F.col("group").alias(g))
+                  for d, n, g in (("a", "n", "group_a"), ("b", "m", "group_b")))
     alike_in_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    pairs = (few.join(few.select("key", F.col("a").alias("b"), F.col("n").alias("m")), "key")
-             .where((F.col("a") < F.col("b")) & alike_in_size).select("a", "b").distinct())
-    many = in_blocks(members.where(F.col("size") > LISTED_PAIRS_UP_TO), ["key"], "doc_id", BLOCK).join(sets, "doc_id")
-    in_many = (many.select("block", "doc_id", "part", "shingles").repartition("block").sortWithinPartitions("block")
+    pairs = one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & alike_in_size)
+
+    many = strays_in_blocks(still_open.where(F.col("size") > LISTED_PAIRS_UP_TO), BLOCK)
+    in_many = (many.join(sets, "doc_id").select("block", "doc_id", "part", "shingles")
+               .repartition("block").sortWithinPartitions("block")
                .mapInArrow(lambda batches: (_similar_in_block(b, percent) for b in each_block(batches)), "a long, b long"))
-    same_set = linkable.join(distinct.withColumnRenamed("doc_id", "b"), "set_digest").select(F.col("doc_id").alias("a"), "b")
-    return same_set.unionByName(_similar(pairs, sets, percent)).unionByName(in_many)
+    return _similar(pairs.select("a", "b").distinct(), sets, percent).unionByName(in_many)
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 5,
