@@ -19,7 +19,7 @@ import datetime as dt
 import functools
 import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ from velostat.schemas import (
     retention_schema,
     state_schema,
 )
+from velostat.session import new_work_dir
 from velostat.sources import storage
 
 log = logging.getLogger("velostat")
@@ -131,6 +132,29 @@ class RegistryStore:
             storage.remove_own_folder(self.spark, self._snapshot(version))
             self._written.remove(version)
 
+    def rewrite_older_snapshots(self, kept: Callable[[DataFrame], DataFrame]) -> None:
+        """Leave in every snapshot but the current one only the rows that ``kept`` returns of it.
+
+        Snapshots keep their run dates, so these can still be run again, and one that
+        loses nothing isn't touched.  Those that were never finished are emptied.  Of a
+        registry that was taken over, the store keeps a copy of the rows left; the
+        folder itself belongs to its owner.
+        """
+        current = self.current_version()
+        for version in [v for v in self._all_versions() if v != current]:
+            path = self._snapshot(version)
+            names = storage.child_files(self.spark, path)
+            finished = COMMIT_MARKER in names
+            before = self.read_version(version) if finished else storage.empty_frame(self.spark, REGISTRY)
+            copy = new_work_dir(self.spark, "snapshot-copy")
+            if storage.write_counted(kept(before), copy) < before.count() or not finished:
+                if LOCATION in names:
+                    log.warning("%s was taken over and still holds the rows removed here", storage.read_mark(self.spark, f"{path}/{LOCATION}"))
+                storage.write_counted(storage.load(self.spark, copy, REGISTRY), path, self.file_format)
+                for name in [n for n in names if n.startswith(RUN_LABEL)] + [COMMIT_MARKER] * finished:
+                    storage.mark(self.spark, f"{path}/{name}")
+            storage.remove_own_folder(self.spark, copy)
+
     def replace(self, registry: DataFrame, run_date: dt.date | None = None) -> int:
         """Stage ``registry`` as a new snapshot, make it current once complete, and return its number of rows.
 
