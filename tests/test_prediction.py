@@ -2,6 +2,7 @@
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from velostat.operators.retention import first_seen_from_days, rider_days
@@ -47,3 +48,13 @@ def test_predictions_cover_pending_new_riders_only(spark, small_tables):
     # A flag is shown as pending until its own day has come.
     assert all((r["day_3_retention"] == -1) == ((as_of - r["start_date"]).days < 3) for r in rows if r["start_date"] not in unfinished)
     assert all(0.0 <= r["day_7_probability"] <= 1.0 for r in rows)
+
+
+def test_riders_are_scored_in_a_session_that_observed_a_write(spark, tmp_path):
+    rows = spark.range(40).selectExpr("double(id % 3) AS route_rows", "1.0D AS mean_duration", "1.0D AS is_subscriber",
+                                      "int(id % 2) AS day_1_retention", "0 AS day_3_retention", "int(id % 4) - 1 AS day_7_retention")
+    counted = Observation()
+    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(f"{tmp_path}/rows")
+    assert counted.get == {"rows": 40}
+    _, scored = train_and_score(rows.where("day_7_retention < 2"))
+    assert scored.select("probability").count() == len(scored.select("probability").collect()) == 10

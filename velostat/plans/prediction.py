@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -72,7 +72,10 @@ def train_and_score(examples: DataFrame, seed: int = 7):
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, labelCol="label"),
     ])
-    model = pipeline.fit(with_flag_features(as_seen_earlier(labeled)))
+    # A model that was just fitted refers to its session, which can't be sent to tasks once it has observed a write.
+    path = f"{new_work_dir(examples.sparkSession, 'model')}/model"
+    pipeline.fit(with_flag_features(as_seen_earlier(labeled))).save(path)
+    model = PipelineModel.load(path)
     pending = examples.where(F.col("day_7_retention") < 0)
     return model, model.transform(with_flag_features(pending))
 
