@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from velostat.operators.aggregation import mean_duration
+from velostat.operators.aggregation import distinct_rows, mean_duration
 from velostat.schemas import REGISTRY, TRIP_COLUMNS
 from velostat.sources.stores import DayStore, RegistryStore
 from velostat.sources.trip_lines import parse_trip_lines, read_trip_line_files, validate_trip_lines
@@ -111,3 +111,12 @@ def test_missing_registry_reads_empty_and_snapshots_replace_atomically(spark, tm
     assert store.committed_versions() == [1, 2]
     assert sorted(r.user_id for r in store.read().collect()) == ["r1", "r2"]
     assert store.read().where(F.col("user_id") == "r1").first().first_timestamp == ts
+
+
+def test_rows_are_dealt_out_before_repeats_are_removed(spark, capsys):
+    rows = spark.createDataFrame([(n, "x") for n in (1, 2, None)] * 2, "user_id long, zip_code string")
+    found = distinct_rows(rows)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert sorted(found.collect(), key=str) == [(1, "x"), (2, "x"), (None, "x")]
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")  # a plan is printed from its end

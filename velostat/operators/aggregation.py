@@ -31,5 +31,9 @@ def earliest_per_user(activity: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row deduplication; NULL equals NULL."""
-    return df.distinct()
+    """Whole-row deduplication; NULL equals NULL.
+
+    Repeats are rare, so rows are dealt out first: collecting those of a whole
+    input split before the shuffle would take much memory and remove few.
+    """
+    return df.repartition(*df.columns).distinct()
