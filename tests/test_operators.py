@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregation import distinct_rows, mean_duration
+from velostat.operators.joins import attach_first_seen
 from velostat.schemas import REGISTRY, TRIP_COLUMNS
 from velostat.sources.stores import DayStore, RegistryStore
 from velostat.sources.trip_lines import parse_trip_lines, read_trip_line_files, validate_trip_lines
@@ -120,3 +121,13 @@ def test_rows_are_dealt_out_before_repeats_are_removed(spark, capsys):
     plan = capsys.readouterr().out
     assert sorted(found.collect(), key=str) == [(1, "x"), (2, "x"), (None, "x")]
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")  # a plan is printed from its end
+
+
+def test_first_seen_times_are_attached_without_sorting_trips(spark, capsys):
+    trips = spark.range(4).selectExpr("string(nullif(id % 3, 0)) AS user_id", "id AS trip_id")
+    registry = spark.createDataFrame([("1", dt.datetime(2024, 1, 1)), ("1", dt.datetime(2024, 1, 1)), (None, dt.datetime(2024, 1, 2))], REGISTRY)
+    found = attach_first_seen(trips, registry)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(0, None), (1, dt.datetime(2024, 1, 1)), (2, None), (3, None)]
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan

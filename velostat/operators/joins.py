@@ -19,9 +19,10 @@ def attach_first_seen(trips: DataFrame, registry: DataFrame) -> DataFrame:
     """Every trip with its rider's registered first_timestamp (NULL when unregistered).
 
     The registry has one row per rider, so adaptive execution can split the
-    trips of a very frequent one over many tasks.
+    trips of a very frequent one over many tasks.  Tasks hold their part of the
+    registry in memory and read the trips past it, without sorting them.
     """
-    return trips.join(unique_registry(registry), "user_id", "left")
+    return trips.join(unique_registry(registry).hint("shuffle_hash"), "user_id", "left")
 
 
 def attach_returning_users(rows: DataFrame, returners: DataFrame, lag: int) -> DataFrame:
