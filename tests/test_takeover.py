@@ -11,12 +11,12 @@ from test_reruns import WEEK, rows_of, trips_frame
 from velostat.plans.corrections import correct_stages
 from velostat.plans.duration import daily_duration
 from velostat.plans.registry import merge_registry
-from velostat.plans.retention import retention_as_scheduled, retention_chain, stages_of_chain
+from velostat.plans.retention import retention_as_scheduled, retention_chain, stages_of_chain, store_chain
 from velostat.plans.schedule import Schedule, latest_stages
 from velostat.plans.takeover import PlainDeployment
 from velostat.plans.totals import daily_totals, mean_duration_between, store_day_totals, totals_store
 from velostat.schemas import REGISTRY
-from velostat.sources.stores import PlainRegistry, RegistryStore, RetentionStore
+from velostat.sources.stores import JsonRetentionStore, PlainRegistry, RegistryStore, RetentionStore
 
 SEEN = {"a": dt.datetime(2023, 12, 1, 8), "b": dt.datetime(2023, 12, 2, 9, 30, 0, 123456), "c": None}
 
@@ -88,6 +88,30 @@ def test_a_deployment_is_taken_over_and_caught_up_on(spark, old_registry, tmp_pa
     assert {p: p.read_bytes() for p in (tmp_path / "old" / "retention").rglob("*.json")} == stages
 
 
+def test_packed_files_are_one_a_folder_and_read_like_plain_ones(spark, tmp_path):
+    trips = trips_frame(spark, [(day, user, day) for day in WEEK for user in "ab"])
+    found = {}
+    for kind in ("json", "json.gz"):
+        root = f"{tmp_path}/{kind}"
+        deployment = PlainDeployment(spark, f"{root}/users", f"{root}/duration", f"{root}/retention", file_format=kind)
+        found[kind] = rows_of(deployment.catch_up(trips, WEEK[0], WEEK[-1]))
+        for name in ("duration", "retention"):
+            folders = {p.parent for p in (tmp_path / kind / name).rglob("part-*")}
+            assert folders and all(len(list(folder.glob(f"part-*.{kind}"))) == 1 for folder in folders)
+    assert found["json"] == found["json.gz"] and len(found["json"]) == 2 * len(WEEK)
+    seeds = spark.read.json(f"{tmp_path}/json.gz/retention/start_date={WEEK[0]}")
+    assert {r["user_id"] for r in seeds.collect()} == {"a", "b"}
+
+
+def test_stages_stored_from_finished_rows_are_those_that_lead_to_them(spark, tmp_path):
+    trips = trips_frame(spark, [(day, user, day) for day in WEEK for user in "ab"])
+    rows = retention_chain(trips, spark.createDataFrame([], REGISTRY), WEEK[-1])
+    for kind in (RetentionStore, JsonRetentionStore):
+        store = kind(spark, f"{tmp_path}/{kind.__name__}")
+        store_chain(store, rows, WEEK[-1])
+        assert rows_of(store.read_all()) == rows_of(stages_of_chain(rows, WEEK[-1]).select(*store.state.names))
+
+
 def test_only_stages_with_wrong_flags_are_rewritten(spark, tmp_path):
     day = lambda n: WEEK[0] + dt.timedelta(days=n)
     trips = trips_frame(spark, [(day(n), user, day(n)) for user in "xy" for n in (0, 1, 3)] + [(day(5), "x", day(0) - dt.timedelta(days=4))]

@@ -10,6 +10,7 @@ duration rows once (see :func:`retention_chain`).
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 from collections.abc import Sequence
 
@@ -235,13 +236,22 @@ def stages_of_chain(rows: DataFrame, as_of: dt.date, lags: Sequence[int] = RETEN
     return rows.withColumn("stage", stage).where(F.date_add("start_date", F.col("stage")) <= F.lit(as_of)).withColumns(flags)
 
 
+def store_chain(store: RetentionStore, rows: DataFrame, as_of: dt.date, lags: Sequence[int] = RETENTION_LAGS) -> None:
+    """Store the stages of :func:`stages_of_chain`."""
+    def stage_rows(stage: int, finished: DataFrame) -> DataFrame:
+        later = {flag_column(n): F.lit(PENDING) for n in lags if n > stage}
+        return finished.where(F.date_add("start_date", stage) <= F.lit(as_of)).withColumns(later)
+
+    store.write_stages_of(rows, {stage: functools.partial(stage_rows, stage) for stage in (SEED_STAGE, *lags)})
+
+
 def retention_chain_as_json(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Store all stages of the recomputed retention, and the registry they use, as JSON Lines; return the stages as stored."""
     trips, day, work = trips_of(spark, tables_dir), _as_of(as_of), new_work_dir(spark, "retention-json")
     registry = RegistryStore(spark, f"{work}/registry", "json")
     registry.replace(merge_registry(read_registry_table(spark, tables_dir), trips))
-    store = JsonRetentionStore(spark, f"{work}/retention")
-    store.write_stages(stages_of_chain(retention_chain(trips, registry.read(), day), day), dedupe=False)
+    store = JsonRetentionStore(spark, f"{work}/retention", file_format="json.gz")
+    store_chain(store, retention_chain(trips, registry.read(), day), day)
     return store.read_all()
 
 
@@ -249,7 +259,7 @@ def store_scheduled_stages(spark: SparkSession, tables_dir: str, as_of: dt.date)
     """A store with every stage of every loaded cohort day, as the daily runs up to ``as_of`` leave them."""
     store = RetentionStore(spark, f"{new_work_dir(spark, 'retention')}/retention")
     rows = retention_as_scheduled(trips_of(spark, tables_dir), read_registry_table(spark, tables_dir), as_of)
-    store.write_stages(stages_of_chain(rows, as_of), dedupe=False)
+    store_chain(store, rows, as_of)
     return store
 
 

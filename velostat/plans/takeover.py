@@ -18,20 +18,25 @@ from pyspark.sql import functions as F
 from velostat.plans.common import as_date, filed_through, filing_days
 from velostat.plans.duration import daily_duration
 from velostat.plans.registry import update_registry
-from velostat.plans.retention import retention_as_scheduled, stages_of_chain
+from velostat.plans.retention import retention_as_scheduled, store_chain
 from velostat.plans.schedule import latest_stages, resume
 from velostat.schemas import DURATION_KEYS
 from velostat.sources.stores import JsonRetentionStore, PlainRegistry, duration_store
 
 
 class PlainDeployment:
-    """The stores of such a deployment."""
+    """The stores of such a deployment.
 
-    def __init__(self, spark: SparkSession, registry: str, durations: str, retention: str, keys: Sequence[str] = DURATION_KEYS):
+    With ``file_format`` "json.gz" durations and stages are written packed, to a tenth of the
+    size or less, where the other jobs read them with Spark.  Files of both kinds are read.
+    """
+
+    def __init__(self, spark: SparkSession, registry: str, durations: str, retention: str, keys: Sequence[str] = DURATION_KEYS,
+                 file_format: str = "json"):
         self.keys = keys
         self.registry = PlainRegistry(spark, registry)
-        self.durations = duration_store(spark, durations, keys, "json", single_file=True)
-        self.retention = JsonRetentionStore(spark, retention, keys, single_file=True)
+        self.durations = duration_store(spark, durations, keys, file_format, single_file=True)
+        self.retention = JsonRetentionStore(spark, retention, keys, single_file=True, file_format=file_format)
 
     def catch_up(self, trips: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
         """Do what the daily runs of ``first`` to ``last`` would; returns each cohort day's highest stage as stored.
@@ -49,6 +54,6 @@ class PlainDeployment:
         if new:
             self.durations.write_days(daily_duration(trips.where(F.col("start_date").isin(new)), self.keys))
             rows = retention_as_scheduled(trips, registry, last, keys=self.keys, base=self.durations.read_days(new))
-            self.retention.write_stages(stages_of_chain(rows, last), dedupe=False)
+            store_chain(self.retention, rows, last)
         update_registry(self.registry, trips)
         return latest_stages(self.retention.read_all())

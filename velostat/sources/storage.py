@@ -10,7 +10,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,8 @@ log = logging.getLogger("velostat")
 # Options of JSON Lines tables: timestamps keep their microseconds, and a column
 # that is null in a whole file is still there.  Parquet ignores them.
 FORMAT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# Ending of a file format whose files are packed with gzip, as in "json.gz".  Spark's readers unpack them by their names.
+PACKED = ".gz"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,6 +93,7 @@ def load(spark: SparkSession, path: str | list[str], schema: T.StructType, file_
 
     JSON Lines may write times with a space or a T before the hour and up to six decimals.
     """
+    file_format = file_format.removesuffix(PACKED)
     reader = spark.read.options(**FORMAT_OPTIONS, **options).format(file_format)
     if file_format != "json":
         return reader.schema(schema).load(path)
@@ -134,11 +137,16 @@ def observed(observation: Observation, name: str):
         return None
 
 
+def _writer(df: DataFrame, file_format: str) -> DataFrameWriter:
+    writer = df.write.options(**FORMAT_OPTIONS).format(file_format.removesuffix(PACKED))
+    return writer.option("compression", "gzip") if file_format.endswith(PACKED) else writer
+
+
 def write_counted(df: DataFrame, path: str, file_format: str = "parquet", mode: str = "overwrite", single_file: bool = False) -> int:
     """Write ``df`` to a folder and return its number of rows, counted by the tasks that write them."""
     counted = Observation()
     rows = (df.repartition(1) if single_file else df).observe(counted, F.count(F.lit(1)).alias("rows"))
-    rows.write.mode(mode).options(**FORMAT_OPTIONS).format(file_format).save(path)
+    _writer(rows, file_format).mode(mode).save(path)
     rows = observed(counted, "rows")
     return df.count() if rows is None else rows
 
@@ -149,19 +157,21 @@ def overwrite_partition(df: DataFrame, root: str, spec: dict, file_format: str =
 
 
 def overwrite_partitions(df: DataFrame, root: str, partition_columns: list[str], file_format: str = "parquet",
-                         single_file: bool = False) -> None:
+                         single_file: bool = False, dealt: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by few tasks (adaptive execution splits oversized ones and merges
     small ones) instead of every task writing a small file into every folder.
     With ``single_file`` each partition is written by one task as one file.
+    Rows that are ``dealt`` out already are written as they lie.
     """
-    dealt = df.repartition(*partition_columns) if single_file else df.hint("rebalance", *partition_columns)
+    rows = df
+    if not dealt:
+        rows = df.repartition(*partition_columns) if single_file else df.hint("rebalance", *partition_columns)
     (
-        dealt.write.mode("overwrite")
+        _writer(rows, file_format).mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
-        .options(**FORMAT_OPTIONS).format(file_format)
         .save(root)
     )

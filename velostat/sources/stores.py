@@ -10,7 +10,8 @@
   and 7 in ``stage=S/start_date=D`` partitions; a run replaces exactly one.
 * :class:`JsonRetentionStore` keeps the stages in folders of their own.
 
-Tables are Parquet, or JSON Lines where ``file_format`` is "json".
+Tables are Parquet, or JSON Lines where ``file_format`` is "json".  With "json.gz"
+these files are packed, which Spark's readers see by their names.
 """
 
 from __future__ import annotations
@@ -281,11 +282,16 @@ def duration_store(spark: SparkSession, root: str, keys: Sequence[str] = DURATIO
 class RetentionStore:
     """Retention seed and stages: ``<root>/stage=S/start_date=D/``, grouped by ``keys``."""
 
+    file_format, single_file = "parquet", False
+
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema, self.state = retention_schema(keys), state_schema(keys)
 
+    def _stage_root(self, stage: int) -> str:
+        return f"{self.root}/stage={stage}"
+
     def stage_path(self, stage: int, day: dt.date) -> str:
         return storage.partition_path(self.root, {"stage": stage, "start_date": day.isoformat()})
 
@@ -317,6 +323,17 @@ class RetentionStore:
         data = rows.select(*column_names(self.state))
         storage.overwrite_partitions(data.distinct() if dedupe else data, self.root, ["stage", "start_date"])
 
+    def write_stages_of(self, rows: DataFrame, stages: dict[int, Callable[[DataFrame], DataFrame]]) -> None:
+        """Store stages that follow from the same rows, each by its function; days that a stage has no rows of stay untouched.
+
+        The rows are dealt out by day once for all stages, in ranges of like size, as kept rows aren't rebalanced.
+        """
+        dealt = (rows.repartition("start_date") if self.single_file else rows.repartitionByRange("start_date", "user_id")).persist()
+        for stage, rows_of in stages.items():
+            storage.overwrite_partitions(rows_of(dealt).select(*column_names(self.schema)), self._stage_root(stage), ["start_date"],
+                                         self.file_format, dealt=True)
+        dealt.unpersist()
+
     def import_state(self, state: DataFrame) -> None:
         """Load stored stages given as one table with a ``stage`` column, rows as stored."""
         self.write_stages(state, dedupe=False)
@@ -325,9 +342,10 @@ class RetentionStore:
 class JsonRetentionStore(RetentionStore):
     """Retention as JSON Lines: the seed in ``<root>/start_date=D/``, stage S in ``<root>/S/start_date=D/``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS, single_file: bool = False):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = DURATION_KEYS, single_file: bool = False,
+                 file_format: str = "json"):
         super().__init__(spark, root, keys)
-        self.single_file = single_file
+        self.single_file, self.file_format = single_file, file_format
 
     def _stage_root(self, stage: int) -> str:
         return f"{self.root}/{stage}" if stage else self.root
@@ -352,11 +370,11 @@ class JsonRetentionStore(RetentionStore):
 
     def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> int:
         return storage.overwrite_partition(rows.select(*column_names(self.schema)), self._stage_root(stage),
-                                           {"start_date": day.isoformat()}, "json", self.single_file)
+                                           {"start_date": day.isoformat()}, self.file_format, self.single_file)
 
     def write_stages(self, rows: DataFrame, dedupe: bool = True) -> None:
         rows = (rows.distinct() if dedupe else rows).persist()  # read once for each stage
         for stage in (SEED_STAGE, *RETENTION_LAGS):
             storage.overwrite_partitions(rows.where(F.col("stage") == stage).select(*column_names(self.schema)),
-                                         self._stage_root(stage), ["start_date"], "json", self.single_file)
+                                         self._stage_root(stage), ["start_date"], self.file_format, self.single_file)
         rows.unpersist()
