@@ -170,7 +170,7 @@ def latest_stages(state: DataFrame) -> DataFrame:
     tops = state.groupBy("start_date").agg(
         F.max("stage").alias("top"), F.max(F.when(F.col("stage") == 0, 1)).alias("seeded")
     ).where(F.col("seeded") == 1)
-    return state.join(tops, "start_date").where(F.col("stage") == F.col("top")).select(
+    return state.join(F.broadcast(tops), "start_date").where(F.col("stage") == F.col("top")).select(
         *column_names(RETENTION_STATE)
     ).distinct()
 
@@ -197,7 +197,7 @@ def resume(store: RetentionStore, trips: DataFrame, registry: DataFrame, state_a
     for day in broken_days:
         log.warning("retention chain of cohort day %s is broken; leaving it unfilled", day)
 
-    latest = state.join(info, "start_date").where(F.col("stage") == F.col("top"))
+    latest = state.join(F.broadcast(info), "start_date").where(F.col("stage") == F.col("top"))
     latest = latest.where(~F.col("broken") & (F.col("top") < max(lags))).select(*RETENTION_COLUMNS, "top", "broken").distinct()
     # Later trips than the last due run can't return a rider of these cohort days; earlier ones may set first-seen times.
     last_due = info.where(~F.col("broken") & (F.col("top") < max(lags))).agg(F.date_add(F.max("start_date"), max(lags))).first()[0]
