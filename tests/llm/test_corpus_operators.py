@@ -91,6 +91,24 @@ def test_thousands_of_near_copies_are_one_group(spark):
     assert found == {i: 0 if i < 4000 else 4000 if i < 4040 else i for i in range(len(texts))}
 
 
+def test_near_copies_unlike_their_first_one_are_not_compared_for_each_key(spark, monkeypatch):
+    """Document 0 shares most keys with the others, which are similar to each other but not to it."""
+    words = prose(82, 200).split()
+    places = [(41, 83, 127, 169), *((n * 7 % 200, n * 13 % 200) for n in range(1, 900))]
+    texts = [" ".join(w if i not in changed else f"z{n}" for i, w in enumerate(words)) for n, changed in enumerate(places)]
+    compared = []
+
+    def counted(*args):
+        rows = strays_in_blocks(*args)
+        compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_copies, "strays_in_blocks", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len({r.component_id for r in near_copies.group_near_copies(docs).collect() if r.doc_id}) == 1
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_strays_meet_each_row_of_their_key_once(spark):
     rows = spark.range(3000).select(F.lit(5).alias("key"), F.lit(3000).alias("size"), F.col("id").alias("doc_id"),
                                     F.when(F.col("id") % 1000 == 0, F.col("id")).otherwise(1).alias("group"),

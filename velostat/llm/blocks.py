@@ -26,13 +26,14 @@ def in_blocks(rows: DataFrame, by: list[str], id_col: str, block_rows: int, over
             .drop("_size", "_other"))
 
 
-def strays_in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Each key's rows outside its largest group, in blocks with all rows of the key.
+def strays_in_blocks(rows: DataFrame, block_rows: int, others: DataFrame | None = None) -> DataFrame:
+    """Each key's rows outside its largest group, in blocks with all rows of the key, or with its rows in ``others``.
 
     ``rows`` has key, size, doc_id, group, largest (the key's largest group) and
-    n_strays (its rows outside that).  Adds ``block`` and ``part``: 0 for the
-    strays of a block, 1 for the rows to compare them with.  While a key has few
-    strays, each of its other rows is in one block only.
+    n_strays (its rows outside that); size is how many rows there are to compare
+    with.  Adds ``block`` and ``part``: 0 for the strays of a block, 1 for the rows
+    to compare them with.  While a key has few strays, each of its other rows is in
+    one block only.
     """
     def part_of(size):
         return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / block_rows)).cast("int")
@@ -42,7 +43,8 @@ def strays_in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
 
     strays = rows.where("group <> largest").withColumns({"stray_part": part_of("n_strays"), "part": F.lit(0)})
     strays = strays.withColumn("row_part", every_part("size"))
-    others = rows.withColumns({"row_part": part_of("size"), "part": F.lit(1)}).withColumn("stray_part", every_part("n_strays"))
+    others = (rows if others is None else others).withColumns({"row_part": part_of("size"), "part": F.lit(1)})
+    others = others.withColumn("stray_part", every_part("n_strays"))
     return strays.unionByName(others).withColumn("block", F.xxhash64("key", "stray_part", "row_part"))
 
 

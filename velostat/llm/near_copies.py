@@ -9,11 +9,12 @@ are confirmed on their full shingle sets.
 
 Documents with equal shingle sets are first reduced to one.  Each document is
 then compared with one representative, the first document of most of its keys.
-That joins nearly all copies of a text with one comparison each.  Only pairs
-that are not yet in one group are left: those of keys with few documents are
-listed, so that a pair which shares many keys is confirmed once.  In a key with
-many, the documents outside its largest group are compared with all others in
-blocks, which return one link per document instead of all pairs.
+That joins most copies of a text with one comparison each.  In keys with many
+documents, those outside the largest group are then compared with a sample of
+it.  Only pairs that are not yet in one group are left: those of keys with few
+documents are listed, so that a pair which shares many keys is confirmed once.
+In a key with many, the documents outside its largest group are compared with
+all others in blocks, which return one link per document instead of all pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostat.llm.blocks import each_block, roots, strays_in_blocks, to_compare
@@ -36,6 +37,8 @@ from velostat.sources.tables import table_path
 CHUNKS, CHUNK_SYMBOLS = 9, 5
 # Keys with more documents than this are compared in blocks of BLOCK documents.
 LISTED_PAIRS_UP_TO, BLOCK = 48, 512
+# Documents of a large group that others around it are compared with first.
+SAMPLED = 64
 _DRAW = np.random.default_rng(20)
 _XOR = _DRAW.integers(0, 2 ** 32, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint32)
 _TIMES = _DRAW.integers(0, 2 ** 31, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint32) * 2 + 1
@@ -140,30 +143,70 @@ def _links(docs: DataFrame, signed: DataFrame, n_words: int, percent: int) -> Da
     to_first = (members.where("doc_id <> first").groupBy(F.col("doc_id").alias("b"))
                 .agg(F.mode("first", True).alias("a")).select("a", "b"))
     groups = staged(connected_components(_similar(to_first, sets, percent)), "first-groups")
+    groups = _joined_by_samples(members, groups, sets, percent)
     same_set = linkable.join(distinct.withColumnRenamed("doc_id", "b"), "set_digest").select(F.col("doc_id").alias("a"), "b")
     return (same_set.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
             .unionByName(_links_between_groups(members, groups, sets, percent)))
 
 
-def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links a, b that connect similar documents which share a key but no group yet."""
+def _open_keys(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of keys that hold several groups, with the key's largest group and its number of documents outside that."""
     grouped = staged(members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                      .select("key", "size", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "grouped-keys")
     in_group = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
     several = staged(in_group.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
                                                  (F.sum("n") - F.max("n")).alias("n_strays")).where("n_strays > 0"), "keys-of-several-groups")
-    still_open = grouped.join(several, "key")
+    return grouped.join(several, "key")
+
+
+def _similar_in_blocks(in_blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links a, b that connect the similar documents of each block."""
+    return (in_blocks.join(sets, "doc_id").select("block", "doc_id", "part", "shingles")
+            .repartition("block").sortWithinPartitions("block")
+            .mapInArrow(lambda batches: (_similar_in_block(b, percent) for b in each_block(batches)), "a long, b long"))
+
+
+def _around_groups(many: DataFrame) -> DataFrame:
+    """Each largest group of frequent keys as one key: all documents that share such a key with it, each once.
+
+    ``pairs`` is how many comparisons the document would take part in if each key were compared for itself.
+    """
+    around = staged(many.groupBy("largest", "doc_id").agg(F.first("group").alias("group"), F.sum("n_strays").alias("pairs")), "around-groups")
+    sizes = staged(around.groupBy("largest").agg(F.count("*").alias("size"), F.count_if(F.col("group") != F.col("largest")).alias("n_strays"),
+                                                 F.sum("pairs").alias("pairs")), "sizes-around-groups")
+    return around.drop("pairs").join(sizes, "largest").withColumn("key", F.col("largest"))
 
+
+def _joined_by_samples(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups after documents of frequent keys were compared with a sample of the largest group around them.
+
+    Copies of one text that differ too much from its first document are like others of its group.
+    """
+    many = _open_keys(members, groups).where(F.col("size") > LISTED_PAIRS_UP_TO)
+    if many.isEmpty():
+        return groups
+    around = _around_groups(many).withColumn("size", F.lit(SAMPLED))
+    in_hash_order = Window.partitionBy("largest").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = around.where("group = largest").withColumn("n", F.row_number().over(in_hash_order)).where(F.col("n") <= SAMPLED).drop("n")
+    links = _similar_in_blocks(strays_in_blocks(around, BLOCK, sample), sets, percent)
+    return staged(connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))),
+                  "sampled-groups")
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links a, b that connect similar documents which share a key but no group yet."""
+    still_open = _open_keys(members, groups)
     few = still_open.where(F.col("size") <= LISTED_PAIRS_UP_TO)
     one, other = (few.select("key", F.col("doc_id").alias(d), F.col("n_shingles").alias(n), F.col("group").alias(g))
                   for d, n, g in (("a", "n", "group_a"), ("b", "m", "group_b")))
     alike_in_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
     pairs = one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & alike_in_size)
 
-    many = strays_in_blocks(still_open.where(F.col("size") > LISTED_PAIRS_UP_TO), BLOCK)
-    in_many = (many.join(sets, "doc_id").select("block", "doc_id", "part", "shingles")
-               .repartition("block").sortWithinPartitions("block")
-               .mapInArrow(lambda batches: (_similar_in_block(b, percent) for b in each_block(batches)), "a long, b long"))
+    # Keys around the same group are compared as one, unless that takes more comparisons.
+    many = still_open.where(F.col("size") > LISTED_PAIRS_UP_TO).drop("n_shingles")
+    around = _around_groups(many).where("size * n_strays <= pairs").drop("pairs")
+    by_key = many.join(around.select("largest").distinct(), "largest", "left_anti")
+    in_many = _similar_in_blocks(strays_in_blocks(by_key.unionByName(around), BLOCK), sets, percent)
     return _similar(pairs.select("a", "b").distinct(), sets, percent).unionByName(in_many)
 
 
