@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tokenizers
 from conftest_rows import edited, prose
@@ -264,6 +265,28 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark, odd_documents, tmp_
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(doc_id,5\)", plan)
 
 
+def test_pieces_are_looked_up_once_a_batch_and_give_the_tokenizers_ids():
+    # Made up: random strings of characters that tokenizers treat differently.
+    parts = ["a", "Zq", "é", "中文", " ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "'s", "'T", "don't", "’", "12", ".", ",",
+             "🎉", "\u0301", "»", "À", "\x00", "<|endoftext|>", "<|end"]
+    draw = random.Random(3)
+    texts = [None, *("".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)), " same words" * 10_000]
+    with open(f"{FOLDER}/byte_bpe_50k.json", "rb") as file:
+        encoder = token_files.PieceEncoder(file.read())
+    lookups = []
+
+    class Numbers(type(encoder.numbers)):
+        def __getitem__(self, piece):
+            lookups.append(piece)
+            return super().__getitem__(piece)
+
+    encoder.numbers = Numbers(encoder.numbers.default_factory)
+    column = pa.array(texts, pa.string())
+    found = [ids for start in (0, 2000, 4000) for ids in encoder.encode(column.slice(start, 2000), 2).to_pylist()]
+    assert found == [[*one.ids, 2] for one in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert lookups.count(b" same") == 1
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language_id.document_languages(spark, f"{data_root}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
