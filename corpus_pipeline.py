@@ -15,6 +15,7 @@ from velostat.llm.near_copies import drop_near_copies
 from velostat.llm.site_quality import good_documents
 from velostat.llm.source_mix import mixed_documents
 from velostat.llm.staging import staged
+from velostat.llm.workers import small_batches
 from velostat.sources.tables import table_path
 
 
@@ -39,8 +40,13 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
-    decoded = decode_ids(encode_texts(docs))
+    """Token ids of each document, and the text that they decode to.
+
+    The ids are stored in between, so that no task needs memory for encoding and decoding at once.
+    """
+    with small_batches(spark):
+        encoded = staged(encode_texts(docs), "corpus-ids")
+    decoded = decode_ids(encoded)
     return decoded.select("doc_id", "ids", decoded["decoded"].cast("string").alias("text"))
 
 
