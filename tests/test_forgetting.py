@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velostat.plans.duration import run_duration_days
-from velostat.plans.forgetting import forget_riders
+from velostat.plans.forgetting import forget_riders, mark_forgotten
 from velostat.schemas import REGISTRY, TRIPS
 from velostat.sources.stores import RegistryStore, RetentionStore, duration_store, trip_store
 
@@ -68,3 +68,18 @@ def test_unfinished_and_taken_over_snapshots_hold_no_forgotten_riders(spark, sto
     assert spark.read.parquet(f"{tmp_path}/registry/version=000004").isEmpty()
     assert 4 not in registry.committed_versions()
     assert spark.read.parquet(f"{tmp_path}/elsewhere").count() == 2
+
+
+def test_rows_of_other_riders_stay_where_they_lie_however_many_ask(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id div 1000 AS part", "concat(' r', id) AS user_id")
+    requests = spark.range(0, 4000, 100).selectExpr("concat('r', id) AS user_id")
+    at_most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the requests were too many for one task
+    try:
+        marked = mark_forgotten(rows, requests).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", at_most)
+    assert {r.user_id for r in marked if r.forgotten} == {f" r{n}" for n in range(0, 4000, 100)}
+    kept = [r for r in marked if not r.forgotten]
+    assert len(kept) == 3960
+    assert len({(r.task, r.part) for r in kept}) == len({r.task for r in kept}) == 4

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from velostat.session import new_work_dir
@@ -17,16 +17,31 @@ from velostat.sources import storage
 from velostat.sources.stores import DayStore, RegistryStore, RetentionStore
 
 REPORT = "store string, stage int, partition_date date, deleted_rows long, kept_rows long"
+# Every requested rider sets one bit of so many words of 64 bits.
+WORDS = 1 << 18
+# Kept rows are written back in parts of this size; in memory they take about ten times as much.
+PART_BYTES = 16 << 20
+
+
+def _word(rider: str) -> Column:
+    return F.shiftright(F.xxhash64(rider), 6).bitwiseAND(WORDS - 1)
 
 
 def mark_forgotten(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``forgotten``: whether a row's rider is among the requested ones.
 
     Spaces around a user_id don't count, but case does.  A NULL user_id belongs to no request.
+    Most rows are told apart by a bit that their rider's hash names.  These bits fit into every
+    task, however many riders ask, so that only rows whose bit is set are joined with the requests.
     """
     asked = requests.select(F.trim("user_id").alias("asked")).where("asked IS NOT NULL").distinct()
-    return (rows.join(asked, F.trim("user_id") == F.col("asked"), "left")
-            .withColumn("forgotten", F.col("asked").isNotNull()).drop("asked"))
+    bits = asked.groupBy(_word("asked").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(xxhash64(asked) & 63)))").alias("bits"))
+    rider = rows.withColumn("rider", F.trim("user_id"))
+    looked_up = rider.join(F.broadcast(bits), _word("rider") == F.col("word"), "left").withColumn(
+        "maybe", F.expr("rider IS NOT NULL AND bits IS NOT NULL AND getbit(bits, int(xxhash64(rider) & 63)) = 1"))
+    others = looked_up.where("NOT maybe").select(*rows.columns, F.lit(False).alias("forgotten"))
+    joined = looked_up.where("maybe").join(asked, F.col("rider") == F.col("asked"), "left")
+    return others.unionByName(joined.select(*rows.columns, F.col("asked").isNotNull().alias("forgotten")))
 
 
 def _without(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -43,10 +58,14 @@ def _rewrite(rows: DataFrame, requests: DataFrame, touched, write: Callable[[Dat
     """Write the rows to keep of the touched partitions.
 
     They lie in the partitions that they replace, so they are written elsewhere first.
+    Rows stay together by day on the way, so ``write`` needn't deal them out again.
+    It is given them in small parts, which tasks can sort by day in memory.
     """
     spark, copy = rows.sparkSession, new_work_dir(rows.sparkSession, "kept-rows")
-    _without(rows.where(touched), requests).write.parquet(copy)
-    write(storage.load(spark, copy, rows.schema))
+    _without(rows.where(touched), requests).write.option("parquet.block.size", PART_BYTES).parquet(copy)
+    in_parts = spark.newSession()
+    in_parts.conf.set("spark.sql.files.maxPartitionBytes", PART_BYTES)
+    write(storage.load(in_parts, copy, rows.schema))
     storage.remove_own_folder(spark, copy)
 
 
@@ -55,7 +74,7 @@ def forget_in_days(store: DayStore, requests: DataFrame) -> list[Row]:
     rows = store.read()
     counts = _counts(mark_forgotten(rows, requests), "start_date")
     if counts:
-        _rewrite(rows, requests, F.col("start_date").isin([r["start_date"] for r in counts]), store.write_days)
+        _rewrite(rows, requests, F.col("start_date").isin([r["start_date"] for r in counts]), store.write_back)
         store.clear_days(r["start_date"] for r in counts if not r["kept_rows"])
     return counts
 
@@ -68,7 +87,7 @@ def forget_in_stages(store: RetentionStore, requests: DataFrame) -> list[Row]:
         touched = F.lit(False)
         for stage in {r["stage"] for r in counts}:
             touched |= (F.col("stage") == stage) & F.col("start_date").isin([r["start_date"] for r in counts if r["stage"] == stage])
-        _rewrite(rows, requests, touched, lambda kept: store.write_stages(kept, dedupe=False))
+        _rewrite(rows, requests, touched, store.write_back)
         for r in counts:
             if not r["kept_rows"]:
                 store.write_stage(storage.empty_frame(store.spark, store.schema), r["stage"], r["start_date"])

@@ -268,6 +268,13 @@ class DayStore:
         days = storage.observed(written, "days")
         return {r["start_date"] for r in df.select("start_date").distinct().collect()} if days is None else set(days)
 
+    def write_back(self, df: DataFrame) -> None:
+        """Replace every day present in ``df`` by rows that were read from this store.
+
+        They are distinct where they have to be, and lie by day.
+        """
+        storage.overwrite_partitions(df, self.root, ["start_date"], self.file_format, self.single_file, dealt=not self.single_file)
+
 
 def trip_store(spark: SparkSession, root: str, schema=TRIPS) -> DayStore:
     """Trips by filing day; repeated records are kept as filed."""
@@ -323,6 +330,10 @@ class RetentionStore:
         data = rows.select(*column_names(self.state))
         storage.overwrite_partitions(data.distinct() if dedupe else data, self.root, ["stage", "start_date"])
 
+    def write_back(self, rows: DataFrame) -> None:
+        """Replace the (stage, start_date) partitions present in rows that were read from this store, and so lie by partition."""
+        storage.overwrite_partitions(rows.select(*column_names(self.state)), self.root, ["stage", "start_date"], dealt=True)
+
     def write_stages_of(self, rows: DataFrame, stages: dict[int, Callable[[DataFrame], DataFrame]]) -> None:
         """Store stages that follow from the same rows, each by its function; days that a stage has no rows of stay untouched.
 
@@ -368,6 +379,9 @@ class JsonRetentionStore(RetentionStore):
                                      basePath=self._stage_root(stage))
         return rows.select(*column_names(self.schema)).distinct()
 
+    def write_back(self, rows: DataFrame) -> None:
+        self.write_stages(rows, dedupe=False)
+
     def write_stage(self, rows: DataFrame, stage: int, day: dt.date) -> int:
         return storage.overwrite_partition(rows.select(*column_names(self.schema)), self._stage_root(stage),
                                            {"start_date": day.isoformat()}, self.file_format, self.single_file)
