@@ -9,7 +9,7 @@ from velostat.operators.aggregation import distinct_rows, mean_duration
 from velostat.operators.joins import attach_first_seen
 from velostat.schemas import REGISTRY, TRIP_COLUMNS
 from velostat.sources.stores import DayStore, RegistryStore
-from velostat.sources.trip_lines import parse_trip_lines, read_trip_line_files, validate_trip_lines
+from velostat.sources.trip_lines import parse_and_judge, parse_trip_lines, read_trip_line_files, validate_trip_lines
 
 # Raw lines made up for the test: well-formed, dirty and broken ones.
 LINES = [
@@ -35,6 +35,15 @@ def lines_frame(spark):
     return spark.createDataFrame(rows, "start_date date, source_file string, line_no int, line string")
 
 
+def test_judged_lines_are_read_as_json_once(spark, capsys):
+    lines = lines_frame(spark)
+    judged = parse_and_judge(lines)
+    judged.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+    assert [r.status for r in judged.collect()] == [r.status for r in validate_trip_lines(lines).collect()]
+    assert judged.where("status != 'blank'").select(*TRIP_COLUMNS).collect() == parse_trip_lines(lines, with_day=False).collect()
+
+
 def test_parse_trip_lines_types_every_field(spark):
     got = parse_trip_lines(lines_frame(spark)).collect()
     assert len(got) == len(LINES) - 2

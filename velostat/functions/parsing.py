@@ -84,13 +84,14 @@ def duration_value(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_FORM), text.try_cast(T.DoubleType()))
 
 
-def parse_trip_line(line: Column | str) -> list[Column]:
+def parse_trip_line(line: Column | str, raw: Column | None = None, ok: Column | None = None) -> list[Column]:
     """The configured trip columns parsed from one raw line.
 
-    A line that is not a JSON object yields all NULLs.
+    A line that is not a JSON object yields all NULLs.  ``raw`` and ``ok`` are the
+    line's :func:`raw_fields` and :func:`is_json_object`, where they are known.
     """
-    raw = raw_fields(line)
-    ok = is_json_object(line, raw)
+    raw = raw_fields(line) if raw is None else raw
+    ok = is_json_object(line, raw) if ok is None else ok
     typed = {
         "duration_sec": duration_value(raw["duration_sec"]),
         "start_timestamp": timestamp_value(raw["start_timestamp"]),
@@ -102,13 +103,14 @@ def parse_trip_line(line: Column | str) -> list[Column]:
     return out
 
 
-def trip_line_status(line: Column | str) -> Column:
+def trip_line_status(line: Column | str, raw: Column | None = None, ok: Column | None = None) -> Column:
     """Verdict for one raw line: blank, not_object, bad_timestamp, bad_duration or ok."""
-    raw = raw_fields(line)
+    raw = raw_fields(line) if raw is None else raw
+    ok = is_json_object(line, raw) if ok is None else ok
     ts_text, dur_text = raw["start_timestamp"], raw["duration_sec"]
     return (
         F.when(is_blank(line), "blank")
-        .when(~is_json_object(line, raw), "not_object")
+        .when(~ok, "not_object")
         .when(ts_text.isNotNull() & ~ts_text.rlike(TIMESTAMP_FORM), "bad_timestamp")
         .when(dur_text.isNotNull() & ~dur_text.rlike(NUMBER_FORM), "bad_duration")
         .otherwise("ok")

@@ -86,9 +86,12 @@ def run_daily(run_date, trips: DataFrame, registry: RegistryStore, durations: Da
     written = run_duration_day(trips, day, durations, retention, keys)
     report.append(("duration", day, written))
     report.append(("retention_seed", day, written))
+    riders = filed_on(trips, day).select("user_id").distinct()
+    seen = current.join(riders, "user_id", "left_semi").persist()  # the registry is read once for all lags
     for lag in lags:
-        rows = store_retention_run(retention, day, lag, trips, current)
+        rows = store_retention_run(retention, day, lag, trips, seen)
         report.append((f"retention_{lag}", day - dt.timedelta(days=lag), rows))
+    seen.unpersist()
     return report
 
 
